@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unistats.operators.exam_records import EXAM_LINES_PARSED_SQL, EXAM_SITTINGS_SQL
-from unistats.operators.relational import rank_desc, top_k_per_group, top_one, top_with_ties
+from unistats.operators.relational import (
+    rank_desc,
+    top_k_per_group,
+    top_one,
+    top_one_k,
+    top_with_ties,
+)
 
 GRADE_BUCKETS = (6, 7, 8, 9, 10)
 
@@ -167,16 +173,6 @@ def top_students(sittings: DataFrame, k: int = 10, min_sittings: int = 20) -> Da
     return ranked.select("rank", "student", "avg_grade", "n_sittings")
 
 
-def top_one_k(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first ``k`` rows in a total ``order``, numbered 1..k in ``rank``.
-
-    ``limit`` after ``orderBy`` plans as ``TakeOrderedAndProject`` (each
-    partition keeps its own best ``k``); numbering the k survivors is cheap.
-    """
-    best = df.orderBy(*order).limit(k)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def retake_sittings(sittings: DataFrame) -> DataFrame:
     """(student, subject) pairs sat in at least two distinct terms, with best and worst grade."""
     per_pair = sittings.groupBy("student", "subject").agg(
