@@ -11,6 +11,7 @@ Means are an integer sum divided by a count, as unrounded doubles.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -380,3 +381,33 @@ SELECT a.subject AS subject_a, b.subject AS subject_b, CAST(count(*) AS BIGINT)
 FROM taken a JOIN taken b ON a.student = b.student AND a.subject < b.subject
 GROUP BY a.subject, b.subject HAVING count(*) >= 50
 """
+
+
+def student_baskets(sittings: DataFrame) -> DataFrame:
+    """Per student, the set of distinct subjects over all their sittings."""
+    return student_subjects(sittings).groupBy("student").agg(F.collect_list("subject").alias("subjects"))
+
+
+def frequent_subject_sets(sittings: DataFrame, min_support: float = 0.02) -> DataFrame:
+    """Every non-empty subject set taken by at least ``min_support`` of the students.
+
+    Uses Spark ML's parallel FP-growth over per-student baskets (a basket is
+    bounded by the subject catalogue). The miner runs with a hair lower
+    support so that its rounded count threshold never drops a set that meets
+    ``min_support`` exactly; the exact share test follows.
+    """
+    baskets = student_baskets(sittings)
+    n_baskets = baskets.count()
+    if n_baskets == 0:
+        return baskets.sparkSession.createDataFrame(
+            [], "subjects array<string>, size int, n_students bigint, support double"
+        )
+    miner = FPGrowth(itemsCol="subjects", minSupport=max(min_support - 1e-9, 0.0))
+    sets = miner.fit(baskets).freqItemsets
+    support = (F.col("freq") / F.lit(float(n_baskets))).cast("double")
+    return sets.select(
+        F.array_sort("items").alias("subjects"),
+        F.size("items").alias("size"),
+        F.col("freq").alias("n_students"),
+        support.alias("support"),
+    ).where(F.col("support") >= min_support)

@@ -188,7 +188,7 @@ def adamic_adar_recommendations(records: DataFrame, target: str = "8", k: int =
     paths = paths.where(F.col("candidate") != F.lit(target)).join(
         mids.select(F.col("mid").alias("candidate")), on="candidate", how="left_anti"
     )
-    weighted = paths.join(deg.select(F.col("vertex").alias("mid"), "degree"), on="mid")
+    weighted = paths.join(deg.where(F.col("degree") >= 2).select(F.col("vertex").alias("mid"), "degree"), on="mid")
     scores = weighted.groupBy("candidate").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(1.0 / F.log(F.col("degree"))).alias("score"),
