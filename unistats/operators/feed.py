@@ -207,3 +207,114 @@ def results_vs_records(sittings: DataFrame, current: DataFrame) -> DataFrame:
         .otherwise("feed_only")
     )
     return both.select(*key, status.alias("status"), line_grades.alias("line_grades"), feed_grades.alias("feed_grades"))
+
+
+# DuckDB SQL over a view named ``exam_results``, stating the feed queries
+# independently; the test suite compares the operators above with it.
+_JUDGED = r"""
+WITH once AS (SELECT DISTINCT * FROM exam_results),
+judged AS (
+  SELECT *,
+    CASE WHEN action IS NULL OR action NOT IN ('add', 'fix', 'void') THEN 'bad_action'
+         WHEN student IS NULL OR subject IS NULL OR term IS NULL OR held_at IS NULL THEN 'missing_key'
+         WHEN action IN ('add', 'fix')
+              AND (grade_text IS NULL OR NOT regexp_full_match(grade_text, '[0-9]+')
+                   OR TRY_CAST(grade_text AS INTEGER) IS NULL) THEN 'bad_grade'
+    END AS reason
+  FROM once
+)"""
+
+RESULT_FEED_QUARANTINE_SQL = f"""{_JUDGED}
+SELECT result_id, action, reason, recorded_at FROM judged WHERE reason IS NOT NULL
+"""
+
+_CURRENT = f"""{_JUDGED},
+last AS (
+  SELECT student, subject, term, held_at,
+         arg_max(action, (recorded_at, result_id)) AS action,
+         arg_max(CAST(grade_text AS INTEGER), (recorded_at, result_id)) AS grade,
+         max((recorded_at, result_id)) AS k
+  FROM judged WHERE reason IS NULL GROUP BY student, subject, term, held_at
+),
+current AS (
+  SELECT student, subject, term, held_at, grade, k[2] AS last_result_id, k[1] AS updated_at
+  FROM last WHERE action <> 'void'
+)"""
+
+CURRENT_GRADES_SQL = f"""{_CURRENT}
+SELECT * FROM current
+"""
+
+STREAM_GRADE_STATS_SQL = f"""{_CURRENT}
+SELECT subject, term, CAST(count(*) AS BIGINT) AS n_sittings, max(grade) AS max_grade, min(grade) AS min_grade,
+       sum(grade) / count(*) AS avg_grade
+FROM current GROUP BY subject, term
+"""
+
+YEARLY_GRADE_TREND_SQL = f"""{_CURRENT},
+per_year AS (
+  SELECT subject, CAST(year(held_at) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_sittings,
+         sum(grade) / count(*) AS avg_grade
+  FROM current GROUP BY subject, year(held_at)
+)
+SELECT a.subject, a.year, a.n_sittings, a.avg_grade, a.avg_grade - b.avg_grade AS change
+FROM per_year a LEFT JOIN per_year b ON b.subject = a.subject AND b.year = a.year - 1
+"""
+
+RUNNING_STUDENT_AVERAGE_SQL = f"""{_CURRENT}
+SELECT student, subject, term, held_at, grade,
+       CAST(row_number() OVER w AS INTEGER) AS seq,
+       sum(grade) OVER w / count(*) OVER w AS running_avg
+FROM current
+WINDOW w AS (PARTITION BY student ORDER BY held_at, subject, term ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+LATE_RESULTS_SQL = r"""
+WITH once AS (SELECT DISTINCT * FROM exam_results)
+SELECT result_id, student, subject, office, held_at, recorded_at,
+       CAST((epoch_us(recorded_at) - epoch_us(held_at)) // 3600000000 AS BIGINT) AS delay_hours
+FROM once
+WHERE action = 'add' AND held_at IS NOT NULL AND recorded_at IS NOT NULL
+  AND epoch_us(recorded_at) - epoch_us(held_at) > 14 * 24 * CAST(3600000000 AS BIGINT)
+"""
+
+RESULT_ARRIVAL_LATENCY_SQL = r"""
+WITH once AS (SELECT DISTINCT * FROM exam_results),
+delays AS (
+  SELECT office, (epoch_us(recorded_at) - epoch_us(held_at)) / 3600000000.0 AS delay
+  FROM once WHERE action = 'add' AND held_at IS NOT NULL
+),
+ranked AS (
+  SELECT office, delay, count(*) OVER (PARTITION BY office) AS n,
+         count(*) OVER (PARTITION BY office ORDER BY delay RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+  FROM delays
+)
+SELECT office, CAST(max(n) AS BIGINT) AS n_results,
+       min(delay) FILTER (WHERE upto * 100 >= n * 50) AS p50_hours,
+       min(delay) FILTER (WHERE upto * 100 >= n * 90) AS p90_hours,
+       max(delay) AS max_hours
+FROM ranked GROUP BY office
+"""
+
+CORRECTION_RATES_SQL = r"""
+WITH once AS (SELECT DISTINCT * FROM exam_results),
+counts AS (
+  SELECT office, CAST(count_if(action = 'add') AS BIGINT) AS n_add, CAST(count_if(action = 'fix') AS BIGINT) AS n_fix,
+         CAST(count_if(action = 'void') AS BIGINT) AS n_void
+  FROM once GROUP BY office
+)
+SELECT office, n_add, n_fix, n_void,
+       CASE WHEN n_add > 0 THEN n_fix / n_add END AS fix_rate,
+       CASE WHEN n_add > 0 THEN n_void / n_add END AS void_rate
+FROM counts
+"""
+
+DAILY_SITTINGS_BY_SUBJECT_SQL = f"""{_JUDGED},
+adds AS (
+  SELECT CAST(held_at AS DATE) AS day, subject, CAST(grade_text AS INTEGER) AS grade, recorded_at
+  FROM judged WHERE reason IS NULL AND action = 'add'
+)
+SELECT day, subject, CAST(count(*) AS BIGINT) AS n_results, sum(grade) / count(*) AS avg_grade
+FROM adds WHERE recorded_at <= CAST(day AS TIMESTAMP) + INTERVAL 31 DAY
+GROUP BY day, subject
+"""

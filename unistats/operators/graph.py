@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unistats.operators.publication_records import PAPER_MEMBERSHIPS_SQL as _ENTRIES_SQL
 from unistats.operators.publication_records import unnest_papers
 from unistats.operators.relational import top_k_per_group, top_one_k
 from unistats.session import checkpoint_root
@@ -443,3 +444,93 @@ def collaboration_communities(records: DataFrame, iterations: int = 10) -> DataF
     return labels.join(sizes, on="label").select(
         F.col("vertex").alias("researcher"), F.col("label").alias("community"), "community_size"
     )
+
+
+# DuckDB SQL over a view named ``publication_lines``, stating the graph
+# queries independently (links from an entry-level self join); the test suite
+# compares the operators above with it.
+_GRAPH = f"""WITH entries AS ({_ENTRIES_SQL}),
+members AS (
+  SELECT DISTINCT line_id, position, paper_id, unnest(authors) AS author FROM entries WHERE authors IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.author AS src, b.author AS dst FROM members a
+  JOIN members b ON a.line_id = b.line_id AND a.position = b.position AND a.author < b.author
+),
+adj AS (SELECT src, dst FROM links UNION ALL SELECT dst, src FROM links),
+deg AS (SELECT src AS vertex, count(*) AS degree FROM adj GROUP BY src),
+paper_authors AS (SELECT DISTINCT paper_id, author FROM members)"""
+
+RESEARCHER_DEGREES_SQL = f"""{_GRAPH}
+SELECT r.researcher, CAST(coalesce(d.degree, 0) AS BIGINT) AS degree, CAST(coalesce(p.n, 0) AS BIGINT) AS n_papers
+FROM (SELECT DISTINCT author AS researcher FROM members) r
+LEFT JOIN deg d ON d.vertex = r.researcher
+LEFT JOIN (SELECT author, count(*) AS n FROM paper_authors GROUP BY author) p ON p.author = r.researcher
+"""
+
+PAPER_SIZE_HISTOGRAM_SQL = f"""{_GRAPH},
+sizes AS (
+  SELECT p.paper_id, CAST(count(pa.author) AS INTEGER) AS n_authors
+  FROM (SELECT DISTINCT paper_id FROM entries) p LEFT JOIN paper_authors pa USING (paper_id)
+  GROUP BY p.paper_id
+)
+SELECT n_authors, CAST(count(*) AS BIGINT) AS n_papers FROM sizes GROUP BY n_authors
+"""
+
+COAUTHOR_PAIR_COUNTS_SQL = f"""{_GRAPH}
+SELECT a.author AS author_a, b.author AS author_b, CAST(count(*) AS BIGINT) AS n_papers
+FROM paper_authors a JOIN paper_authors b ON a.paper_id = b.paper_id AND a.author < b.author
+GROUP BY a.author, b.author
+"""
+
+_TWO_HOP = """
+two_hop AS (
+  SELECT a.src, b.dst, count(*) AS n_common FROM adj a JOIN adj b ON a.dst = b.src
+  WHERE a.src <> b.dst GROUP BY a.src, b.dst
+),
+unlinked AS (
+  SELECT t.* FROM two_hop t WHERE NOT EXISTS (SELECT 1 FROM adj x WHERE x.src = t.src AND x.dst = t.dst)
+)"""
+
+TWO_HOP_REACH_SQL = f"""{_GRAPH},{_TWO_HOP}
+SELECT d.vertex AS researcher, CAST(d.degree AS BIGINT) AS n_direct, CAST(coalesce(u.n, 0) AS BIGINT) AS n_two_hop
+FROM deg d LEFT JOIN (SELECT src, count(*) AS n FROM unlinked GROUP BY src) u ON u.src = d.vertex
+"""
+
+RECOMMEND_COLLABORATORS_ALL_SQL = f"""{_GRAPH},{_TWO_HOP},
+ranked AS (
+  SELECT src, dst, n_common, row_number() OVER (PARTITION BY src ORDER BY n_common DESC, dst) AS rank FROM unlinked
+)
+SELECT src AS researcher, CAST(rank AS INTEGER) AS rank, dst AS candidate, CAST(n_common AS BIGINT) AS n_common
+FROM ranked WHERE rank <= 5
+"""
+
+JACCARD_SIMILAR_RESEARCHERS_SQL = f"""{_GRAPH},{_TWO_HOP}
+SELECT t.src AS researcher_a, t.dst AS researcher_b, CAST(t.n_common AS BIGINT) AS n_common,
+       t.n_common / (da.degree + db.degree - t.n_common) AS jaccard
+FROM two_hop t JOIN deg da ON da.vertex = t.src JOIN deg db ON db.vertex = t.dst
+WHERE t.src < t.dst AND t.n_common / (da.degree + db.degree - t.n_common) >= 0.5
+"""
+
+ADAMIC_ADAR_RECOMMENDATIONS_SQL = f"""{_GRAPH},
+scores AS (
+  SELECT b.dst AS candidate, count(*) AS n_common, sum(1.0 / ln(d.degree)) AS score
+  FROM adj a JOIN adj b ON a.dst = b.src JOIN deg d ON d.vertex = a.dst
+  WHERE a.src = '8' AND b.dst <> '8'
+    AND NOT EXISTS (SELECT 1 FROM adj x WHERE x.src = '8' AND x.dst = b.dst)
+  GROUP BY b.dst
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, candidate) AS INTEGER) AS rank, candidate,
+       CAST(n_common AS BIGINT) AS n_common, score
+FROM scores ORDER BY rank LIMIT 10
+"""
+
+TRIANGLE_COUNTS_SQL = f"""{_GRAPH},
+tri AS (
+  SELECT a.src AS v, count(*) AS n FROM adj a JOIN adj b ON a.dst = b.src JOIN adj c ON b.dst = c.src AND c.dst = a.src
+  WHERE a.dst < b.dst GROUP BY a.src
+)
+SELECT d.vertex AS researcher, CAST(d.degree AS BIGINT) AS degree, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles,
+       CASE WHEN d.degree >= 2 THEN coalesce(t.n, 0) / (d.degree * (d.degree - 1) / 2) END AS clustering
+FROM deg d LEFT JOIN tri t ON t.v = d.vertex
+"""
