@@ -13,7 +13,11 @@ and ASCII digits within 32-bit range. Bad lines never fail a job: they go to a
 quarantine with the first reason found, in line order.
 
 Parsing is one narrow projection per line (no shuffle); the good records, the
-quarantine and the per-file summary all come from the same parsed frame.
+quarantine and the per-file summary all come from the same parsed frame. The
+parsed columns leave the parse through a one-row outer generator: filters on
+them (``reason IS NULL``, or the non-empty check Catalyst infers for an
+explode) then stay above the parse instead of being pushed below it with the
+parse expressions substituted in, which would evaluate the parse again.
 """
 
 from __future__ import annotations
@@ -77,13 +81,12 @@ def parse_exam_lines(lines: DataFrame) -> DataFrame:
         F.size("_fields").alias("n_entries"),
         reason.alias("reason"),
     )
-    return with_reason.select(
-        *LOAD_COLUMNS,
-        "student",
-        "n_entries",
-        "reason",
+    parsed = F.struct(
+        F.col("n_entries"),
+        F.col("reason"),
         F.when(F.col("reason").isNull(), exams).alias("exams"),
     )
+    return with_reason.select(*LOAD_COLUMNS, "student", F.inline_outer(F.array(parsed)))
 
 
 def ingest_exam_records(lines: DataFrame) -> DataFrame:
@@ -118,9 +121,10 @@ def unnest_exams(records: DataFrame) -> DataFrame:
     Columns: line_id, position (1-based place in its line), student, subject,
     term, grade, grade_text. Lines with ``exams = []`` give no rows.
     """
-    return records.select(
-        "line_id", "student", F.posexplode("exams").alias("_pos", "_exam")
-    ).select(
+    exploded = records.select(
+        "line_id", "student", F.posexplode_outer("exams").alias("_pos", "_exam")
+    )
+    return exploded.where(F.col("_pos").isNotNull()).select(
         "line_id",
         (F.col("_pos") + 1).alias("position"),
         "student",

@@ -62,13 +62,14 @@ def parse_publication_lines(lines: DataFrame) -> DataFrame:
             F.when(F.size(f) >= 2, split_dropping_trailing_empty(F.get(f, 1), ",")).alias("authors"),
         ),
     )
-    return fields.select(
-        *LOAD_COLUMNS,
-        "researcher",
-        "n_entries",
-        "reason",
+    parsed = F.struct(
+        F.col("n_entries"),
+        F.col("reason"),
         F.when(F.col("reason").isNull(), papers).alias("papers"),
     )
+    # A one-row outer generator keeps later filters above the parse, so the
+    # parse is not evaluated again inside a pushed-down filter.
+    return fields.select(*LOAD_COLUMNS, "researcher", F.inline_outer(F.array(parsed)))
 
 
 def good_publication_records(parsed: DataFrame) -> DataFrame:
@@ -96,9 +97,10 @@ def unnest_papers(records: DataFrame) -> DataFrame:
     ``n_coauthors`` is the number of author fields minus one (duplicates
     counted), so ``[]`` gives -1 and NULL authors give NULL.
     """
-    return records.select(
-        "line_id", "researcher", F.posexplode("papers").alias("_pos", "_paper")
-    ).select(
+    exploded = records.select(
+        "line_id", "researcher", F.posexplode_outer("papers").alias("_pos", "_paper")
+    )
+    return exploded.where(F.col("_pos").isNotNull()).select(
         "line_id",
         (F.col("_pos") + 1).alias("position"),
         "researcher",

@@ -28,14 +28,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session's default parallelism.
+
+    Raw line tables are parsed row by row, which is the dominant cost. A large
+    input arrives as many files or row groups and already splits into enough
+    partitions, so it is returned unchanged (no shuffle). A small delivery
+    stored as one unsplittable file would otherwise be parsed by a single
+    task; its rows are redistributed round-robin, a cheap shuffle of a small
+    table.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_exam_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw exam record lines: ``student TAB subject,term,grade;...``."""
-    return spark.read.schema(EXAM_LINES_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(EXAM_LINES_SCHEMA).parquet(path))
 
 
 def read_publication_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw publication record lines: ``researcher TAB paper:author,...;...``."""
-    return spark.read.schema(PUBLICATION_LINES_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(PUBLICATION_LINES_SCHEMA).parquet(path))
 
 
 def read_exam_results(spark: SparkSession, path: str) -> DataFrame:
