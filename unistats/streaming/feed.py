@@ -21,6 +21,7 @@ row per group.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,6 +92,15 @@ def read_result_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.parquet(log)
 
 
+def _read_log_buckets(spark: SparkSession, log: str, buckets: list[int]) -> DataFrame:
+    """Log rows of the given buckets only, listing just their folders."""
+    paths = [f"{log}/bucket={b}" for b in buckets]
+    try:
+        return spark.read.option("basePath", log).parquet(*paths)
+    except AnalysisException:
+        return spark.read.option("basePath", log).parquet(log).where(F.col("bucket").isin(buckets))
+
+
 def current_grades_from_log(spark: SparkSession, log: str) -> DataFrame:
     """The current grade of every sitting, from the result log."""
     return feed.current_grades(read_result_log(spark, log).drop("bucket", "batch_id", "grade"))
@@ -124,19 +134,28 @@ def start_result_log(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         judged = batch.dropDuplicates(["result_id"]).withColumn("reason", feed.feed_problem(batch))
-        judged = judged.checkpoint()
+        judged = judged.withColumn("bucket", _group_bucket()).persist()
+        try:
+            _apply_judged(judged, batch_id)
+        finally:
+            judged.unpersist()
+
+    def _apply_judged(judged: DataFrame, batch_id: int) -> None:
         bad = judged.where(F.col("reason").isNotNull()).select("result_id", "action", "reason", "recorded_at")
         _write_batch_partition(bad, quarantine, batch_id)
         good = judged.where(F.col("reason").isNull()).drop("reason")
-        good = good.withColumn("grade", F.col("grade_text").try_cast("int")).withColumn("bucket", _group_bucket())
-        _write_batch_partition(good, log, batch_id, ("bucket",))
-        touched = good.select("subject", "term", "bucket").distinct().checkpoint()
-        buckets = [row[0] for row in touched.select("bucket").distinct().collect()]
+        good = good.withColumn("grade", F.col("grade_text").try_cast("int"))
+        _write_batch_partition(good.repartition("bucket"), log, batch_id, ("bucket",))
+        touched = good.select("subject", "term", "bucket").distinct()
+        buckets = sorted(row[0] for row in touched.select("bucket").distinct().collect())
         if not buckets:
             return
-        logged = read_result_log(spark, log).where(F.col("bucket").isin(buckets))
-        logged = logged.join(touched, on=["subject", "term", "bucket"], how="left_semi")
-        current = feed.current_grades(logged.drop("bucket", "batch_id", "grade"))
+        affected = good
+        if batch_id > 0:
+            earlier = _read_log_buckets(spark, log, buckets).where(F.col("batch_id") < batch_id)
+            affected = affected.unionByName(earlier.drop("batch_id"))
+        affected = affected.join(touched, on=["subject", "term", "bucket"], how="left_semi")
+        current = feed.current_grades(affected.drop("bucket", "grade"))
         fresh = stats_from_current(current)
         emptied = touched.join(fresh, on=["subject", "term"], how="left_anti").select(
             "subject",
