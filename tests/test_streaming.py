@@ -63,7 +63,7 @@ def test_log_stream_survives_stop_and_matches_batch(spark, scratch):
 
     stats = {(r.subject, r.term): tuple(r)[2:6] for r in streams.latest_grade_stats(spark, paths["stats"]).collect()}
     assert stats == {("a", "6"): (2, 10, 8, 9.0), ("b", "6"): (1, 6, 6, 6.0), ("c", "7"): (2, 9, 9, 9.0)}
-    bad = sorted((r.result_id, r.reason) for r in spark.read.parquet(paths["quarantine"]).collect())
+    bad = sorted((r.result_id, r.reason) for r in streams.read_quarantine(spark, paths["quarantine"]).collect())
     assert bad == [(3, "bad_grade"), (6, "missing_key")]
     best = streams.best_average_from_stats(streams.latest_grade_stats(spark, paths["stats"]), 2)
     assert sorted(map(tuple, best.collect())) == [("a", 9.0), ("c", 9.0)]

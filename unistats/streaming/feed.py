@@ -124,13 +124,17 @@ def start_result_log(
     quarantine: str,
     stats: str,
     checkpoint: str,
-    horizon: str = "7 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Apply the feed batch by batch: quarantine, log good messages, refresh statistics."""
+    """Apply the feed batch by batch: quarantine, log good messages, refresh statistics.
+
+    The stream keeps no state: copies inside a batch are dropped, and a copy
+    re-sent in a later batch cannot change a sitting's last message, so the
+    current grades and statistics stay exact without remembering every
+    result_id ever seen.
+    """
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    distinct = stream.withWatermark("recorded_at", horizon).dropDuplicatesWithinWatermark(["result_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         judged = batch.dropDuplicates(["result_id"]).withColumn("reason", feed.feed_problem(batch))
@@ -168,10 +172,15 @@ def start_result_log(
         )
         _write_batch_partition(fresh.unionByName(emptied), stats, batch_id)
 
-    writer = distinct.writeStream.foreachBatch(apply_batch)
+    writer = stream.writeStream.foreachBatch(apply_batch)
     return _start(writer, checkpoint, available_now)
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Quarantined messages written by :func:`start_result_log`, one row per result_id."""
+    return spark.read.parquet(quarantine).drop("batch_id").dropDuplicates(["result_id"])
+
+
 def latest_grade_stats(spark: SparkSession, stats: str) -> DataFrame:
     """The statistics table: the latest row per (subject, term), empty groups removed."""
     rows = spark.read.parquet(stats)
