@@ -273,3 +273,34 @@ SELECT arg_min(line_id, line_id) AS line_id,
 FROM exam_lines
 GROUP BY regexp_replace(line, '\r$', '')
 """
+
+INGEST_EXAM_RECORDS_SQL = f"""
+WITH parsed AS ({EXAM_LINES_PARSED_SQL})
+SELECT line_id, student,
+       list_transform(fields, lambda f: {{'subject': f[1], 'term': f[2],
+                                          'grade': CAST(f[3] AS INTEGER), 'grade_text': f[3]}}) AS exams
+FROM parsed WHERE reason IS NULL
+"""
+
+MERGED_STUDENT_RECORDS_SQL = f"""
+WITH kept_lines AS (
+  SELECT * FROM exam_lines
+  WHERE line_id IN (SELECT min(line_id) FROM exam_lines GROUP BY regexp_replace(line, '\\r$', ''))
+),
+parsed AS ({EXAM_LINES_PARSED_SQL.replace("FROM exam_lines", "FROM kept_lines")}),
+good AS (SELECT * FROM parsed WHERE reason IS NULL),
+sittings AS (
+  SELECT line_id, student, unnest(fields) AS f, unnest(range(1, len(fields) + 1)) AS i FROM good
+)
+SELECT g.student, CAST(count(DISTINCT g.line_id) AS BIGINT) AS n_lines,
+       CAST(coalesce(max(s.n), 0) AS BIGINT) AS n_sittings,
+       coalesce(max(s.exams), []) AS exams
+FROM good g
+LEFT JOIN (
+  SELECT student, count(*) AS n,
+         list({{'subject': f[1], 'term': f[2], 'grade': CAST(f[3] AS INTEGER), 'grade_text': f[3]}}
+              ORDER BY line_id, i) AS exams
+  FROM sittings GROUP BY student
+) s ON s.student = g.student
+GROUP BY g.student
+"""

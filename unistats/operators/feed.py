@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unistats.functions.text import is_plain_digits
+from unistats.operators.exam_records import EXAM_SITTINGS_SQL
 
 SITTING_KEY = ["student", "subject", "term", "held_at"]
 ACTIONS = ("add", "fix", "void")
@@ -26,11 +27,17 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def one_copy_per_result(results: DataFrame) -> DataFrame:
-    """Drop re-sent copies: one row per result_id (copies are identical)."""
-    return results.dropDuplicates(["result_id"])
+    """Drop re-sent copies: one row per result_id.
+
+    Re-sent messages are exact copies, so ``distinct`` over all columns keeps
+    one row per result_id; it plans as a hash aggregate that combines copies
+    map-side. Row filters may run before it, since copies agree on every
+    column.
+    """
+    return results.distinct()
 
 
-def feed_problem(results: DataFrame) -> F.Column:
+def feed_problem() -> F.Column:
     """The first reason a message cannot be applied, or NULL for a good message."""
     key_missing = F.lit(False)
     for column in SITTING_KEY:
@@ -45,13 +52,13 @@ def feed_problem(results: DataFrame) -> F.Column:
 
 def result_feed_quarantine(results: DataFrame) -> DataFrame:
     """Messages that cannot be applied: result_id, action, reason, recorded_at."""
-    judged = one_copy_per_result(results).withColumn("reason", feed_problem(results))
+    judged = one_copy_per_result(results).withColumn("reason", feed_problem())
     return judged.where(F.col("reason").isNotNull()).select("result_id", "action", "reason", "recorded_at")
 
 
 def good_results(results: DataFrame) -> DataFrame:
     """Applicable messages, one copy per result_id, with the integer ``grade``."""
-    judged = one_copy_per_result(results).withColumn("_reason", feed_problem(results))
+    judged = one_copy_per_result(results).withColumn("_reason", feed_problem())
     return judged.where(F.col("_reason").isNull()).drop("_reason").withColumn(
         "grade", F.col("grade_text").try_cast("int")
     )
@@ -90,8 +97,10 @@ def _delay_micros() -> F.Column:
 
 def late_results(results: DataFrame, max_delay_days: int = 14) -> DataFrame:
     """``add`` messages recorded more than ``max_delay_days`` days after the exam."""
-    adds = one_copy_per_result(results).where(
-        (F.col("action") == "add") & F.col("held_at").isNotNull() & F.col("recorded_at").isNotNull()
+    adds = one_copy_per_result(
+        results.where(
+            (F.col("action") == "add") & F.col("held_at").isNotNull() & F.col("recorded_at").isNotNull()
+        )
     )
     late = adds.where(_delay_micros() > F.lit(max_delay_days * 24 * MICROS_PER_HOUR))
     return late.select(
@@ -115,8 +124,8 @@ def result_arrival_latency(results: DataFrame) -> DataFrame:
     office's results at or below d. Equal delays are counted together first,
     so the running count runs over distinct delays per office.
     """
-    adds = one_copy_per_result(results).where(
-        (F.col("action") == "add") & F.col("held_at").isNotNull()
+    adds = one_copy_per_result(
+        results.where((F.col("action") == "add") & F.col("held_at").isNotNull())
     )
     delays = adds.select("office", (_delay_micros() / F.lit(float(MICROS_PER_HOUR))).alias("delay"))
     per_value = delays.groupBy("office", "delay").agg(F.count(F.lit(1)).alias("_n"))
@@ -318,3 +327,23 @@ SELECT day, subject, CAST(count(*) AS BIGINT) AS n_results, sum(grade) / count(*
 FROM adds WHERE recorded_at <= CAST(day AS TIMESTAMP) + INTERVAL 31 DAY
 GROUP BY day, subject
 """
+
+RESULTS_VS_RECORDS_SQL = """{current_cte},
+line_sittings AS ({sittings_sql}),
+lines AS (SELECT student, subject, term, list_sort(list(DISTINCT grade)) AS g FROM line_sittings
+          GROUP BY student, subject, term),
+feed AS (SELECT student, subject, term, list_sort(list(DISTINCT grade)) AS g FROM current
+         GROUP BY student, subject, term),
+both_sides AS (
+  SELECT coalesce(l.student, f.student) AS student, coalesce(l.subject, f.subject) AS subject,
+         coalesce(l.term, f.term) AS term, coalesce(l.g, []) AS line_grades, coalesce(f.g, []) AS feed_grades
+  FROM lines l FULL OUTER JOIN feed f
+    ON l.student = f.student AND l.subject = f.subject AND l.term = f.term
+)
+SELECT student, subject, term,
+       CASE WHEN len(line_grades) > 0 AND len(feed_grades) > 0 AND line_grades = feed_grades THEN 'equal'
+            WHEN len(line_grades) > 0 AND len(feed_grades) > 0 THEN 'differ'
+            WHEN len(line_grades) > 0 THEN 'lines_only' ELSE 'feed_only' END AS status,
+       line_grades, feed_grades
+FROM both_sides
+""".format(current_cte=_CURRENT, sittings_sql=EXAM_SITTINGS_SQL)

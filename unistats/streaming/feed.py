@@ -137,7 +137,7 @@ def start_result_log(
     stream = read_feed_stream(spark, source, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.dropDuplicates(["result_id"]).withColumn("reason", feed.feed_problem(batch))
+        judged = feed.one_copy_per_result(batch).withColumn("reason", feed.feed_problem())
         judged = judged.withColumn("bucket", _group_bucket()).persist()
         try:
             _apply_judged(judged, batch_id)
@@ -218,7 +218,7 @@ def start_daily_windows(
     row.
     """
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    good = stream.where(feed.feed_problem(stream).isNull() & (F.col("action") == "add"))
+    good = stream.where(feed.feed_problem().isNull() & (F.col("action") == "add"))
     good = good.withWatermark("held_at", f"{grace_days + 1} days").dropDuplicatesWithinWatermark(["result_id"])
     day = F.window("held_at", "1 day")
     on_time = good.withColumn("_day", day).where(
