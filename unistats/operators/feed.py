@@ -115,19 +115,21 @@ def late_results(results: DataFrame, max_delay_days: int = 14) -> DataFrame:
 
 
 LATENCY_PERCENTS = {"p50_hours": 50, "p90_hours": 90}
+APPROX_ACCURACY = 20000
 
 
-def result_arrival_latency(results: DataFrame) -> DataFrame:
-    """Per office (NULL office included): results, exact p50/p90 and max delay in hours.
+def _arrival_delays(results: DataFrame) -> DataFrame:
+    adds = one_copy_per_result(results.where((F.col("action") == "add") & F.col("held_at").isNotNull()))
+    return adds.select("office", (_delay_micros() / F.lit(float(MICROS_PER_HOUR))).alias("delay"))
 
-    The q-percentile is the smallest delay d with at least a share q of the
-    office's results at or below d. Equal delays are counted together first,
-    so the running count runs over distinct delays per office.
-    """
-    adds = one_copy_per_result(
-        results.where((F.col("action") == "add") & F.col("held_at").isNotNull())
-    )
-    delays = adds.select("office", (_delay_micros() / F.lit(float(MICROS_PER_HOUR))).alias("delay"))
+
+def _target_rank(percent: int) -> F.Column:
+    """1-based rank of the smallest delay with at least ``percent``% of rows at or below it."""
+    return F.floor((F.col("n_results") * percent + 99) / 100).cast("bigint")
+
+
+def exact_office_percentiles_by_window(delays: DataFrame) -> DataFrame:
+    """Exact percentiles with one sorted window per office (the simple, unsplit way)."""
     per_value = delays.groupBy("office", "delay").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy("office").orderBy("delay").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -147,6 +149,63 @@ def result_arrival_latency(results: DataFrame) -> DataFrame:
     )
 
 
+def exact_office_percentiles_by_band(delays: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Exact percentiles without sorting an office's rows in one task.
+
+    ``percentile_approx`` brackets each target rank r between two delays lo
+    and hi whose ranks lie just below and above r. Rows below lo are counted,
+    rows inside [lo, hi] (a share of about 4 / accuracy of the office) are
+    ranked, and the (r - below)-th of them is the exact answer. ``_ok`` is
+    false where the bracket missed, which the caller checks.
+    """
+    margin = 2.0 / accuracy
+    shares = []
+    for pct in LATENCY_PERCENTS.values():
+        q = pct / 100.0
+        shares += [max(q - margin, 0.0), min(q + margin, 1.0)]
+    summary = delays.groupBy("office").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        F.max("delay").alias("max_hours"),
+        F.percentile_approx("delay", shares, accuracy).alias("_bounds"),
+    )
+    def same_office(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        keyed = right.withColumnRenamed("office", "_office")
+        joined = left.join(keyed, left["office"].eqNullSafe(keyed["_office"]), how)
+        return joined.drop("_office")
+
+    results = summary
+    for i, (name, pct) in enumerate(LATENCY_PERCENTS.items()):
+        lo, hi = F.get("_bounds", 2 * i), F.get("_bounds", 2 * i + 1)
+        bands = summary.select("office", lo.alias("_lo"), hi.alias("_hi"), _target_rank(pct).alias("_r"))
+        tagged = same_office(delays, bands)
+        below = tagged.groupBy("office").agg(F.count_if(F.col("delay") < F.col("_lo")).alias("_below"))
+        band = tagged.where((F.col("delay") >= F.col("_lo")) & (F.col("delay") <= F.col("_hi")))
+        ranked = band.select(
+            "office", "delay", "_r", F.row_number().over(Window.partitionBy("office").orderBy("delay")).alias("_k")
+        )
+        picked = same_office(ranked, below).where(F.col("_k") == F.col("_r") - F.col("_below"))
+        results = same_office(results, picked.select("office", F.col("delay").alias(name)), "left")
+    ok = F.lit(True)
+    for name in LATENCY_PERCENTS:
+        ok = ok & F.col(name).isNotNull()
+    return results.select("office", "n_results", *LATENCY_PERCENTS, "max_hours", ok.alias("_ok"))
+
+
+def result_arrival_latency(results: DataFrame) -> DataFrame:
+    """Per office (NULL office included): results, exact p50/p90 and max delay in hours.
+
+    The q-percentile is the smallest delay d with at least a share q of the
+    office's results at or below d. The band method answers every office
+    unless an approximate bracket missed its target rank, in which case the
+    whole result falls back to the per-office window.
+    """
+    delays = _arrival_delays(results)
+    banded = exact_office_percentiles_by_band(delays)
+    if banded.where(~F.col("_ok")).limit(1).count() == 0:
+        return banded.drop("_ok")
+    return exact_office_percentiles_by_window(delays)
+
+
 def correction_rates(results: DataFrame) -> DataFrame:
     """Per office: adds, fixes, voids and the fix and void rates relative to adds."""
     counts = one_copy_per_result(results).groupBy("office").agg(
@@ -185,18 +244,47 @@ def yearly_grade_trend(current: DataFrame) -> DataFrame:
 def running_student_average(current: DataFrame) -> DataFrame:
     """For every current sitting, the student's mean grade up to and including it.
 
-    Sittings are ordered by held_at, subject, term within a student.
+    Sittings are ordered by held_at, subject, term within a student. The order
+    is cut into day blocks: per (student, day) a block count and sum are
+    aggregated, a running offset over the (few) blocks of a student is taken,
+    and the row-level running sums run inside each (student, day) block. A
+    student with very many sittings is therefore spread over many tasks, and
+    the result is exact because the day never decreases along the order.
     """
-    order = Window.partitionBy("student").orderBy("held_at", "subject", "term")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return current.select(
+    block = F.to_date("held_at").alias("_day")
+    rows = current.select("student", "subject", "term", "held_at", "grade", block)
+    blocks = rows.groupBy("student", "_day").agg(
+        F.count(F.lit(1)).alias("_bn"), F.sum("grade").alias("_bs")
+    )
+    before = Window.partitionBy("student").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "student",
+        "_day",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_s0"),
+    )
+    inside = Window.partitionBy("student", "_day").orderBy("held_at", "subject", "term")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select(
+        "student",
+        "subject",
+        "term",
+        "held_at",
+        "grade",
+        "_day",
+        F.row_number().over(inside).alias("_k"),
+        F.sum("grade").over(upto).alias("_s"),
+    )
+    joined = local.join(offsets, on=["student", "_day"])
+    seq = F.col("_n0") + F.col("_k")
+    return joined.select(
         "student",
         "subject",
         "term",
         "held_at",
         "grade",
-        F.row_number().over(order).cast("int").alias("seq"),
-        (F.sum("grade").over(running) / F.count(F.lit(1)).over(running)).cast("double").alias("running_avg"),
+        seq.cast("int").alias("seq"),
+        ((F.col("_s0") + F.col("_s")) / seq).cast("double").alias("running_avg"),
     )
 
 
