@@ -1,5 +1,12 @@
 """Column expressions shared by the operators."""
 
+from unistats.functions.records import (
+    author_set_union,
+    coauthor_count,
+    grade_indicator,
+    grade_value,
+    subject_term_label,
+)
 from unistats.functions.text import (
     drop_trailing_cr,
     field_after_first,
@@ -10,6 +17,11 @@ from unistats.functions.text import (
 )
 
 __all__ = [
+    "author_set_union",
+    "coauthor_count",
+    "grade_indicator",
+    "grade_value",
+    "subject_term_label",
     "drop_trailing_cr",
     "field_after_first",
     "field_before_first",

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unistats.functions.records import grade_value
 from unistats.functions.text import (
     drop_trailing_cr,
     field_after_first,
@@ -70,7 +71,7 @@ def parse_exam_lines(lines: DataFrame) -> DataFrame:
         lambda f: F.struct(
             F.get(f, 0).alias("subject"),
             F.get(f, 1).alias("term"),
-            F.get(f, 2).try_cast("int").alias("grade"),
+            grade_value(F.get(f, 2)).alias("grade"),
             F.get(f, 2).alias("grade_text"),
         ),
     )
@@ -115,6 +116,11 @@ def quarantined_exam_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def drop_empty_records(records: DataFrame, items: str = "exams") -> DataFrame:
+    """Records that hold at least one entry in ``items``."""
+    return records.where(F.size(items) > 0)
+
+
 def unnest_exams(records: DataFrame) -> DataFrame:
     """One row per exam sitting of nested records.
 

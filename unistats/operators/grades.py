@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unistats.functions.records import grade_indicator
 from unistats.operators.exam_records import EXAM_LINES_PARSED_SQL, EXAM_SITTINGS_SQL
 from unistats.operators.relational import (
     rank_desc,
@@ -45,7 +46,7 @@ def grade_histogram(sittings: DataFrame) -> DataFrame:
 
     A grade outside 6..10 counts in ``total`` only; empty buckets are 0.
     """
-    buckets = [F.count_if(F.col("grade") == g).alias(f"g{g}") for g in GRADE_BUCKETS]
+    buckets = [F.sum(grade_indicator(F.col("grade"), g)).cast("bigint").alias(f"g{g}") for g in GRADE_BUCKETS]
     return sittings.groupBy("subject", "term").agg(F.count(F.lit(1)).alias("total"), *buckets)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unistats.functions.records import coauthor_count
 from unistats.functions.text import (
     drop_trailing_cr,
     field_after_first,
@@ -106,9 +107,7 @@ def unnest_papers(records: DataFrame) -> DataFrame:
         "researcher",
         "_paper.paper_id",
         "_paper.authors",
-        F.when(F.col("_paper.authors").isNotNull(), F.size("_paper.authors") - 1).alias(
-            "n_coauthors"
-        ),
+        coauthor_count(F.col("_paper.authors")).alias("n_coauthors"),
     )
 
 

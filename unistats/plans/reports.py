@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unistats.functions.records import subject_term_label
 from unistats.plans import exams, publications
 from unistats.session import work_dir
 from unistats.sources.reports import write_report
@@ -27,10 +28,10 @@ def write_core_reports(
     """Write the six core reports under ``out_dir``; returns their folder names."""
     out = out_dir.rstrip("/")
     write_report(
-        exams.grade_stats(spark, tables_dir),
+        exams.grade_stats(spark, tables_dir).withColumn("label", subject_term_label(F.col("subject"), F.col("term"))),
         f"{out}/grade_stats",
-        "subject %s, term %s: max %d, min %d, avg %s",
-        ["subject", "term", "max_grade", "min_grade", "avg_grade"],
+        "%s: max %d, min %d, avg %s",
+        ["label", "max_grade", "min_grade", "avg_grade"],
         order_by=["subject", "term"],
         header="Grade summary per subject and term",
         empty_message="No sittings.",
