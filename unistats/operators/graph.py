@@ -259,23 +259,18 @@ def connected_components(vertices: DataFrame, adj: DataFrame, max_iterations: in
     labels = labels.checkpoint()
     for _ in range(max_iterations):
         offers = adj.join(labels.withColumnRenamed("vertex", "src"), on="src").select(
-            F.col("dst").alias("vertex"), "label"
+            F.col("dst").alias("vertex"), "label", F.lit(None).cast("string").alias("_old")
         )
-        spread = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
-        jumped = spread.join(
-            spread.select(F.col("vertex").alias("label"), F.col("label").alias("_via")),
-            on="label",
-            how="left",
-        ).select("vertex", F.least("label", F.coalesce("_via", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), on="vertex")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        own = labels.select("vertex", "label", F.col("label").alias("_old"))
+        spread = own.unionByName(offers).groupBy("vertex").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")
         )
-        labels = new_labels
-        if changed == 0:
+        via = spread.select(F.col("vertex").alias("label"), F.col("label").alias("_via"))
+        step = spread.join(via, on="label", how="left").select(
+            "vertex", F.least("label", F.coalesce("_via", "label")).alias("label"), "_old"
+        ).checkpoint()
+        labels = step.select("vertex", "label")
+        if step.where(F.col("label") != F.col("_old")).isEmpty():
             break
     return labels
 
@@ -309,7 +304,9 @@ def collaboration_distance(records: DataFrame, source: str = "8", max_hops: int
         fresh = reached.join(visited, on="researcher", how="left_anti").checkpoint()
         if fresh.isEmpty():
             break
-        visited = visited.unionByName(fresh.select("researcher", F.lit(hop).alias("hops"))).checkpoint()
+        visited = visited.unionByName(fresh.select("researcher", F.lit(hop).alias("hops")))
+        if hop % 8 == 0:
+            visited = visited.checkpoint()
         frontier = fresh
     return visited
 
@@ -374,27 +371,28 @@ def k_core_numbers(records: DataFrame, max_iterations: int = 1000) -> DataFrame:
     _ensure_checkpoint_dir(records)
     adj = adjacency(coauthor_links(records))
     values = degrees(adj).select("vertex", F.col("degree").cast("int").alias("core")).checkpoint()
+    at_least = Window.partitionBy("vertex").orderBy(F.col("core").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     for _ in range(max_iterations):
-        offered = adj.join(values.withColumnRenamed("vertex", "src"), on="src").groupBy(
-            F.col("dst").alias("vertex"), "core"
-        ).agg(F.count(F.lit(1)).alias("_n"))
-        at_least = Window.partitionBy("vertex").orderBy(F.col("core").desc()).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        offered = adj.join(values.withColumnRenamed("vertex", "src"), on="src").select(
+            F.col("dst").alias("vertex"), "core", F.lit(1).alias("_n"), F.lit(None).cast("int").alias("_own")
+        )
+        # The vertex's own value rides along with weight 0: it cannot raise the
+        # h-index (min(own, count of neighbours >= own) <= h) and carries the
+        # previous value for the change test.
+        own = values.select("vertex", "core", F.lit(0).alias("_n"), F.col("core").alias("_own"))
+        counted = offered.unionByName(own).groupBy("vertex", "core").agg(
+            F.sum("_n").alias("_n"), F.max("_own").alias("_own")
         )
-        h = (
-            offered.select("vertex", F.least("core", F.sum("_n").over(at_least)).alias("_h"))
+        step = (
+            counted.select("vertex", "_own", F.least("core", F.sum("_n").over(at_least)).alias("_h"))
             .groupBy("vertex")
-            .agg(F.max("_h").cast("int").alias("core"))
+            .agg(F.max("_h").cast("int").alias("core"), F.max("_own").alias("_old"))
             .checkpoint()
         )
-        changed = (
-            h.join(values.withColumnRenamed("core", "_old"), on="vertex")
-            .where(F.col("core") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        values = h
-        if changed == 0:
+        values = step.select("vertex", "core")
+        if step.where(F.col("core") != F.col("_old")).isEmpty():
             break
     return values.select(F.col("vertex").alias("researcher"), "core")
 
@@ -422,23 +420,24 @@ def collaboration_communities(records: DataFrame, iterations: int = 10) -> DataF
             F.col("dst").alias("vertex"), "label"
         ).agg(F.sum("w").alias("_w"))
         best = votes.groupBy("vertex").agg(F.max("_w").alias("_top"))
-        winners = votes.join(best.select("vertex", "_top"), on="vertex").where(F.col("_w") == F.col("_top"))
-        keep_own = winners.join(labels.withColumnRenamed("label", "_own"), on="vertex").where(
-            F.col("label") == F.col("_own")
-        ).select("vertex", "label")
-        smallest = winners.groupBy("vertex").agg(F.min("label").alias("label"))
-        chosen = smallest.join(keep_own.withColumnRenamed("label", "_keep"), on="vertex", how="left").select(
-            "vertex", F.coalesce("_keep", "label").alias("label")
-        )
-        new_labels = chosen.checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), on="vertex")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        winners = votes.join(best, on="vertex").where(F.col("_w") == F.col("_top"))
+        with_own = winners.join(labels.withColumnRenamed("label", "_own"), on="vertex")
+        step = (
+            with_own.groupBy("vertex")
+            .agg(
+                F.min("label").alias("_smallest"),
+                F.max(F.when(F.col("label") == F.col("_own"), F.lit(1))).alias("_keeps"),
+                F.max("_own").alias("_old"),
+            )
+            .select(
+                "vertex",
+                F.when(F.col("_keeps") == 1, F.col("_old")).otherwise(F.col("_smallest")).alias("label"),
+                "_old",
+            )
+            .checkpoint()
         )
-        labels = new_labels
-        if changed == 0:
+        labels = step.select("vertex", "label")
+        if step.where(F.col("label") != F.col("_old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, on="label").select(
