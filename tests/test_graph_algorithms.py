@@ -134,3 +134,16 @@ def test_communities_cover_linked_authors(spark, graph):
         sizes[community] += 1
     assert all(size == sizes[c] for c, size in got.values())
     assert all(c in adj for c, _ in got.values())
+
+
+@pytest.mark.parametrize("threshold", [0.2, 1 / 3, 0.5, 0.75, 1.0])
+def test_prefix_filtered_jaccard_equals_full_enumeration(spark, data_root, threshold):
+    from pyspark.sql import functions as F
+
+    from unistats.operators import graph as g
+
+    records = P.records(spark, f"{data_root}/sf0.01")
+    got = sorted(map(tuple, g.jaccard_similar_researchers(records, threshold).collect()))
+    everything = g.jaccard_similar_researchers(records, 0.0)
+    want = sorted(map(tuple, everything.where(F.col("jaccard") >= threshold).collect()))
+    assert got == want and (threshold == 1.0 or got)
