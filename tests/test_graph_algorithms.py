@@ -136,14 +136,19 @@ def test_communities_cover_linked_authors(spark, graph):
     assert all(c in adj for c, _ in got.values())
 
 
-@pytest.mark.parametrize("threshold", [0.2, 1 / 3, 0.5, 0.75, 1.0])
-def test_prefix_filtered_jaccard_equals_full_enumeration(spark, data_root, threshold):
-    from pyspark.sql import functions as F
-
+@pytest.fixture(scope="module")
+def all_sharing_pairs(spark, data_root):
     from unistats.operators import graph as g
 
     records = P.records(spark, f"{data_root}/sf0.01")
+    return records, [tuple(r) for r in g.jaccard_similar_researchers(records, 0.0).collect()]
+
+
+@pytest.mark.parametrize("threshold", [0.2, 1 / 3, 0.5, 0.75, 1.0])
+def test_prefix_filtered_jaccard_equals_full_enumeration(all_sharing_pairs, threshold):
+    from unistats.operators import graph as g
+
+    records, everything = all_sharing_pairs
     got = sorted(map(tuple, g.jaccard_similar_researchers(records, threshold).collect()))
-    everything = g.jaccard_similar_researchers(records, 0.0)
-    want = sorted(map(tuple, everything.where(F.col("jaccard") >= threshold).collect()))
+    want = sorted(r for r in everything if r[3] >= threshold)
     assert got == want and (threshold == 1.0 or got)
