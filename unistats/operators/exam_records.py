@@ -116,6 +116,24 @@ def quarantined_exam_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def render_exam_lines(records: DataFrame) -> DataFrame:
+    """Record lines again from nested records: line_id, line.
+
+    Each exam renders as ``subject,term,grade_text`` (extra fields are gone),
+    exams join with ``;`` after one tab. An empty owner without exams renders
+    as an empty line, since a lone tab would read back as a bad line. Parsing
+    the output gives the same records, so cleaned records can be delivered
+    again as text.
+    """
+    entries = F.array_join(
+        F.transform("exams", lambda e: F.concat_ws(",", e["subject"], e["term"], e["grade_text"])), ";"
+    )
+    line = F.when((F.col("student") == "") & (F.size("exams") == 0), F.lit("")).otherwise(
+        F.concat(F.col("student"), F.lit("\t"), entries)
+    )
+    return records.select("line_id", line.alias("line"))
+
+
 def drop_empty_records(records: DataFrame, items: str = "exams") -> DataFrame:
     """Records that hold at least one entry in ``items``."""
     return records.where(F.size(items) > 0)
