@@ -80,7 +80,7 @@ def dedup_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_deduplicated_results(spark, f"{root}/out")
 
 
-def _run_result_log(spark: SparkSession, tables_dir: str, job: str) -> str:
+def _run_result_log(spark: SparkSession, tables_dir: str, job: str, refresh_stats: bool = True) -> str:
     root = work_dir(spark, job)
     query = streams.start_result_log(
         spark,
@@ -89,6 +89,7 @@ def _run_result_log(spark: SparkSession, tables_dir: str, job: str) -> str:
         quarantine=f"{root}/quarantine",
         stats=f"{root}/stats",
         checkpoint=f"{root}/checkpoint",
+        refresh_stats=refresh_stats,
     )
     query.awaitTermination()
     return root
@@ -96,7 +97,7 @@ def _run_result_log(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 def current_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current grade of every sitting, kept by streaming the feed into a result log."""
-    root = _run_result_log(spark, tables_dir, "current_grades")
+    root = _run_result_log(spark, tables_dir, "current_grades", refresh_stats=False)
     return streams.current_grades_from_log(spark, f"{root}/log")
 
 

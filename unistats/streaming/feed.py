@@ -126,9 +126,13 @@ def start_result_log(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    refresh_stats: bool = True,
 ) -> StreamingQuery:
     """Apply the feed batch by batch: quarantine, log good messages, refresh statistics.
 
+    With ``refresh_stats`` off, only the quarantine and the log are written
+    (enough for the current grades).
+
     The stream keeps no state: copies inside a batch are dropped, and a copy
     re-sent in a later batch cannot change a sitting's last message, so the
     current grades and statistics stay exact without remembering every
@@ -150,6 +154,8 @@ def start_result_log(
         good = judged.where(F.col("reason").isNull()).drop("reason")
         good = good.withColumn("grade", F.col("grade_text").try_cast("int"))
         _write_batch_partition(good.repartition("bucket"), log, batch_id, ("bucket",))
+        if not refresh_stats:
+            return
         touched = good.select("subject", "term", "bucket").distinct()
         buckets = sorted(row[0] for row in touched.select("bucket").distinct().collect())
         if not buckets:
