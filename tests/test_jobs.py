@@ -60,3 +60,15 @@ def test_report_empty_message(spark, scratch):
     empty = spark.createDataFrame([], "name string, n int")
     write_report(empty, f"{scratch}/e", "%s=%d", ["name", "n"], empty_message="nothing found")
     assert [r.value for r in spark.read.text(f"{scratch}/e").collect()] == ["nothing found"]
+
+
+def test_ingest_jobs_write_all_tables(spark, scratch, data_root):
+    from unistats.plans import exams, outputs, publications
+
+    tables = f"{data_root}/odd"
+    paths = outputs.write_exam_ingest(spark, tables, f"{scratch}/exams")
+    assert spark.read.parquet(paths["exam_sittings"]).count() == exams.exam_sittings(spark, tables).count()
+    assert spark.read.parquet(paths["exam_line_quarantine"]).count() == exams.exam_line_quarantine(spark, tables).count()
+    assert spark.read.parquet(paths["exam_records"]).count() == exams.ingest_exam_records(spark, tables).count()
+    paths = outputs.write_publication_ingest(spark, tables, f"{scratch}/pubs")
+    assert spark.read.parquet(paths["paper_memberships"]).count() == publications.paper_memberships(spark, tables).count()

@@ -19,6 +19,8 @@ from unistats.plans import analytics, exams, feed, publications, reports
 MODULES = (exams, publications, feed, analytics, reports)
 HELPERS = {"exam_lines", "sittings", "records", "publication_lines", "exam_results", "feed_source",
            "write_core_reports", "read_reports"}
+# Jobs that write several tables themselves: name -> function of (spark, tables, out).
+WRITERS = {"write_exam_ingest", "write_publication_ingest", "write_core_reports"}
 
 
 def jobs() -> dict:
@@ -58,6 +60,12 @@ def main(argv: list[str] | None = None) -> None:
     from unistats.session import build_session
 
     spark = build_session(args.master)
+    if args.job in WRITERS:
+        from unistats.plans import outputs, reports as report_jobs
+
+        writer = getattr(outputs, args.job, None) or getattr(report_jobs, args.job)
+        writer(spark, args.tables, args.out)
+        return
     fn = registry[args.job]
     result = fn(spark, args.tables, **_typed(fn, args.param))
     result.write.mode("overwrite").parquet(args.out)

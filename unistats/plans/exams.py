@@ -2,7 +2,7 @@
 
 Each function takes the session and the folder holding the input tables
 (``<folder>/exam_lines.parquet``) plus the job's parameters, and returns a
-lazy DataFrame. Writing the answer is left to :mod:`unistats.plans.outputs`.
+lazy DataFrame; :mod:`unistats.plans.outputs` writes the ingest tables.
 """
 
 from __future__ import annotations
