@@ -217,13 +217,18 @@ def jaccard_similar_researchers(records: DataFrame, threshold: float = 0.5) -> D
     """
     adj = adjacency(coauthor_links(records))
     deg = degrees(adj)
-    if threshold <= 0:
-        pairs = _two_hop_counts(adj).where(F.col("src") < F.col("dst")).select(
-            F.col("src").alias("researcher_a"), F.col("dst").alias("researcher_b")
+    if threshold > 0:
+        return _jaccard_scores(prefix_candidates(adj, deg, threshold), adj, deg).where(
+            F.col("jaccard") >= threshold
         )
-    else:
-        pairs = prefix_candidates(adj, deg, threshold)
-    return _jaccard_scores(pairs, adj, deg).where(F.col("jaccard") >= threshold)
+    common = _two_hop_counts(adj).where(F.col("src") < F.col("dst"))
+    with_deg = common.join(
+        deg.select(F.col("vertex").alias("src"), F.col("degree").alias("_da")), on="src"
+    ).join(deg.select(F.col("vertex").alias("dst"), F.col("degree").alias("_db")), on="dst")
+    jaccard = (F.col("n_common") / (F.col("_da") + F.col("_db") - F.col("n_common"))).cast("double")
+    return with_deg.select(
+        F.col("src").alias("researcher_a"), F.col("dst").alias("researcher_b"), "n_common", jaccard.alias("jaccard")
+    )
 
 
 def adamic_adar_recommendations(records: DataFrame, target: str = "8", k: int = 10) -> DataFrame:
