@@ -23,13 +23,7 @@ from pyspark.sql import functions as F
 from unistats.operators.publication_records import PAPER_MEMBERSHIPS_SQL as _ENTRIES_SQL
 from unistats.operators.publication_records import unnest_papers
 from unistats.operators.relational import top_k_per_group, top_one_k
-from unistats.session import checkpoint_root
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+from unistats.session import ensure_checkpoint_dir
 
 
 def entry_author_sets(records: DataFrame) -> DataFrame:
@@ -310,7 +304,7 @@ def connected_components(vertices: DataFrame, adj: DataFrame, max_iterations: in
     the component minimum; jumping makes the number of rounds grow with the
     logarithm of the diameter rather than the diameter.
     """
-    _ensure_checkpoint_dir(vertices)
+    ensure_checkpoint_dir(vertices.sparkSession)
     labels = vertices.select(F.col("researcher").alias("vertex"), F.col("researcher").alias("label"))
     labels = labels.checkpoint()
     for _ in range(max_iterations):
@@ -348,7 +342,7 @@ def collaboration_distance(records: DataFrame, source: str = "8", max_hops: int
     not seen before; the loop ends when the frontier is empty. No rows when the
     source is in no author list.
     """
-    _ensure_checkpoint_dir(records)
+    ensure_checkpoint_dir(records.sparkSession)
     adj = adjacency(coauthor_links(records))
     start = listed_authors(records).where(F.col("researcher") == F.lit(source))
     visited = start.select("researcher", F.lit(0).alias("hops")).checkpoint()
@@ -383,7 +377,7 @@ def researcher_pagerank(
     in the batch's last step, relative to (1 - d) / N, is below ``tolerance``
     (the remaining error is then far below 0.1% of any rank).
     """
-    _ensure_checkpoint_dir(records)
+    ensure_checkpoint_dir(records.sparkSession)
     adj = adjacency(coauthor_links(records)).checkpoint()
     deg = degrees(adj).checkpoint()
     n = deg.count()
@@ -424,7 +418,7 @@ def k_core_numbers(records: DataFrame, max_iterations: int = 1000) -> DataFrame:
     h-index is taken over per-(vertex, value) counts, so a hub's neighbours are
     combined before its window runs.
     """
-    _ensure_checkpoint_dir(records)
+    ensure_checkpoint_dir(records.sparkSession)
     adj = adjacency(coauthor_links(records))
     values = degrees(adj).select("vertex", F.col("degree").cast("int").alias("core")).checkpoint()
     at_least = Window.partitionBy("vertex").orderBy(F.col("core").desc()).rowsBetween(
@@ -461,7 +455,7 @@ def collaboration_communities(records: DataFrame, iterations: int = 10) -> DataF
     neighbours, ties to the smaller label, keeping its label when that is among
     the best. Stops when nothing changes or after ``iterations`` rounds.
     """
-    _ensure_checkpoint_dir(records)
+    ensure_checkpoint_dir(records.sparkSession)
     weights = coauthor_pair_counts(records)
     weighted = weights.select(
         F.col("author_a").alias("src"), F.col("author_b").alias("dst"), F.col("n_papers").alias("w")

@@ -21,6 +21,7 @@ from unistats.operators.exam_records import (
     quarantined_exam_lines,
     unnest_exams,
 )
+from unistats.session import ensure_checkpoint_dir
 
 SITTING_COLUMNS = ["line_id", "position", "student", "subject", "term", "grade", "grade_text"]
 
@@ -46,6 +47,7 @@ def load_new_exam_files(
     run_id: str,
 ) -> int:
     """Load the files of ``lines`` not yet in the ledger; returns how many files were new."""
+    ensure_checkpoint_dir(spark)
     new_lines = lines.join(loaded_files(spark, ledger).select("source_file"), on="source_file", how="left_anti")
     parsed = parse_exam_lines(new_lines).checkpoint()
     files = parsed.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines")).checkpoint()
