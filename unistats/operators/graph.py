@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unistats.operators.publication_records import PAPER_MEMBERSHIPS_SQL as _ENTRIES_SQL
+from unistats.operators.publication_records import PUBLICATION_LINES_PARSED_SQL as _PARSED_SQL
 from unistats.operators.publication_records import unnest_papers
 from unistats.operators.relational import top_k_per_group, top_one_k
 from unistats.session import ensure_checkpoint_dir
@@ -583,3 +584,34 @@ SELECT d.vertex AS researcher, CAST(d.degree AS BIGINT) AS degree, CAST(coalesce
        CASE WHEN d.degree >= 2 THEN coalesce(t.n, 0) / (d.degree * (d.degree - 1) / 2) END AS clustering
 FROM deg d LEFT JOIN tri t ON t.v = d.vertex
 """
+
+COLLABORATION_COMPONENTS_SQL = f"""{_GRAPH},
+parsed AS ({_PARSED_SQL}),
+vertices AS (
+  SELECT researcher AS v FROM parsed WHERE reason IS NULL
+  UNION
+  SELECT DISTINCT author FROM members
+),
+closure AS (
+  WITH RECURSIVE r(v, l) AS (
+    SELECT v, v FROM vertices
+    UNION
+    SELECT a.dst, r.l FROM r JOIN adj a ON a.src = r.v
+  )
+  SELECT v, min(l) AS component FROM r GROUP BY v
+)
+SELECT v AS researcher, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS component_size
+FROM closure
+"""
+
+COLLABORATION_DISTANCE_SQL = f"""{_GRAPH},
+bfs AS (
+  WITH RECURSIVE b(v, hops) AS (
+    SELECT DISTINCT author, 0 FROM members WHERE author = '8'
+    UNION
+    SELECT a.dst, b.hops + 1 FROM b JOIN adj a ON a.src = b.v WHERE b.hops < 64
+  )
+  SELECT v, min(hops) AS hops FROM b GROUP BY v
+)
+SELECT v AS researcher, CAST(hops AS INTEGER) AS hops FROM bfs
+"""
