@@ -130,7 +130,7 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 20) -> np.nd
     return chance
 
 
-def fit_linear(votes: np.ndarray, chance: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_linear(votes: np.ndarray, chance: np.ndarray, rounds: int = 400, decay: float = 1e-6) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on probabilities, by accelerated gradient steps."""
     x = np.column_stack([votes, np.ones(len(votes))]).astype(np.float32)
     step = 4 / max(1e-6, float(np.linalg.norm(x.T @ x / len(x), 2)))
