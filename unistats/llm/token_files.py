@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from pyspark import TaskContext
@@ -27,11 +29,16 @@ LANES, BLOCK_STEPS = 256, 256
 SEGMENT_IDS = 4_000_000
 #: Frequencies of a table sum to 2 ** SCALE; states stay between 2 ** LOW and 2 ** (LOW + 32).
 SCALE, LOW = 20, 31
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
+#: Stands for the ids of a chunk with white space at an end, whose text must be cut with more care.
+_CUT_ELSEWHERE = b"white space"
 SEGMENT = (
     "file_no int, segment_no int, n_ids long, doc_ids array<long>, doc_sizes array<int>, frequencies binary, "
     "n_steps int, states binary, block_ends array<int>, block_crcs array<long>, stream binary"
 )
+#: Byte-level symbols: visible Latin-1 characters stand for themselves, other bytes for 256 and up in turn.
+_VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+_BYTE_SYMBOLS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in set(_VISIBLE))}
 
 
 class ChunkEncoder:
@@ -45,24 +52,32 @@ class ChunkEncoder:
         self._library = Tokenizer.from_file(path)
         self._library.no_padding()
         self._library.no_truncation()
-        vocabulary = self._library.get_vocab(with_added_tokens=True)
-        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._opens[[n for token, n in vocabulary.items() if token.startswith("Ġ")]] = True
-        self._after_space: dict[str, bytes | None] = {}
+        self._model = self._library.model
+        self._after_space: dict[str, bytes] = {}
         self._alone: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks as one text; each starts at the only token with a space in front."""
-        safe = [c for c in chunks if c and not c[0].isspace() and not c[-1].isspace()]
-        self._after_space.update(dict.fromkeys(chunks, None))
-        if safe:
-            ids = self._ids(" " + " ".join(safe))
-            starts = np.flatnonzero(self._opens[ids])
-            if len(starts) == len(safe):
-                self._after_space.update(zip(safe, (x.tobytes() for x in np.split(ids, starts[1:])), strict=True))
+    def _word(self, word: str) -> bytes:
+        """Ids of a word of letters with a space in front, straight from the library's model."""
+        symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return array("I", [token.id for token in self._model.tokenize("Ġ" + symbols)]).tobytes()
+
+    def _after(self, chunk: str) -> bytes:
+        """Ids of a new chunk with a space in front. Signs after a word never share a token with it."""
+        word = chunk.rstrip(punctuation)
+        if word.isalpha():
+            if (ids := self._after_space.get(word)) is None:
+                ids = self._after_space[word] = self._word(word)
+            if len(word) < len(chunk):
+                ids += self._piece(chunk[len(word) :])
+        elif not chunk or chunk[0].isspace() or chunk[-1].isspace():
+            ids = _CUT_ELSEWHERE
+        else:
+            ids = self._ids(" " + chunk).tobytes()
+        self._after_space[chunk] = ids
+        return ids
 
     def _piece(self, piece: str) -> bytes:
         if (ids := self._alone.get(piece)) is None:
@@ -77,11 +92,10 @@ class ChunkEncoder:
             self._after_space.clear()
             self._alone.clear()
         head, *chunks = text.split(" ")
-        known = self._after_space
-        if new := {c for c in chunks if c not in known}:
-            self._learn(new)
-        found = [known[c] for c in chunks]
-        if None in found or (chunks and (not head or head[-1].isspace())):
+        found = list(map(self._after_space.get, chunks))
+        if None in found:
+            found = [self._after(c) if ids is None else ids for c, ids in zip(chunks, found, strict=True)]
+        if _CUT_ELSEWHERE in found or (chunks and (not head or head[-1].isspace())):
             return b"".join(map(self._piece, re.split(r"(?<=\S)(?= )", text)))
         return self._piece(head) + b"".join(found)
 
