@@ -89,3 +89,27 @@ def test_daily_windows_count_on_time_adds(spark, scratch):
         (dt.date(2023, 6, 1), "c", 1, 9.0),
         (dt.date(2023, 6, 2), "b", 2, 6.5),
     ]
+
+
+def test_messages_far_out_of_order_are_kept_once(spark, scratch):
+    """A made-up feed whose second file holds older news, a copy, and one result that is truly late."""
+
+    def message(number, held, recorded):
+        utc = dt.timezone.utc
+        return (number, "s", "a", "1", "8", "add", held.replace(tzinfo=utc), recorded.replace(tzinfo=utc), "SO-01")
+
+    day = dt.datetime
+    files = [
+        [message(1, day(2024, 5, 1, 23, 59), day(2024, 5, 2))],
+        [message(2, day(2024, 1, 1), day(2024, 1, 31)), message(1, day(2024, 5, 1, 23, 59), day(2024, 5, 2))],
+        [message(3, day(2024, 1, 1), day(2024, 2, 2)), message(4, day(2024, 1, 1), day(2024, 1, 2))],
+    ]
+    for i, rows in enumerate(files):
+        results(spark, rows).coalesce(1).write.parquet(f"{scratch}/feed/{i}")
+    source, once = f"{scratch}/feed/*/*.parquet", {"max_files_per_trigger": 1}
+    streams.start_result_dedup(spark, source, f"{scratch}/a", f"{scratch}/ca", **once).awaitTermination()
+    assert sorted(r.result_id for r in streams.read_deduplicated_results(spark, f"{scratch}/a").collect()) == [1, 2, 3, 4]
+    streams.start_daily_windows(spark, source, f"{scratch}/b", f"{scratch}/cb", **once).awaitTermination()
+    windows = {(str(r.day), r.n_results) for r in streams.read_daily_windows(spark, f"{scratch}/b").collect()}
+    assert windows == {("2024-05-01", 1), ("2024-01-01", 2)}
+    assert streams.read_deduplicated_results(spark, f"{scratch}/none").count() == 0

@@ -31,6 +31,8 @@ from unistats.operators.relational import top_with_ties
 from unistats.sources.tables import EXAM_RESULTS_SCHEMA
 
 LOG_BUCKETS = 64
+#: Microseconds of a day.
+_DAY = 86_400_000_000
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,29 +60,52 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partit
     )
 
 
+def _utc_day(moment: str) -> F.Column:
+    """Days since 1970 in UTC, whatever the session's time zone; -1 for null."""
+    return F.coalesce(F.floor(F.unix_micros(moment) / _DAY), F.lit(-1)).cast("int")
+
+
+def _stored_results(spark: SparkSession, path: str) -> DataFrame:
+    """Messages written by :func:`_append_new_results`; none if nothing was written yet."""
+    schema = f"{EXAM_RESULTS_SCHEMA}, recorded_day int, batch_id long"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _append_new_results(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Add the messages of a batch that ``path`` does not hold yet.
+
+    Copies of a message carry the same ``recorded_at``, so only the days that the
+    batch touches are searched. A batch that runs again replaces its own rows.
+    """
+    new = batch.dropDuplicates(["result_id"]).withColumn("recorded_day", _utc_day("recorded_at"))
+    days = [row.recorded_day for row in new.select("recorded_day").distinct().collect()]
+    held = _stored_results(batch.sparkSession, path).where(
+        F.col("recorded_day").isin(days) & (F.col("batch_id") < batch_id)
+    )
+    fresh = new.join(held.select("recorded_day", "result_id"), ["recorded_day", "result_id"], "left_anti")
+    _write_batch_partition(fresh, path, batch_id, ("recorded_day",))
+
+
 def start_result_dedup(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
-    horizon: str = "7 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each distinct result_id of the feed exactly once to ``output``.
-
-    Copies of a message carry the same ``recorded_at``, so deduplication state
-    is kept for ``horizon`` of event time and then dropped; copies re-sent
-    later than that are behind the watermark and discarded as late.
-    """
+    """Append each distinct result_id of the feed exactly once to ``output``, however late it arrives."""
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    distinct = stream.withWatermark("recorded_at", horizon).dropDuplicatesWithinWatermark(["result_id"])
-    return _start(distinct.writeStream.format("parquet"), checkpoint, available_now, output)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: _append_new_results(batch, output, number))
+    return _start(writer, checkpoint, available_now)
 
 
 def read_deduplicated_results(spark: SparkSession, output: str) -> DataFrame:
     """The committed output of :func:`start_result_dedup`."""
-    return spark.read.schema(EXAM_RESULTS_SCHEMA).parquet(output)
+    return _stored_results(spark, output).drop("recorded_day", "batch_id")
 
 
 def _group_bucket() -> F.Column:
@@ -89,7 +114,10 @@ def _group_bucket() -> F.Column:
 
 def read_result_log(spark: SparkSession, log: str) -> DataFrame:
     """Good messages appended by :func:`start_result_log` (bucket and batch_id included)."""
-    return spark.read.parquet(log)
+    try:
+        return spark.read.parquet(log)
+    except AnalysisException:  # no good message has arrived
+        return spark.createDataFrame([], EXAM_RESULTS_SCHEMA)
 
 
 def _read_log_buckets(spark: SparkSession, log: str, buckets: list[int]) -> DataFrame:
@@ -214,45 +242,23 @@ def start_daily_windows(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Results and mean grade per subject and UTC exam day, in one-day event-time windows.
-
-    Only good ``add`` messages count. A message is late, and not counted, when
-    it was recorded more than ``grace_days`` after the end of its day; the
-    watermark on held_at trails by one day more, so a window's state is
-    dropped only after no counted message can reach it. Every batch writes the
-    windows it changed; :func:`read_daily_windows` keeps each window's latest
-    row.
+    """Collect the messages that count for one-day windows over the exam time.
+
+    Only good ``add`` messages count. A message is late, and not counted, when it
+    was recorded more than ``grace_days`` after the end of its UTC day, whatever
+    else has arrived before it. :func:`read_daily_windows` sums up the windows.
     """
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     good = stream.where(feed.feed_problem().isNull() & (F.col("action") == "add"))
-    good = good.withWatermark("held_at", f"{grace_days + 1} days").dropDuplicatesWithinWatermark(["result_id"])
-    day = F.window("held_at", "1 day")
-    on_time = good.withColumn("_day", day).where(
-        F.col("recorded_at") <= F.col("_day.end") + F.make_interval(days=F.lit(grace_days))
-    )
-    counts = on_time.groupBy(F.col("_day"), "subject").agg(
-        F.count(F.lit(1)).alias("n_results"), F.sum(F.col("grade_text").try_cast("int")).alias("_sum")
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.to_date(F.col("_day.start")).alias("day"),
-            "subject",
-            "n_results",
-            (F.col("_sum") / F.col("n_results")).cast("double").alias("avg_grade"),
-        )
-        _write_batch_partition(rows, output, batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    on_time = good.where(F.unix_micros("recorded_at") <= (_utc_day("held_at") + 1 + grace_days) * F.lit(_DAY))
+    writer = on_time.writeStream.foreachBatch(lambda batch, number: _append_new_results(batch, output, number))
     return _start(writer, checkpoint, available_now)
 
 
 def read_daily_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The latest row of every (day, subject) window written by :func:`start_daily_windows`."""
-    rows = spark.read.parquet(output)
-    latest = Window.partitionBy("day", "subject")
+    """Results and mean grade of every (UTC day, subject) collected by :func:`start_daily_windows`."""
     return (
-        rows.withColumn("_last", F.max("batch_id").over(latest))
-        .where(F.col("batch_id") == F.col("_last"))
-        .select("day", "subject", "n_results", "avg_grade")
+        _stored_results(spark, output)
+        .groupBy(F.date_from_unix_date(_utc_day("held_at")).alias("day"), "subject")
+        .agg(F.count(F.lit(1)).alias("n_results"), F.avg(F.col("grade_text").try_cast("int")).alias("avg_grade"))
     )
