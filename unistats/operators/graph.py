@@ -17,9 +17,12 @@ to the session's shared checkpoint folder and so survives lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unistats.operators.components import component_labels
 from unistats.operators.publication_records import PAPER_MEMBERSHIPS_SQL as _ENTRIES_SQL
 from unistats.operators.publication_records import PUBLICATION_LINES_PARSED_SQL as _PARSED_SQL
 from unistats.operators.publication_records import unnest_papers
@@ -296,34 +299,12 @@ def graph_vertices(records: DataFrame) -> DataFrame:
     return listed_authors(records).unionByName(owners).distinct()
 
 
-def connected_components(vertices: DataFrame, adj: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex of its connected component.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels are always vertices of the same component, so the fixpoint is
-    the component minimum; jumping makes the number of rounds grow with the
-    logarithm of the diameter rather than the diameter.
-    """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    labels = vertices.select(F.col("researcher").alias("vertex"), F.col("researcher").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        offers = adj.join(labels.withColumnRenamed("vertex", "src"), on="src").select(
-            F.col("dst").alias("vertex"), "label", F.lit(None).cast("string").alias("_old")
-        )
-        own = labels.select("vertex", "label", F.col("label").alias("_old"))
-        spread = own.unionByName(offers).groupBy("vertex").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")
-        )
-        via = spread.select(F.col("vertex").alias("label"), F.col("label").alias("_via"))
-        step = spread.join(via, on="label", how="left").select(
-            "vertex", F.least("label", F.coalesce("_via", "label")).alias("label"), "_old"
-        ).checkpoint()
-        labels = step.select("vertex", "label")
-        if step.where(F.col("label") != F.col("_old")).isEmpty():
-            break
-    return labels
+def connected_components(vertices: DataFrame, adj: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest vertex of its connected component; alone, with itself."""
+    labels = component_labels(adj.where(F.col("src") < F.col("dst")))
+    return vertices.select(F.col("researcher").alias("vertex")).join(labels, "vertex", "left").select(
+        "vertex", F.coalesce("label", "vertex").alias("label")
+    )
 
 
 def collaboration_components(records: DataFrame) -> DataFrame:
@@ -336,7 +317,7 @@ def collaboration_components(records: DataFrame) -> DataFrame:
     )
 
 
-def collaboration_distance(records: DataFrame, source: str = "8", max_hops: int = 1000) -> DataFrame:
+def collaboration_distance(records: DataFrame, source: str = "8") -> DataFrame:
     """Shortest number of links from ``source`` to every reachable author (BFS).
 
     Each round expands the previous frontier by one link and keeps vertices
@@ -344,11 +325,11 @@ def collaboration_distance(records: DataFrame, source: str = "8", max_hops: int
     source is in no author list.
     """
     ensure_checkpoint_dir(records.sparkSession)
-    adj = adjacency(coauthor_links(records))
+    adj = adjacency(coauthor_links(records)).checkpoint()
     start = listed_authors(records).where(F.col("researcher") == F.lit(source))
     visited = start.select("researcher", F.lit(0).alias("hops")).checkpoint()
     frontier = visited.select("researcher")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         reached = frontier.join(adj.withColumnRenamed("src", "researcher"), on="researcher").select(
             F.col("dst").alias("researcher")
         ).distinct()
@@ -407,10 +388,12 @@ def researcher_pagerank(
         ranks = new_ranks.drop("_old")
         if delta is None or delta <= tolerance * base:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iterations} iterations")
     return ranks.select(F.col("vertex").alias("researcher"), "rank")
 
 
-def k_core_numbers(records: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def k_core_numbers(records: DataFrame) -> DataFrame:
     """Core number of every linked author.
 
     Iterates the neighbourhood h-index starting from the degrees: a vertex's
@@ -420,12 +403,12 @@ def k_core_numbers(records: DataFrame, max_iterations: int = 1000) -> DataFrame:
     combined before its window runs.
     """
     ensure_checkpoint_dir(records.sparkSession)
-    adj = adjacency(coauthor_links(records))
+    adj = adjacency(coauthor_links(records)).checkpoint()
     values = degrees(adj).select("vertex", F.col("degree").cast("int").alias("core")).checkpoint()
     at_least = Window.partitionBy("vertex").orderBy(F.col("core").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    for _ in range(max_iterations):
+    while True:
         offered = adj.join(values.withColumnRenamed("vertex", "src"), on="src").select(
             F.col("dst").alias("vertex"), "core", F.lit(1).alias("_n"), F.lit(None).cast("int").alias("_own")
         )
