@@ -20,19 +20,20 @@ def results(spark, rows):
     return spark.createDataFrame(rows, EXAM_RESULTS_SCHEMA)
 
 
-# Four students, shaped like the smallest exam file the original jobs shipped.
+# Five made-up students: one without exams, one who sat a subject twice.
 SMALL_EXAMS = [
-    "s1\tc2,jun,10;c3,jun,9;c1,jul,10;c3,jul,10",
-    "s2\tc1,jun,6;c2,jun,6;c3,jun,7;c1,jul,6",
-    "s3\tc1,jun,8",
-    "s4\t",
+    "u7\tmath,1,9;art,1,6",
+    "u8\tmath,1,7;math,2,10;art,2,8",
+    "u9",
+    "u10\tart,1,6;law,1,10;art,2,9",
+    "u11\tlaw,2,7;math,1,7",
 ]
 
-# Five researchers and five papers: p1={A,B,D,E}, p2={B,C,D,E}, p3={C,D}, p4={A,B}, p5={C,D}.
+# A made-up chain of researchers, from K over L to the group of M, N and O; N also wrote y alone.
 SMALL_PUBLICATIONS = [
-    "A\tp1:A,B,D,E;p4:A,B",
-    "B\tp1:A,B,D,E;p2:B,C,D,E;p4:A,B",
-    "C\tp2:B,C,D,E;p3:C,D;p5:C,D",
-    "D\tp1:A,B,D,E;p2:B,C,D,E;p3:C,D;p5:C,D",
-    "E\tp1:A,B,D,E;p2:B,C,D,E",
+    "K\tw:K,L",
+    "L\tw:K,L;x:L,M,N",
+    "M\tx:L,M,N;z:M,N,O",
+    "N\tx:L,M,N;y:N;z:M,N,O",
+    "O\tz:M,N,O",
 ]

@@ -21,36 +21,36 @@ def small(spark):
 def test_grade_stats_small(spark, small):
     got = rows(gr.grade_stats(er.exam_sittings(small)))
     assert got == [
-        ("c1", "jul", 10, 6, 8.0),
-        ("c1", "jun", 8, 6, 7.0),
-        ("c2", "jun", 10, 6, 8.0),
-        ("c3", "jul", 10, 10, 10.0),
-        ("c3", "jun", 9, 7, 8.0),
+        ("art", "1", 6, 6, 6.0),
+        ("art", "2", 9, 8, 8.5),
+        ("law", "1", 10, 10, 10.0),
+        ("law", "2", 7, 7, 7.0),
+        ("math", "1", 9, 7, 23 / 3),
+        ("math", "2", 10, 10, 10.0),
     ]
 
 
 def test_grade_histogram_small(spark, small):
     got = rows(gr.grade_histogram(er.exam_sittings(small)))
     assert got == [
-        ("c1", "jul", 2, 1, 0, 0, 0, 1),
-        ("c1", "jun", 2, 1, 0, 1, 0, 0),
-        ("c2", "jun", 2, 1, 0, 0, 0, 1),
-        ("c3", "jul", 1, 0, 0, 0, 0, 1),
-        ("c3", "jun", 2, 0, 1, 0, 1, 0),
+        ("art", "1", 2, 2, 0, 0, 0, 0),
+        ("art", "2", 2, 0, 0, 1, 1, 0),
+        ("law", "1", 1, 0, 0, 0, 0, 1),
+        ("law", "2", 1, 0, 1, 0, 0, 0),
+        ("math", "1", 3, 0, 2, 0, 1, 0),
+        ("math", "2", 1, 0, 0, 0, 0, 1),
     ]
 
 
 @pytest.mark.parametrize(
     "term,grade,expected",
-    [("jul", "8", [("c1", 2)]), ("jun", "8", [("c2", 2)]), ("jul", "6", [("c1", 1)]), ("nope", "8", [])],
+    [("1", "9", [("math", 2)]), ("2", "8", [("art", 1)]), ("1", "7", [("art", 2)]), ("3", "6", [])],
 )
 def test_busiest_subject_small(spark, small, term, grade, expected):
     assert rows(gr.busiest_subject(er.ingest_exam_records(small), term, grade)) == expected
 
 
-@pytest.mark.parametrize(
-    "min_exams,expected", [(3, [("c3", 26 / 3)]), (4, [("c1", 7.5)]), (5, [])]
-)
+@pytest.mark.parametrize("min_exams,expected", [(2, [("law", 8.5)]), (4, [("math", 8.25)]), (5, [])])
 def test_best_average_small(spark, small, min_exams, expected):
     assert rows(gr.best_average_subjects(er.exam_sittings(small), min_exams)) == expected
 

@@ -18,19 +18,19 @@ def rows(df):
 
 
 def test_coauthor_stats_small(spark):
-    got = rows(co.coauthor_stats(records_of(spark, SMALL_PUBLICATIONS), 1))
-    assert got == [
-        ("A", 1, 3, 2.0),
-        ("B", 1, 3, 7 / 3),
-        ("C", 1, 3, 5 / 3),
-        ("D", 1, 3, 2.0),
-        ("E", 3, 3, 3.0),
+    records = records_of(spark, SMALL_PUBLICATIONS)
+    assert rows(co.coauthor_stats(records, 1)) == [
+        ("K", 1, 1, 1.0),
+        ("L", 1, 2, 1.5),
+        ("M", 2, 2, 2.0),
+        ("N", 0, 2, 4 / 3),
+        ("O", 2, 2, 2.0),
     ]
-    assert [r[0] for r in rows(co.coauthor_stats(records_of(spark, SMALL_PUBLICATIONS), 3))] == ["B", "C", "D"]
+    assert [r[0] for r in rows(co.coauthor_stats(records, 2))] == ["L", "M", "N"]
 
 
 @pytest.mark.parametrize(
-    "target,expected", [("A", [("C", 3)]), ("B", []), ("C", [("A", 3)]), ("D", []), ("E", []), ("Z", [])]
+    "target,expected", [("K", [("M", 1), ("N", 1)]), ("L", [("O", 2)]), ("M", [("K", 1)]), ("O", [("L", 2)]), ("Z", [])]
 )
 def test_recommend_small(spark, target, expected):
     got = co.recommend_collaborators(records_of(spark, SMALL_PUBLICATIONS), target)
