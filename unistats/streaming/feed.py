@@ -33,6 +33,8 @@ from unistats.sources.tables import EXAM_RESULTS_SCHEMA
 LOG_BUCKETS = 64
 #: Microseconds of a day.
 _DAY = 86_400_000_000
+#: Deduplicated messages are stored by periods of so many days, to keep files large.
+_PERIOD_DAYS = 30
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,7 +69,7 @@ def _utc_day(moment: str) -> F.Column:
 
 def _stored_results(spark: SparkSession, path: str) -> DataFrame:
     """Messages written by :func:`_append_new_results`; none if nothing was written yet."""
-    schema = f"{EXAM_RESULTS_SCHEMA}, recorded_day int, batch_id long"
+    schema = f"{EXAM_RESULTS_SCHEMA}, recorded_period int, batch_id long"
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -77,16 +79,16 @@ def _stored_results(spark: SparkSession, path: str) -> DataFrame:
 def _append_new_results(batch: DataFrame, path: str, batch_id: int) -> None:
     """Add the messages of a batch that ``path`` does not hold yet.
 
-    Copies of a message carry the same ``recorded_at``, so only the days that the
-    batch touches are searched. A batch that runs again replaces its own rows.
+    Copies of a message carry the same ``recorded_at``, so only the
+    periods that the batch touches are searched. A batch that runs again replaces its own rows.
     """
-    new = batch.dropDuplicates(["result_id"]).withColumn("recorded_day", _utc_day("recorded_at"))
-    days = [row.recorded_day for row in new.select("recorded_day").distinct().collect()]
+    new = batch.dropDuplicates(["result_id"]).withColumn("recorded_period", F.floor(_utc_day("recorded_at") / _PERIOD_DAYS).cast("int"))
+    periods = [row.recorded_period for row in new.select("recorded_period").distinct().collect()]
     held = _stored_results(batch.sparkSession, path).where(
-        F.col("recorded_day").isin(days) & (F.col("batch_id") < batch_id)
+        F.col("recorded_period").isin(periods) & (F.col("batch_id") < batch_id)
     )
-    fresh = new.join(held.select("recorded_day", "result_id"), ["recorded_day", "result_id"], "left_anti")
-    _write_batch_partition(fresh, path, batch_id, ("recorded_day",))
+    fresh = new.join(held.select("recorded_period", "result_id"), ["recorded_period", "result_id"], "left_anti")
+    _write_batch_partition(fresh, path, batch_id, ("recorded_period",))
 
 
 def start_result_dedup(
@@ -105,7 +107,7 @@ def start_result_dedup(
 
 def read_deduplicated_results(spark: SparkSession, output: str) -> DataFrame:
     """The committed output of :func:`start_result_dedup`."""
-    return _stored_results(spark, output).drop("recorded_day", "batch_id")
+    return _stored_results(spark, output).drop("recorded_period", "batch_id")
 
 
 def _group_bucket() -> F.Column:
