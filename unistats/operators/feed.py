@@ -26,15 +26,14 @@ ACTIONS = ("add", "fix", "void")
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def one_copy_per_result(results: DataFrame) -> DataFrame:
-    """Drop re-sent copies: one row per result_id.
+def one_copy_per_result(results: DataFrame, *columns: str) -> DataFrame:
+    """One row per result_id with the given columns, or with all if none are given.
 
-    Re-sent messages are exact copies, so ``distinct`` over all columns keeps
-    one row per result_id; it plans as a hash aggregate that combines copies
-    map-side. Row filters may run before it, since copies agree on every
-    column.
+    Re-sent messages are exact copies, so ``distinct`` keeps one row per
+    result_id; it plans as a hash aggregate that combines copies map-side.
+    Row filters may run before it, since copies agree on every column.
     """
-    return results.distinct()
+    return (results.select("result_id", *columns) if columns else results).distinct()
 
 
 def feed_problem() -> F.Column:
@@ -100,7 +99,8 @@ def late_results(results: DataFrame, max_delay_days: int = 14) -> DataFrame:
     adds = one_copy_per_result(
         results.where(
             (F.col("action") == "add") & F.col("held_at").isNotNull() & F.col("recorded_at").isNotNull()
-        )
+        ),
+        "student", "subject", "office", "held_at", "recorded_at",
     )
     late = adds.where(_delay_micros() > F.lit(max_delay_days * 24 * MICROS_PER_HOUR))
     return late.select(
@@ -115,100 +115,60 @@ def late_results(results: DataFrame, max_delay_days: int = 14) -> DataFrame:
 
 
 LATENCY_PERCENTS = {"p50_hours": 50, "p90_hours": 90}
-APPROX_ACCURACY = 20000
 
 
-def _arrival_delays(results: DataFrame) -> DataFrame:
-    adds = one_copy_per_result(results.where((F.col("action") == "add") & F.col("held_at").isNotNull()))
-    return adds.select("office", (_delay_micros() / F.lit(float(MICROS_PER_HOUR))).alias("delay"))
+def result_arrival_latency(results: DataFrame) -> DataFrame:
+    """Per office (NULL office included): results, exact p50/p90 and max delay in hours.
 
+    The q-percentile is the smallest delay d with at least a share q of the
+    office's results at or below d.
+    """
+    adds = results.where((F.col("action") == "add") & F.col("held_at").isNotNull())
+    once = one_copy_per_result(adds, "office", "held_at", "recorded_at")
+    return office_percentiles(once.select("office", _delay_micros().alias("delay")))
 
-def _target_rank(percent: int) -> F.Column:
-    """1-based rank of the smallest delay with at least ``percent``% of rows at or below it."""
-    return F.floor((F.col("n_results") * percent + 99) / 100).cast("bigint")
 
+def office_percentiles(delays: DataFrame) -> DataFrame:
+    """Exact percentiles of ``delays`` (office, delay in microseconds), as hours.
 
-def exact_office_percentiles_by_window(delays: DataFrame) -> DataFrame:
-    """Exact percentiles with one sorted window per office (the simple, unsplit way)."""
-    per_value = delays.groupBy("office", "delay").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy("office").orderBy("delay").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    Counts per office and whole hour show which hour holds each percentile;
+    only the delays of that hour are then ranked. A missing delay ranks last.
+    """
+    hour = F.floor(F.col("delay") / MICROS_PER_HOUR)
+    office = Window.partitionBy("office")
+    upto = office.orderBy(F.col("hour").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = delays.groupBy("office", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("delay").alias("longest")
     )
-    cumulative = per_value.select(
-        "office",
-        "delay",
-        F.sum("_n").over(upto).alias("_running"),
-        F.sum("_n").over(Window.partitionBy("office")).alias("_total"),
+    percent = F.explode(F.array(*map(F.lit, LATENCY_PERCENTS.values())))
+    wanted = (
+        hours.select(
+            F.col("office").alias("of_office"), F.col("hour").alias("of_hour"), "n",
+            F.sum("n").over(upto).alias("upto"),
+            F.sum("n").over(office).alias("n_results"), F.max("longest").over(office).alias("longest"),
+        )
+        .withColumn("percent", percent)
+        .withColumn("rank", F.ceil(F.col("n_results") * F.col("percent") / 100) - F.col("upto") + F.col("n"))
+        .where("rank BETWEEN 1 AND n")
+    )
+    same_hour = F.col("office").eqNullSafe(F.col("of_office")) & hour.eqNullSafe(F.col("of_hour"))
+    values = delays.join(wanted, same_hour).groupBy("office", "percent", "rank", "n_results", "longest", "delay").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    within = Window.partitionBy("office", "percent").orderBy(F.col("delay").asc_nulls_last())
+    reached = values.withColumn("reached", F.sum("n").over(within) >= F.col("rank")).where("reached")
     picks = [
-        F.min(F.when(F.col("_running") * 100 >= F.col("_total") * pct, F.col("delay"))).alias(name)
+        (F.min(F.when(F.col("percent") == pct, F.col("delay"))) / MICROS_PER_HOUR).alias(name)
         for name, pct in LATENCY_PERCENTS.items()
     ]
-    return cumulative.groupBy("office").agg(
-        F.max("_total").alias("n_results"), *picks, F.max("delay").alias("max_hours")
-    )
-
-
-def exact_office_percentiles_by_band(delays: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Exact percentiles without sorting an office's rows in one task.
-
-    ``percentile_approx`` brackets each target rank r between two delays lo
-    and hi whose ranks lie just below and above r. Rows below lo are counted,
-    rows inside [lo, hi] (a share of about 4 / accuracy of the office) are
-    ranked, and the (r - below)-th of them is the exact answer. ``_ok`` is
-    false where the bracket missed, which the caller checks.
-    """
-    margin = 2.0 / accuracy
-    shares = []
-    for pct in LATENCY_PERCENTS.values():
-        q = pct / 100.0
-        shares += [max(q - margin, 0.0), min(q + margin, 1.0)]
-    summary = delays.groupBy("office").agg(
-        F.count(F.lit(1)).alias("n_results"),
-        F.max("delay").alias("max_hours"),
-        F.percentile_approx("delay", shares, accuracy).alias("_bounds"),
+    return reached.groupBy("office").agg(
+        F.max("n_results").alias("n_results"), *picks, (F.max("longest") / MICROS_PER_HOUR).alias("max_hours")
     )
-    def same_office(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        keyed = right.withColumnRenamed("office", "_office")
-        joined = left.join(keyed, left["office"].eqNullSafe(keyed["_office"]), how)
-        return joined.drop("_office")
-
-    results = summary
-    for i, (name, pct) in enumerate(LATENCY_PERCENTS.items()):
-        lo, hi = F.get("_bounds", 2 * i), F.get("_bounds", 2 * i + 1)
-        bands = summary.select("office", lo.alias("_lo"), hi.alias("_hi"), _target_rank(pct).alias("_r"))
-        tagged = same_office(delays, bands)
-        below = tagged.groupBy("office").agg(F.count_if(F.col("delay") < F.col("_lo")).alias("_below"))
-        band = tagged.where((F.col("delay") >= F.col("_lo")) & (F.col("delay") <= F.col("_hi")))
-        ranked = band.select(
-            "office", "delay", "_r", F.row_number().over(Window.partitionBy("office").orderBy("delay")).alias("_k")
-        )
-        picked = same_office(ranked, below).where(F.col("_k") == F.col("_r") - F.col("_below"))
-        results = same_office(results, picked.select("office", F.col("delay").alias(name)), "left")
-    ok = F.lit(True)
-    for name in LATENCY_PERCENTS:
-        ok = ok & F.col(name).isNotNull()
-    return results.select("office", "n_results", *LATENCY_PERCENTS, "max_hours", ok.alias("_ok"))
-
-
-def result_arrival_latency(results: DataFrame) -> DataFrame:
-    """Per office (NULL office included): results, exact p50/p90 and max delay in hours.
-
-    The q-percentile is the smallest delay d with at least a share q of the
-    office's results at or below d. The band method answers every office
-    unless an approximate bracket missed its target rank, in which case the
-    whole result falls back to the per-office window.
-    """
-    delays = _arrival_delays(results)
-    banded = exact_office_percentiles_by_band(delays)
-    if banded.where(~F.col("_ok")).limit(1).count() == 0:
-        return banded.drop("_ok")
-    return exact_office_percentiles_by_window(delays)
 
 
 def correction_rates(results: DataFrame) -> DataFrame:
     """Per office: adds, fixes, voids and the fix and void rates relative to adds."""
-    counts = one_copy_per_result(results).groupBy("office").agg(
+    counts = one_copy_per_result(results, "office", "action").groupBy("office").agg(
         F.count_if(F.col("action") == "add").alias("n_add"),
         F.count_if(F.col("action") == "fix").alias("n_fix"),
         F.count_if(F.col("action") == "void").alias("n_void"),
@@ -229,7 +189,8 @@ def _share(count: str) -> F.Column:
 
 def yearly_grade_trend(current: DataFrame) -> DataFrame:
     """Mean current grade per subject and UTC year of the exam, with the change from the year before."""
-    per_year = current.groupBy("subject", F.year("held_at").alias("year")).agg(
+    day = F.date_from_unix_date(F.floor(F.unix_micros("held_at") / (24 * MICROS_PER_HOUR)).cast("int"))
+    per_year = current.groupBy("subject", F.year(day).alias("year")).agg(
         F.count(F.lit(1)).alias("n_sittings"),
         (F.sum("grade") / F.count(F.lit(1))).cast("double").alias("avg_grade"),
     )
