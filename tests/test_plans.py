@@ -68,3 +68,23 @@ def test_feed_filters_reach_the_scan(spark, sf001):
     text = plan_text(F.late_results(spark, sf001))
     scan = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert scan and "EqualTo(action,add)" in scan[0]
+
+
+def test_correction_rates_read_three_columns(spark, sf001):
+    text = plan_text(F.correction_rates(spark, sf001))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert schemas == ["ReadSchema: struct<result_id:bigint,action:string,office:string>"]
+
+
+def test_building_the_latency_plan_runs_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("latency-plan", "building a plan")
+    F.result_arrival_latency(spark, sf001)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("latency-plan")
+    spark.sparkContext.setJobGroup("tests", "other tests")
+    assert list(jobs) == []
+
+
+def test_recommendation_shuffles_only_lines_that_share_a_member(spark, sf001):
+    text = plan_text(P.recommend_collaborators(spark, sf001))
+    main = text.split("===== Subqueries =====")[0]
+    assert "BroadcastHashJoin" in main and "SortMergeJoin" not in main

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 
-from tests.fixtures import SMALL_EXAMS, lines
+from tests.fixtures import SMALL_EXAMS, SMALL_PUBLICATIONS, lines
 from unistats.operators.exam_records import ingest_exam_records
+from unistats.operators.collaboration import coauthor_stats
+from unistats.operators.exam_records import exam_sittings
+from unistats.operators.grades import grade_stats
+from unistats.operators.publication_records import ingest_publication_records
+from unistats.plans import exams, publications
 from unistats.sources.tables import read_text_lines
 
 
@@ -25,3 +30,18 @@ def test_text_files_ingest_like_the_table(spark, scratch):
         (r.student, [tuple(e) for e in r.exams]) for r in ingest_exam_records(lines(spark, SMALL_EXAMS)).collect()
     )
     assert from_files == from_table
+
+
+def test_jobs_run_on_delivered_text(spark, scratch):
+    os.makedirs(os.path.join(scratch, "exam_lines.txt"))
+    # Made-up deliveries with CRLF line ends: a folder of files and a single file.
+    for number, text in enumerate(SMALL_EXAMS):
+        with open(os.path.join(scratch, "exam_lines.txt", f"{number}.txt"), "w", newline="") as f:
+            f.write(text + "\r\n")
+    with open(os.path.join(scratch, "publication_lines.txt"), "w", newline="") as f:
+        f.write("\r\n".join(SMALL_PUBLICATIONS))
+    got = exams.grade_stats(spark, scratch).collect()
+    assert got and set(got) == set(grade_stats(exam_sittings(lines(spark, SMALL_EXAMS))).collect())
+    got = publications.coauthor_stats(spark, scratch, min_papers=1).collect()
+    records = ingest_publication_records(lines(spark, SMALL_PUBLICATIONS))
+    assert got and set(got) == set(coauthor_stats(records, min_papers=1).collect())

@@ -26,7 +26,7 @@ from unistats.operators.components import component_labels
 from unistats.operators.publication_records import PAPER_MEMBERSHIPS_SQL as _ENTRIES_SQL
 from unistats.operators.publication_records import PUBLICATION_LINES_PARSED_SQL as _PARSED_SQL
 from unistats.operators.publication_records import unnest_papers
-from unistats.operators.relational import top_k_per_group, top_one_k
+from unistats.operators.relational import paired_members, top_k_per_group, top_one_k
 from unistats.session import ensure_checkpoint_dir
 
 
@@ -101,24 +101,18 @@ def paper_size_histogram(records: DataFrame) -> DataFrame:
 
 
 def coauthor_pair_counts(records: DataFrame) -> DataFrame:
-    """Distinct papers shared by every pair of co-authors (paper-level author union).
-
-    A self join of (paper_id, author) on paper_id; a paper with many authors is
-    a skewed join key, which adaptive execution splits across tasks.
-    """
-    pa = paper_authors(records)
-    left = pa.select("paper_id", F.col("author").alias("author_a"))
-    right = pa.select("paper_id", F.col("author").alias("author_b"))
-    pairs = left.join(right, on="paper_id").where(F.col("author_a") < F.col("author_b"))
-    return pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers"))
+    """Distinct papers shared by every pair of co-authors (paper-level author union)."""
+    pairs = paired_members(paper_authors(records), "paper_id", "author").where(F.col("a") < F.col("b"))
+    return pairs.groupBy(F.col("a").alias("author_a"), F.col("b").alias("author_b")).agg(
+        F.count(F.lit(1)).alias("n_papers")
+    )
 
 
 def _two_hop_counts(adj: DataFrame) -> DataFrame:
     """(src, dst, n_common): paths src - mid - dst with src != dst, counted per pair."""
-    first = adj.select(F.col("src"), F.col("dst").alias("mid"))
-    second = adj.select(F.col("src").alias("mid"), F.col("dst"))
-    paths = first.join(second, on="mid").where(F.col("src") != F.col("dst"))
-    return paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_common"))
+    return paired_members(adj, "src", "dst").groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(
+        F.count(F.lit(1)).alias("n_common")
+    )
 
 
 def two_hop_reach(records: DataFrame) -> DataFrame:

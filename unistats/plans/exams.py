@@ -1,7 +1,7 @@
 """Exam-record jobs: read ``exam_lines`` from a tables folder and answer one question.
 
 Each function takes the session and the folder holding the input tables
-(``<folder>/exam_lines.parquet``) plus the job's parameters, and returns a
+(``<folder>/exam_lines.parquet``, or text in ``exam_lines.txt``) plus the job's parameters, and returns a
 lazy DataFrame; :mod:`unistats.plans.outputs` writes the ingest tables.
 """
 
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unistats.operators import exam_records as er
 from unistats.operators import grades as gr
-from unistats.sources.tables import read_exam_lines, table_path
+from unistats.sources.tables import read_record_lines
 
 
 def exam_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw ``exam_lines`` table."""
-    return read_exam_lines(spark, table_path(tables_dir, "exam_lines"))
+    return read_record_lines(spark, tables_dir, "exam_lines")
 
 
 def sittings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Publication-record jobs: read ``publication_lines`` from a tables folder and answer one question.
 
 Each function takes the session and the folder holding the input tables
-(``<folder>/publication_lines.parquet``) plus the job's parameters, and
+(``<folder>/publication_lines.parquet``, or text in ``publication_lines.txt``) plus the job's parameters, and
 returns a lazy DataFrame.
 """
 
@@ -13,12 +13,12 @@ from unistats.operators import collaboration as co
 from unistats.operators import exam_records as er
 from unistats.operators import graph as gr
 from unistats.operators import publication_records as pr
-from unistats.sources.tables import read_publication_lines, table_path
+from unistats.sources.tables import read_record_lines
 
 
 def publication_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw ``publication_lines`` table."""
-    return read_publication_lines(spark, table_path(tables_dir, "publication_lines"))
+    return read_record_lines(spark, tables_dir, "publication_lines")
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:

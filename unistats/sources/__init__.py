@@ -4,9 +4,8 @@ from unistats.sources.tables import (
     EXAM_LINES_SCHEMA,
     EXAM_RESULTS_SCHEMA,
     PUBLICATION_LINES_SCHEMA,
-    read_exam_lines,
     read_exam_results,
-    read_publication_lines,
+    read_record_lines,
     read_text_lines,
     table_path,
 )
@@ -15,9 +14,8 @@ __all__ = [
     "EXAM_LINES_SCHEMA",
     "EXAM_RESULTS_SCHEMA",
     "PUBLICATION_LINES_SCHEMA",
-    "read_exam_lines",
     "read_exam_results",
-    "read_publication_lines",
+    "read_record_lines",
     "read_text_lines",
     "table_path",
 ]

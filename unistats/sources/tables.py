@@ -10,6 +10,7 @@ their load metadata; ``exam_results`` is the feed of recorded results.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,30 +29,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the session's default parallelism.
+def read_record_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Raw record lines of ``<tables_dir>/<name>.parquet`` or, where that is missing, of ``<name>.txt``.
 
-    Raw line tables are parsed row by row, which is the dominant cost. A large
-    input arrives as many files or row groups and already splits into enough
-    partitions, so it is returned unchanged (no shuffle). A small delivery
-    stored as one unsplittable file would otherwise be parsed by a single
-    task; its rows are redistributed round-robin, a cheap shuffle of a small
-    table.
+    The latter may be one text file or a folder of them; see :func:`read_text_lines`.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
-def read_exam_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw exam record lines: ``student TAB subject,term,grade;...``."""
-    return spread_small_input(spark.read.schema(EXAM_LINES_SCHEMA).parquet(path))
-
-
-def read_publication_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw publication record lines: ``researcher TAB paper:author,...;...``."""
-    return spread_small_input(spark.read.schema(PUBLICATION_LINES_SCHEMA).parquet(path))
+    try:
+        return spark.read.schema(EXAM_LINES_SCHEMA).parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_text_lines(spark, f"{tables_dir.rstrip('/')}/{name}.txt")
 
 
 def read_exam_results(spark: SparkSession, path: str) -> DataFrame:
