@@ -44,20 +44,20 @@ def _write_files(spark, folder, files):
         results(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i}")
 
 
-def test_log_stream_survives_stop_and_matches_batch(spark, scratch):
+def test_grades_stream_survives_stop_and_matches_batch(spark, scratch):
     source = f"{scratch}/feed"
     _write_files(spark, source, FILES[:2])
     paths = dict(
-        log=f"{scratch}/log", quarantine=f"{scratch}/q", stats=f"{scratch}/stats", checkpoint=f"{scratch}/ck"
+        grades=f"{scratch}/grades", quarantine=f"{scratch}/q", stats=f"{scratch}/stats", checkpoint=f"{scratch}/ck"
     )
     glob = f"{source}/*/*.parquet"
-    streams.start_result_log(spark, glob, max_files_per_trigger=1, **paths).awaitTermination()
+    streams.start_current_grades(spark, glob, max_files_per_trigger=1, **paths).awaitTermination()
     _write_files(spark, source, FILES)
-    streams.start_result_log(spark, glob, max_files_per_trigger=1, **paths).awaitTermination()
+    streams.start_current_grades(spark, glob, max_files_per_trigger=1, **paths).awaitTermination()
 
     everything = results(spark, [r for rows in FILES for r in rows])
     want = sorted(map(tuple, feed.current_grades(everything).collect()))
-    got = sorted(map(tuple, streams.current_grades_from_log(spark, paths["log"]).collect()))
+    got = sorted(map(tuple, streams.read_current_grades(spark, paths["grades"]).collect()))
     assert got == want
     assert [(r[0], r[4]) for r in want] == [("s1", 8), ("s2", 10), ("s4", 6), ("s6", 9), ("s6", 9)]
 
@@ -69,6 +69,19 @@ def test_log_stream_survives_stop_and_matches_batch(spark, scratch):
     assert sorted(map(tuple, best.collect())) == [("a", 9.0), ("c", 9.0)]
 
 
+def test_feeds_without_good_messages_give_empty_tables(spark, scratch):
+    # Made-up feeds: one without messages, one with a bad message only.
+    for name, rows in {"empty": [], "bad": [FILES[0][2]]}.items():
+        results(spark, rows).coalesce(1).write.parquet(f"{scratch}/{name}/feed/exam_results.parquet")
+        paths = {key: f"{scratch}/{name}/{key}" for key in ("grades", "quarantine", "stats", "checkpoint")}
+        source = f"{scratch}/{name}/feed/*/*.parquet"
+        streams.start_current_grades(spark, source, **paths).awaitTermination()
+        assert streams.read_current_grades(spark, paths["grades"]).count() == 0
+        stats = streams.latest_grade_stats(spark, paths["stats"])
+        assert stats.count() == 0 and streams.best_average_from_stats(stats, 1).count() == 0
+        assert streams.read_quarantine(spark, paths["quarantine"]).count() == len(rows)
+
+
 def test_dedup_stream_drops_later_copies(spark, scratch):
     source = f"{scratch}/feed"
     _write_files(spark, source, FILES)

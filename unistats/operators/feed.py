@@ -66,18 +66,19 @@ def good_results(results: DataFrame) -> DataFrame:
 def latest_events(good: DataFrame) -> DataFrame:
     """Per sitting, its last good message in (recorded_at, result_id) order."""
     last = F.max(F.struct("recorded_at", "result_id", "action", "grade")).alias("_last")
-    return good.groupBy(*SITTING_KEY).agg(last)
+    return good.groupBy(*SITTING_KEY).agg(last).select(*SITTING_KEY, "_last.*")
+
+
+def present_sittings(latest: DataFrame) -> DataFrame:
+    """The sittings whose last message did not annul them, with that message."""
+    return latest.where(F.col("action") != "void").select(
+        *SITTING_KEY, "grade", F.col("result_id").alias("last_result_id"), F.col("recorded_at").alias("updated_at")
+    )
 
 
 def current_grades(results: DataFrame) -> DataFrame:
     """Every sitting present after applying the feed, with the message that set it."""
-    last = latest_events(good_results(results))
-    return last.where(F.col("_last.action") != "void").select(
-        *SITTING_KEY,
-        F.col("_last.grade").alias("grade"),
-        F.col("_last.result_id").alias("last_result_id"),
-        F.col("_last.recorded_at").alias("updated_at"),
-    )
+    return present_sittings(latest_events(good_results(results)))
 
 
 def current_grade_stats(current: DataFrame) -> DataFrame:

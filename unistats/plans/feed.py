@@ -80,12 +80,12 @@ def dedup_result_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_deduplicated_results(spark, f"{root}/out")
 
 
-def _run_result_log(spark: SparkSession, tables_dir: str, job: str, refresh_stats: bool = True) -> str:
+def _run_current_grades(spark: SparkSession, tables_dir: str, job: str, refresh_stats: bool = True) -> str:
     root = work_dir(spark, job)
-    query = streams.start_result_log(
+    query = streams.start_current_grades(
         spark,
         feed_source(tables_dir),
-        log=f"{root}/log",
+        grades=f"{root}/grades",
         quarantine=f"{root}/quarantine",
         stats=f"{root}/stats",
         checkpoint=f"{root}/checkpoint",
@@ -96,20 +96,20 @@ def _run_result_log(spark: SparkSession, tables_dir: str, job: str, refresh_stat
 
 
 def current_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current grade of every sitting, kept by streaming the feed into a result log."""
-    root = _run_result_log(spark, tables_dir, "current_grades", refresh_stats=False)
-    return streams.current_grades_from_log(spark, f"{root}/log")
+    """Current grade of every sitting, kept in a table by streaming the feed."""
+    root = _run_current_grades(spark, tables_dir, "current_grades", refresh_stats=False)
+    return streams.read_current_grades(spark, f"{root}/grades")
 
 
 def stream_grade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade statistics per subject and term, refreshed after every streamed batch."""
-    root = _run_result_log(spark, tables_dir, "stream_grade_stats")
+    root = _run_current_grades(spark, tables_dir, "stream_grade_stats")
     return streams.latest_grade_stats(spark, f"{root}/stats").drop("sum_grade")
 
 
 def stream_best_average_subjects(spark: SparkSession, tables_dir: str, min_exams: int = 3000) -> DataFrame:
     """Best-mean subjects with enough current sittings, from the streamed statistics."""
-    root = _run_result_log(spark, tables_dir, "stream_best_average_subjects")
+    root = _run_current_grades(spark, tables_dir, "stream_best_average_subjects")
     return streams.best_average_from_stats(streams.latest_grade_stats(spark, f"{root}/stats"), min_exams)
 
 

@@ -10,17 +10,19 @@ resumes where it left off; outputs are written so that replaying a micro-batch
 * the other jobs write each batch's rows into a ``batch_id=<n>`` partition with
   dynamic partition overwrite, so a replay replaces its own earlier attempt.
 
-Current grades are event-sourced: good messages are appended to a log
-(partitioned by a hash bucket of subject and term, then by batch), and the
-current table is the last message per sitting over the log, which is the same
-whatever the split into batches. After every batch the grade statistics of
-the (subject, term) groups the batch touched are recomputed from the log,
-reading only their buckets, and appended; the statistics table is the latest
-row per group.
+Current grades are a table of each sitting's last message, cut into parts by
+subject and term. A batch reads the parts it touches, applies its messages and
+writes these parts anew; readers take the newest version of every part.
+Annulled sittings stay in the table, so that older news cannot revive them, and
+are left out on reading. Statistics are then refreshed for the (subject, term)
+groups that the batch touched.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,16 @@ from unistats.operators import feed
 from unistats.operators.relational import top_with_ties
 from unistats.sources.tables import EXAM_RESULTS_SCHEMA
 
-LOG_BUCKETS = 64
+GRADE_COLUMNS = [*feed.SITTING_KEY, "recorded_at", "result_id", "action", "grade"]
+GRADES_SCHEMA = (
+    "student STRING, subject STRING, term STRING, held_at TIMESTAMP, recorded_at TIMESTAMP, "
+    "result_id BIGINT, action STRING, grade INT, part INT, batch_id BIGINT"
+)
+STATS_SCHEMA = (
+    "subject STRING, term STRING, n_sittings BIGINT, sum_grade BIGINT, max_grade INT, min_grade INT, "
+    "avg_grade DOUBLE, batch_id BIGINT"
+)
+QUARANTINE_SCHEMA = "result_id BIGINT, action STRING, reason STRING, recorded_at TIMESTAMP, batch_id BIGINT"
 #: Microseconds of a day.
 _DAY = 86_400_000_000
 #: Deduplicated messages are stored by periods of so many days, to keep files large.
@@ -67,15 +78,21 @@ def _utc_day(moment: str) -> F.Column:
     return F.coalesce(F.floor(F.unix_micros(moment) / _DAY), F.lit(-1)).cast("int")
 
 
-def _stored_results(spark: SparkSession, path: str) -> DataFrame:
-    """Messages written by :func:`_append_new_results`; none if nothing was written yet."""
-    schema = f"{EXAM_RESULTS_SCHEMA}, recorded_period int, batch_id long"
+def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a stream writes; empty if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _stored_results(spark: SparkSession, path: str) -> DataFrame:
+    """Messages written by :func:`_append_new_results`."""
+    return _read_written(spark, path, f"{EXAM_RESULTS_SCHEMA}, recorded_period int, batch_id long")
+
+
 def _append_new_results(batch: DataFrame, path: str, batch_id: int) -> None:
     """Add the messages of a batch that ``path`` does not hold yet.
 
@@ -110,30 +127,16 @@ def read_deduplicated_results(spark: SparkSession, output: str) -> DataFrame:
     return _stored_results(spark, output).drop("recorded_period", "batch_id")
 
 
-def _group_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("subject", "term"), F.lit(LOG_BUCKETS)).cast("int")
-
+def _newest_parts(table: DataFrame) -> DataFrame:
+    """The newest version of every part; only their files are read."""
+    versions = table.groupBy("part").agg(F.max("batch_id").alias("batch_id")).collect()
+    newest = ((F.col("part") == v.part) & (F.col("batch_id") == v.batch_id) for v in versions)
+    return table.where(reduce(or_, newest, F.lit(False)))
 
-def read_result_log(spark: SparkSession, log: str) -> DataFrame:
-    """Good messages appended by :func:`start_result_log` (bucket and batch_id included)."""
-    try:
-        return spark.read.parquet(log)
-    except AnalysisException:  # no good message has arrived
-        return spark.createDataFrame([], EXAM_RESULTS_SCHEMA)
 
-
-def _read_log_buckets(spark: SparkSession, log: str, buckets: list[int]) -> DataFrame:
-    """Log rows of the given buckets only, listing just their folders."""
-    paths = [f"{log}/bucket={b}" for b in buckets]
-    try:
-        return spark.read.option("basePath", log).parquet(*paths)
-    except AnalysisException:
-        return spark.read.option("basePath", log).parquet(log).where(F.col("bucket").isin(buckets))
-
-
-def current_grades_from_log(spark: SparkSession, log: str) -> DataFrame:
-    """The current grade of every sitting, from the result log."""
-    return feed.current_grades(read_result_log(spark, log).drop("bucket", "batch_id", "grade"))
+def read_current_grades(spark: SparkSession, grades: str) -> DataFrame:
+    """The current grade of every sitting, from the table kept by :func:`start_current_grades`."""
+    return feed.present_sittings(_newest_parts(_read_written(spark, grades, GRADES_SCHEMA)))
 
 
 def stats_from_current(current: DataFrame) -> DataFrame:
@@ -147,79 +150,68 @@ def stats_from_current(current: DataFrame) -> DataFrame:
     )
 
 
-def start_result_log(
+def start_current_grades(
     spark: SparkSession,
     source: str,
-    log: str,
+    grades: str,
     quarantine: str,
     stats: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     refresh_stats: bool = True,
+    parts: int = 64,
 ) -> StreamingQuery:
-    """Apply the feed batch by batch: quarantine, log good messages, refresh statistics.
-
-    With ``refresh_stats`` off, only the quarantine and the log are written
-    (enough for the current grades).
+    """Apply the feed batch by batch: quarantine bad messages, update current grades and statistics.
 
-    The stream keeps no state: copies inside a batch are dropped, and a copy
-    re-sent in a later batch cannot change a sitting's last message, so the
-    current grades and statistics stay exact without remembering every
-    result_id ever seen.
+    ``parts`` is the number of parts of the grades table and must stay the same
+    for one table. With ``refresh_stats`` off, no statistics are written. A copy
+    re-sent in a later batch cannot change a sitting's last message, so no
+    result_id needs to be remembered.
     """
     stream = read_feed_stream(spark, source, max_files_per_trigger)
+    part = F.pmod(F.xxhash64("subject", "term"), F.lit(parts)).cast("int")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = feed.one_copy_per_result(batch).withColumn("reason", feed.feed_problem())
-        judged = judged.withColumn("bucket", _group_bucket()).persist()
+        judged = feed.one_copy_per_result(batch).withColumn("reason", feed.feed_problem()).persist()
         try:
-            _apply_judged(judged, batch_id)
+            bad = judged.where(F.col("reason").isNotNull()).select("result_id", "action", "reason", "recorded_at")
+            _write_batch_partition(bad, quarantine, batch_id)
+            good = judged.where(F.col("reason").isNull()).withColumn("grade", F.col("grade_text").try_cast("int"))
+            update_grades(good.select(*GRADE_COLUMNS), batch_id)
         finally:
             judged.unpersist()
 
-    def _apply_judged(judged: DataFrame, batch_id: int) -> None:
-        bad = judged.where(F.col("reason").isNotNull()).select("result_id", "action", "reason", "recorded_at")
-        _write_batch_partition(bad, quarantine, batch_id)
-        good = judged.where(F.col("reason").isNull()).drop("reason")
-        good = good.withColumn("grade", F.col("grade_text").try_cast("int"))
-        _write_batch_partition(good.repartition("bucket"), log, batch_id, ("bucket",))
-        if not refresh_stats:
-            return
-        touched = good.select("subject", "term", "bucket").distinct()
-        buckets = sorted(row[0] for row in touched.select("bucket").distinct().collect())
-        if not buckets:
-            return
-        affected = good
-        if batch_id > 0:
-            earlier = _read_log_buckets(spark, log, buckets).where(F.col("batch_id") < batch_id)
-            affected = affected.unionByName(earlier.drop("batch_id"))
-        affected = affected.join(touched, on=["subject", "term", "bucket"], how="left_semi")
-        current = feed.current_grades(affected.drop("bucket", "grade"))
-        fresh = stats_from_current(current)
-        emptied = touched.join(fresh, on=["subject", "term"], how="left_anti").select(
-            "subject",
-            "term",
-            F.lit(0).cast("bigint").alias("n_sittings"),
-            F.lit(0).cast("bigint").alias("sum_grade"),
-            F.lit(None).cast("int").alias("max_grade"),
-            F.lit(None).cast("int").alias("min_grade"),
-            F.lit(None).cast("double").alias("avg_grade"),
+    def update_grades(good: DataFrame, batch_id: int) -> None:
+        session = good.sparkSession
+        touched = [row.part for row in good.select(part.alias("part")).distinct().collect()]
+        earlier = _read_written(session, grades, GRADES_SCHEMA).where(
+            (F.col("batch_id") < batch_id) & F.col("part").isin(touched)
         )
-        _write_batch_partition(fresh.unionByName(emptied), stats, batch_id)
+        latest = feed.latest_events(_newest_parts(earlier).select(*GRADE_COLUMNS).unionByName(good))
+        _write_batch_partition(latest.withColumn("part", part).repartition("part"), grades, batch_id, ("part",))
+        if refresh_stats:
+            written = _read_written(session, grades, GRADES_SCHEMA).where(F.col("batch_id") == batch_id)
+            _write_batch_partition(_touched_stats(written, good), stats, batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply_batch)
-    return _start(writer, checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+
+
+def _touched_stats(latest: DataFrame, good: DataFrame) -> DataFrame:
+    """Statistics of every (subject, term) in ``good``; those without sittings left have count 0."""
+    groups = good.select("subject", "term").distinct()
+    fresh = stats_from_current(feed.present_sittings(latest))
+    return groups.join(fresh, ["subject", "term"], "left").fillna(0, ["n_sittings", "sum_grade"])
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """Quarantined messages written by :func:`start_result_log`, one row per result_id."""
-    return spark.read.parquet(quarantine).drop("batch_id").dropDuplicates(["result_id"])
+    """Quarantined messages written by :func:`start_current_grades`, one row per result_id."""
+    return _read_written(spark, quarantine, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["result_id"])
 
 
 def latest_grade_stats(spark: SparkSession, stats: str) -> DataFrame:
     """The statistics table: the latest row per (subject, term), empty groups removed."""
-    rows = spark.read.parquet(stats)
+    rows = _read_written(spark, stats, STATS_SCHEMA)
     last = rows.groupBy("subject", "term").agg(F.max("batch_id").alias("batch_id"))
     current = rows.join(last, on=["subject", "term", "batch_id"], how="left_semi")
     return current.where(F.col("n_sittings") > 0).select(
