@@ -12,6 +12,7 @@ CASES = [
     (P.result_feed_quarantine, fd.RESULT_FEED_QUARANTINE_SQL),
     (P.current_grades_batch, fd.CURRENT_GRADES_SQL),
     (P.late_results, fd.LATE_RESULTS_SQL),
+    (P.office_backlog, fd.OFFICE_BACKLOG_SQL),
     (P.result_arrival_latency, fd.RESULT_ARRIVAL_LATENCY_SQL),
     (P.correction_rates, fd.CORRECTION_RATES_SQL),
     (P.yearly_grade_trend, fd.YEARLY_GRADE_TREND_SQL),

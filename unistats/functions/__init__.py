@@ -1,7 +1,6 @@
 """Column expressions shared by the operators."""
 
 from unistats.functions.records import (
-    author_set_union,
     coauthor_count,
     grade_indicator,
     grade_value,
@@ -17,7 +16,6 @@ from unistats.functions.text import (
 )
 
 __all__ = [
-    "author_set_union",
     "coauthor_count",
     "grade_indicator",
     "grade_value",

@@ -26,8 +26,3 @@ def coauthor_count(authors: Column) -> Column:
 def grade_indicator(grade: Column, value: int) -> Column:
     """1 when ``grade`` equals ``value``, else 0."""
     return F.when(grade == value, 1).otherwise(0)
-
-
-def author_set_union(a: Column, b: Column) -> Column:
-    """Distinct union of two author lists."""
-    return F.array_union(F.array_distinct(a), F.array_distinct(b))

@@ -134,19 +134,15 @@ def render_exam_lines(records: DataFrame) -> DataFrame:
     return records.select("line_id", line.alias("line"))
 
 
-def drop_empty_records(records: DataFrame, items: str = "exams") -> DataFrame:
-    """Records that hold at least one entry in ``items``."""
-    return records.where(F.size(items) > 0)
-
-
-def unnest_exams(records: DataFrame) -> DataFrame:
+def unnest_exams(records: DataFrame, *carried: str) -> DataFrame:
     """One row per exam sitting of nested records.
 
     Columns: line_id, position (1-based place in its line), student, subject,
-    term, grade, grade_text. Lines with ``exams = []`` give no rows.
+    term, grade, grade_text, and the ``carried`` ones of the records. Lines with
+    ``exams = []`` give no rows.
     """
     exploded = records.select(
-        "line_id", "student", F.posexplode_outer("exams").alias("_pos", "_exam")
+        "line_id", "student", *carried, F.posexplode_outer("exams").alias("_pos", "_exam")
     )
     return exploded.where(F.col("_pos").isNotNull()).select(
         "line_id",
@@ -156,6 +152,7 @@ def unnest_exams(records: DataFrame) -> DataFrame:
         "_exam.term",
         "_exam.grade",
         "_exam.grade_text",
+        *carried,
     )
 
 

@@ -167,6 +167,34 @@ def office_percentiles(delays: DataFrame) -> DataFrame:
     )
 
 
+def _week_of(moment: str) -> F.Column:
+    """The Monday that starts a moment's UTC week, as days since 1970."""
+    day = F.floor(F.unix_micros(moment) / (24 * MICROS_PER_HOUR)).cast("int")
+    return day - F.pmod(day + 3, F.lit(7))
+
+
+def office_backlog(results: DataFrame) -> DataFrame:
+    """Per office and UTC week: results held, results recorded, and those held but not yet recorded at its end.
+
+    Weeks in which an office neither held nor recorded anything have no row.
+    """
+    adds = results.where((F.col("action") == "add") & F.col("held_at").isNotNull())
+    once = one_copy_per_result(adds, "office", "held_at", "recorded_at")
+    held, recorded = _week_of("held_at"), _week_of("recorded_at")
+    moves = F.array(
+        F.struct(held.alias("week"), F.lit(1).alias("held"), F.lit(0).alias("recorded")),
+        F.struct(recorded.alias("week"), F.lit(0).alias("held"), F.lit(1).alias("recorded")),
+    )
+    weeks = once.select("office", F.inline(moves)).where("week IS NOT NULL").groupBy("office", "week").agg(
+        F.sum("held").alias("n_held"), F.sum("recorded").alias("n_recorded")
+    )
+    upto = Window.partitionBy("office").orderBy("week")
+    return weeks.select(
+        "office", F.date_from_unix_date("week").alias("week"), "n_held", "n_recorded",
+        F.sum(F.col("n_held") - F.col("n_recorded")).over(upto).alias("backlog"),
+    )
+
+
 def correction_rates(results: DataFrame) -> DataFrame:
     """Per office: adds, fixes, voids and the fix and void rates relative to adds."""
     counts = one_copy_per_result(results, "office", "action").groupBy("office").agg(
@@ -397,3 +425,23 @@ SELECT student, subject, term,
        line_grades, feed_grades
 FROM both_sides
 """.format(current_cte=_CURRENT, sittings_sql=EXAM_SITTINGS_SQL)
+
+OFFICE_BACKLOG_SQL = r"""
+WITH adds AS (
+  SELECT DISTINCT result_id, office,
+         CAST(floor(epoch_us(held_at) / 86400000000.0) AS INT) AS held,
+         CAST(floor(epoch_us(recorded_at) / 86400000000.0) AS INT) AS recorded
+  FROM exam_results WHERE action = 'add' AND held_at IS NOT NULL
+),
+weeks AS (
+  SELECT office, held - (held + 3) % 7 AS week FROM adds
+  UNION
+  SELECT office, recorded - (recorded + 3) % 7 FROM adds WHERE recorded IS NOT NULL
+)
+SELECT w.office, DATE '1970-01-01' + w.week AS week,
+       count_if(a.held >= w.week AND a.held < w.week + 7) AS n_held,
+       count_if(a.recorded >= w.week AND a.recorded < w.week + 7) AS n_recorded,
+       count_if(a.held < w.week + 7) - count_if(a.recorded < w.week + 7) AS backlog
+FROM weeks w JOIN adds a ON a.office IS NOT DISTINCT FROM w.office
+GROUP BY w.office, w.week
+"""

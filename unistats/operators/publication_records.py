@@ -128,7 +128,6 @@ def publication_ingest_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-ISSUE_ORDER = ("no_authors", "comma_only", "owner_missing", "duplicate_author", "author_space")
 
 
 def publication_line_issues(lines: DataFrame) -> DataFrame:

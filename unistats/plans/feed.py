@@ -52,6 +52,11 @@ def result_arrival_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.result_arrival_latency(exam_results(spark, tables_dir))
 
 
+def office_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results that each office has held but not yet recorded, week by week."""
+    return feed.office_backlog(exam_results(spark, tables_dir))
+
+
 def correction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of results each office later corrects or annuls."""
     return feed.correction_rates(exam_results(spark, tables_dir))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unistats.operators.exam_records import (
-    good_exam_records,
     parse_exam_lines,
     quarantined_exam_lines,
     unnest_exams,
@@ -54,8 +53,7 @@ def load_new_exam_files(
     n_files = files.count()
     if n_files == 0:
         return 0
-    file_of_line = parsed.select("line_id", "source_file")
-    new_sittings = unnest_exams(good_exam_records(parsed)).join(file_of_line, on="line_id")
+    new_sittings = unnest_exams(parsed.where(F.col("reason").isNull()), "source_file")
     _overwrite_by_file(new_sittings, sittings)
     _overwrite_by_file(quarantined_exam_lines(parsed), quarantine)
     files.withColumn("loaded_by_run", F.lit(run_id)).write.mode("append").parquet(ledger)
