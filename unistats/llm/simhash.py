@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from unistats.llm.rows import numbered
 from unistats.operators.components import component_labels
-from unistats.session import ensure_checkpoint_dir
+from unistats.session import ensure_checkpoint_dir, work_dir
 
 BITS = 64
 HASH_SEED = 42
@@ -127,7 +127,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    groups = fingerprint_groups(prints, F.col("doc_id"), max_distance)
+    # Saved groups are shuffled anew for the last join, so that Spark can split a fingerprint of very many copies.
+    folder = work_dir(docs.sparkSession, "fingerprint_groups")
+    fingerprint_groups(prints, F.col("doc_id"), max_distance).write.parquet(folder)
+    groups = docs.sparkSession.read.parquet(folder)
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
