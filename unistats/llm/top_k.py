@@ -166,7 +166,8 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
 
     Both are (vec_id, parts: array<long>). Returns (query_id, rank, vec_id,
     score), ties to the smaller vec_id. A query meets vectors of its own length
-    and another vec_id; one without any has no row. Products must fit 64 bits.
+    and another vec_id; one without any has no row. A repeated query has its k
+    rows each time, and a repeated vector counts each time. Products must fit 64 bits.
     Every block of queries meets every block of vectors in a task of its own
     choosing; each pair returns k rows per query at most.
     """
@@ -188,17 +189,20 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
                 asked_ids = np.frombuffer(row["q_vec_ids"], np.int64)
                 asked_parts = np.frombuffer(row["q_parts"], np.int64).reshape(len(asked_ids), -1)
                 found = [slices.best(q, i, k) for i, q in zip(asked_ids.tolist(), asked_parts, strict=True)]
+                sizes = [len(ids) for ids, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(asked_ids, [len(ids) for ids, _ in found])),
+                        pa.array(np.repeat(asked_ids, sizes)),
+                        pa.array(np.full(sum(sizes), row["q_block"], np.int64)),
+                        pa.array(np.repeat(np.arange(len(found)), sizes)),
                         pa.array(np.concatenate([ids for ids, _ in found])),
                         pa.array(np.concatenate([scores for _, scores in found])),
                     ],
-                    names=["query_id", "vec_id", "score"],
+                    names=["query_id", "q_block", "place", "vec_id", "score"],
                 )
 
-    best = met.mapInArrow(run, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = met.mapInArrow(run, "query_id long, q_block long, place long, vec_id long, score long")
+    order = Window.partitionBy("q_block", "place").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
