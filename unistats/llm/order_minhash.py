@@ -21,6 +21,8 @@ SKETCH_BITS = 6
 PLACE_BITS = 26
 #: Rows whose successors are looked up in one task, on average.
 CELL_ROWS = 4096
+#: No cell holds more than about one part in so many of all rows, however their doc_ids lie.
+MOST_QUANTILES = 1024
 
 
 def _upper(value: Column) -> Column:
@@ -93,19 +95,38 @@ def printed(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
+def _cell_of(docs: DataFrame, named: int) -> Column:
+    """A number that never falls as doc_id grows and that few of the ``named`` rows share; null without a doc_id."""
+    if not named:
+        return F.lit(None).cast("long")
+    parts = min(MOST_QUANTILES, -(-named // CELL_ROWS))
+    per_part = -(-named // (parts * CELL_ROWS))
+    shares = [i / parts for i in range(parts + 1)]
+    edges = docs.agg(F.percentile_approx("doc_id", shares, 10 * MOST_QUANTILES)).first()[0]
+    doc_id, starts = F.col("doc_id"), F.array(*map(F.lit, edges[:-1]))
+    widths = F.array(*(F.lit(max(1, -(-(b - a) // per_part))) for a, b in zip(edges, edges[1:], strict=False)))
+    # Binary search for the last part that starts at or before doc_id.
+    steps = F.array(*(F.lit(1 << bit) for bit in range(parts.bit_length() - 1, -1, -1)))
+    part = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step) <= doc_id, at + step).otherwise(at)
+    )
+    within = F.floor((doc_id - F.get(starts, part)) / F.get(widths, part))
+    return F.when(doc_id.isNotNull(), part * per_part + F.greatest(F.lit(0), F.least(within, F.lit(per_part - 1))))
+
+
 def in_cells(docs: DataFrame) -> tuple[DataFrame, Window]:
     """(cell, guest, doc_id, text) and the order in which each row's next document follows it.
 
-    Cells cut the range of doc_ids into equal parts with ``CELL_ROWS`` rows on
-    average; rows without a doc_id come last and are dealt by their text. The
+    Quantiles of doc_id, ``MOST_QUANTILES`` at most, cut its range into parts of
+    as many rows each, and these are cut evenly into cells of ``CELL_ROWS`` rows
+    on average. Rows without a doc_id come last and are dealt by their text. The
     first document of the next cell stands at the end of each cell as a guest,
     and the first of all documents at the end of the last cell.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n, named, low, high = docs.agg(F.count(F.lit(1)), F.count("doc_id"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * CELL_ROWS // max(1, named)))
+    n, named, low = docs.agg(F.count(F.lit(1)), F.count("doc_id"), F.min("doc_id")).first()
     unnamed = -1 - F.pmod(F.xxhash64("text"), F.lit(-(-(n - named) // CELL_ROWS) or 1))
-    cell = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), unnamed).cast("long") if n else F.lit(0)
+    cell = F.coalesce(_cell_of(docs, named), unnamed).cast("long")
     rank = F.struct(F.coalesce("doc_id", F.lit(low or 0)).alias("id"), F.xxhash64("text").alias("tie"))
 
     folder = work_dir(docs.sparkSession, "document_cells")
