@@ -30,9 +30,10 @@ LEXICON = 400
 BEGINNINGS = (4, 5, 6)
 #: A term must stand in so many toxic training texts to get a voter.
 LEAST_TEXTS = 5
+_CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
 PATTERNS = {
-    "shouting": lambda text: sum(map(str.isupper, text[:2000])) > 0.5 * max(40, len(text[:2000])),
+    "shouting": lambda text: len(_CAPITALS.findall(text)) > 0.5 * max(40, len(text)),
     "exclaiming": lambda text: text.count("!") * 100 > len(text) + 200,
     "masked word": re.compile(r"\b[A-Za-z]+[*@#$]{2,}[A-Za-z]+\b").search,
 }
