@@ -23,6 +23,8 @@ from unistats.llm.rows import map_columns
 
 #: Entries that a worker keeps of each of its tables of known answers; beyond it, it starts afresh.
 REMEMBERED = 600_000
+#: Longer runs of text are encoded anew each time, so that the tables stay small.
+LONGEST_KEPT = 100
 #: Symbols that end a word are kept this far from those that don't.
 WORD_END = 0x1000
 
@@ -113,7 +115,9 @@ class PrefixEncoder:
             if len(self._words) >= REMEMBERED:
                 self._words.clear()
             tokens = self.word_tokens(self._symbols(word + self._suffix))
-            ids = self._words[word] = array.array("I", [self._ids[token] for token in tokens]).tobytes()
+            ids = array.array("I", [self._ids[token] for token in tokens]).tobytes()
+            if len(word) <= LONGEST_KEPT:
+                self._words[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -126,7 +130,9 @@ class PrefixEncoder:
             for at, chunk in enumerate(chunks):
                 if found[at] is None:
                     if (ids := known.get(chunk)) is None:
-                        ids = known[chunk] = self._chunk(chunk)
+                        ids = self._chunk(chunk)
+                        if len(chunk) <= LONGEST_KEPT:
+                            known[chunk] = ids
                     found[at] = ids
         return b"".join(found)
 

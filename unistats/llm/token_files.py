@@ -30,6 +30,8 @@ SEGMENT_IDS = 4_000_000
 #: Frequencies of a table sum to 2 ** SCALE; states stay between 2 ** LOW and 2 ** (LOW + 32).
 SCALE, LOW = 20, 31
 REMEMBERED = 1_200_000
+#: Longer runs of text are encoded anew each time, so that the tables of known answers stay small.
+LONGEST_KEPT = 100
 #: Stands for the ids of a chunk with white space at an end, whose text must be cut with more care.
 _CUT_ELSEWHERE = b"white space"
 SEGMENT = (
@@ -69,20 +71,23 @@ class ChunkEncoder:
         word = chunk.rstrip(punctuation)
         if word.isalpha():
             if (ids := self._after_space.get(word)) is None:
-                ids = self._after_space[word] = self._word(word)
+                ids = self._word(word)
+                if len(word) <= LONGEST_KEPT:
+                    self._after_space[word] = ids
             if len(word) < len(chunk):
                 ids += self._piece(chunk[len(word) :])
         elif not chunk or chunk[0].isspace() or chunk[-1].isspace():
             ids = _CUT_ELSEWHERE
         else:
             ids = self._ids(" " + chunk).tobytes()
-        self._after_space[chunk] = ids
+        if len(chunk) <= LONGEST_KEPT:
+            self._after_space[chunk] = ids
         return ids
 
     def _piece(self, piece: str) -> bytes:
         if (ids := self._alone.get(piece)) is None:
             ids = self._ids(piece).tobytes()
-            if len(piece) < 100:
+            if len(piece) <= LONGEST_KEPT:
                 self._alone[piece] = ids
         return ids
 
