@@ -91,6 +91,62 @@ def current_grade_stats(current: DataFrame) -> DataFrame:
     )
 
 
+def subject_retake_rates(current: DataFrame) -> DataFrame:
+    """Sittings and the share of retakes per subject and exam term (UTC year and term text).
+
+    A sitting is a retake if the student has an earlier one of the same subject
+    in another exam term. Among the earlier ones, the smallest or the largest exam
+    term then differs from its own.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("held_at") / (24 * MICROS_PER_HOUR)).cast("int"))
+    exam_term = F.struct(F.year(day).alias("year"), F.col("term"))
+    earlier = Window.partitionBy("student", "subject").orderBy(F.unix_micros("held_at")).rangeBetween(Window.unboundedPreceding, -1)
+    others = (F.min("exam_term").over(earlier) != F.col("exam_term")) | (F.max("exam_term").over(earlier) != F.col("exam_term"))
+    judged = current.select("student", "subject", "held_at", exam_term.alias("exam_term")).withColumn("retake", others)
+    return (
+        judged.groupBy("subject", "exam_term")
+        .agg(F.count(F.lit(1)).alias("n_sittings"), F.count_if("retake").alias("n_retakes"))
+        .select("subject", "exam_term.*", "n_sittings", "n_retakes", (F.col("n_retakes") / F.col("n_sittings")).alias("retake_rate"))
+    )
+
+
+def with_end(good: DataFrame) -> DataFrame:
+    """Good messages with ``valid_to``: when the sitting's next message was recorded, NULL for its last."""
+    order = Window.partitionBy(*SITTING_KEY).orderBy("recorded_at", "result_id")
+    return good.withColumn("valid_to", F.lead("recorded_at").over(order))
+
+
+def grade_versions(ended: DataFrame) -> DataFrame:
+    """The grades that messages with an end set, and when each was valid; annulments set none."""
+    return ended.where(F.col("action") != "void").select(
+        "result_id", *SITTING_KEY, "grade", F.col("recorded_at").alias("valid_from"), "valid_to"
+    )
+
+
+def exam_record_lines(current: DataFrame) -> DataFrame:
+    """One exam record line per student: student, n_sittings, line.
+
+    Entries are ordered by held_at, subject and term. Sittings that the format
+    cannot hold are left out; :func:`unprintable_sittings` lists them.
+    """
+    entry = F.struct("held_at", "subject", "term", "grade")
+    students = current.where(~_unprintable()).groupBy("student").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    texts = F.transform("entries", lambda e: F.concat_ws(",", e["subject"], e["term"], e["grade"]))
+    return students.select(
+        "student", F.size("entries").cast("bigint").alias("n_sittings"),
+        F.concat("student", F.lit("\t"), F.array_join(texts, ";")).alias("line"),
+    )
+
+
+def unprintable_sittings(current: DataFrame) -> DataFrame:
+    """Sittings whose texts hold a separator of the exam record format."""
+    return current.where(_unprintable())
+
+
+def _unprintable() -> F.Column:
+    return F.col("student").rlike(r"[\t\r\n]") | F.col("subject").rlike(r"[\t\r\n,;]") | F.col("term").rlike(r"[\t\r\n,;]")
+
+
 def _delay_micros() -> F.Column:
     return F.unix_micros("recorded_at") - F.unix_micros("held_at")
 
@@ -332,6 +388,34 @@ CURRENT_GRADES_SQL = f"""{_CURRENT}
 SELECT * FROM current
 """
 
+SUBJECT_RETAKE_RATES_SQL = f"""{_CURRENT},
+sat AS (SELECT *, CAST(year(held_at) AS INTEGER) AS year FROM current)
+SELECT subject, year, term, count(*) AS n_sittings, count_if(retake) AS n_retakes, count_if(retake) / count(*) AS retake_rate
+FROM (
+  SELECT *, EXISTS (
+    SELECT 1 FROM sat b WHERE b.student = a.student AND b.subject = a.subject AND b.held_at < a.held_at
+      AND (b.year <> a.year OR b.term <> a.term)) AS retake
+  FROM sat a
+) GROUP BY subject, year, term
+"""
+
+GRADE_HISTORY_SQL = f"""{_JUDGED},
+ended AS (
+  SELECT *, lead(recorded_at) OVER (PARTITION BY student, subject, term, held_at ORDER BY recorded_at, result_id) AS valid_to
+  FROM judged WHERE reason IS NULL
+)
+SELECT result_id, student, subject, term, held_at, CAST(grade_text AS INTEGER) AS grade, recorded_at AS valid_from, valid_to
+FROM ended WHERE action <> 'void'
+"""
+
+EXAM_RECORD_LINES_SQL = f"""{_CURRENT}
+SELECT student, count(*) AS n_sittings,
+       student || chr(9) || string_agg(subject || ',' || term || ',' || grade, ';' ORDER BY held_at, subject, term) AS line
+FROM current
+WHERE NOT regexp_matches(student, '[\\t\\r\\n]') AND NOT regexp_matches(subject || term, '[\\t\\r\\n,;]')
+GROUP BY student
+"""
+
 STREAM_GRADE_STATS_SQL = f"""{_CURRENT}
 SELECT subject, term, CAST(count(*) AS BIGINT) AS n_sittings, max(grade) AS max_grade, min(grade) AS min_grade,
        sum(grade) / count(*) AS avg_grade

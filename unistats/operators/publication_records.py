@@ -129,6 +129,28 @@ def publication_ingest_summary(lines: DataFrame) -> DataFrame:
 
 
 
+def repaired_publication_records(records: DataFrame) -> DataFrame:
+    """One record per person without contradictions: researcher, papers.
+
+    A paper's authors are all people whom any entry of it names, and the
+    researchers who list it. Spaces around names are removed; entries without a
+    paper_id or a named author are skipped. Papers and authors are sorted.
+    """
+    owners = records.select(F.trim("researcher").alias("researcher"), "papers")
+    entries = owners.select("researcher", F.inline("papers")).select(
+        "researcher", "paper_id",
+        F.filter(F.transform("authors", lambda a: F.trim(a)), lambda a: a != "").alias("authors"),
+    ).where((F.col("paper_id") != "") & (F.size("authors") > 0))
+    named = entries.select("paper_id", F.explode(F.concat("authors", F.array("researcher"))).alias("researcher"))
+    members = named.where("researcher <> ''").distinct()
+    papers = members.groupBy("paper_id").agg(F.sort_array(F.collect_list("researcher")).alias("authors"))
+    listed = papers.select(F.explode("authors").alias("researcher"), F.struct("paper_id", "authors").alias("paper"))
+    people = owners.where("researcher <> ''").select("researcher", F.lit(None).cast(listed.schema["paper"].dataType).alias("paper"))
+    # collect_list leaves out the nulls of people who own a line.
+    return listed.unionByName(people.distinct()).groupBy("researcher").agg(
+        F.sort_array(F.collect_list("paper")).alias("papers")
+    )
+
 
 def publication_line_issues(lines: DataFrame) -> DataFrame:
     """Format and consistency problems, one row per (line_id, position, issue).

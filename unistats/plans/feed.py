@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from unistats.operators import feed
+from unistats.operators.identifiers import identifier_spellings as spellings
+from unistats.operators.identifiers import identifier_uses
 from unistats.plans.exams import sittings
+from unistats.plans.publications import records
 from unistats.session import work_dir
 from unistats.sources.tables import read_exam_results, table_path
 from unistats.streaming import feed as streams
@@ -67,6 +70,39 @@ def yearly_grade_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.yearly_grade_trend(current_grades_batch(spark, tables_dir))
 
 
+def subject_retake_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of sittings per subject and exam term that are retakes."""
+    return feed.subject_retake_rates(current_grades_batch(spark, tables_dir))
+
+
+def export_exam_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish current grades as exam record text files and list the students whose lines they hold."""
+    folder = work_dir(spark, "exam_record_files")
+    write_exam_record_files(spark, tables_dir, folder)
+    return spark.read.parquet(f"{folder}/exam_record_lines")
+
+
+def write_exam_record_files(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write text files (``exam_lines.txt``), their lines as a table, and the sittings that the format cannot hold."""
+    current = current_grades_batch(spark, tables_dir)
+    feed.exam_record_lines(current).write.parquet(f"{out_dir}/exam_record_lines")
+    spark.read.parquet(f"{out_dir}/exam_record_lines").select("line").write.text(f"{out_dir}/exam_lines.txt")
+    feed.unprintable_sittings(current).write.parquet(f"{out_dir}/unprintable_sittings")
+
+
+def identifier_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students, subjects and researchers that occur in several spellings, with the usual one."""
+    uses = identifier_uses(sittings(spark, tables_dir), exam_results(spark, tables_dir), records(spark, tables_dir))
+    return spellings(uses)
+
+
+def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grade that each sitting has had and when it was valid, kept in a table by streaming the feed."""
+    root = work_dir(spark, "grade_history")
+    streams.start_grade_history(spark, feed_source(tables_dir), f"{root}/history", f"{root}/checkpoint").awaitTermination()
+    return streams.read_grade_history(spark, f"{root}/history")
+
+
 def running_student_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each student's running mean grade over their current sittings."""
     return feed.running_student_average(current_grades_batch(spark, tables_dir))

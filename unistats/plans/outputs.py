@@ -14,6 +14,7 @@ from unistats.operators import exam_records as er
 from unistats.operators import publication_records as pr
 from unistats.plans.exams import exam_lines
 from unistats.plans.publications import publication_lines
+from unistats.sources.tables import read_text_lines
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -22,8 +23,22 @@ def _write(df: DataFrame, path: str) -> None:
 
 def write_exam_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write ``exam_records``, ``exam_line_quarantine`` and ``exam_sittings`` under ``out_dir``."""
+    return _write_exam_tables(exam_lines(spark, tables_dir), out_dir)
+
+
+def load_exam_text_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the same tables from a folder of exam record text files; returns the sittings.
+
+    Columns: student, subject, term, grade, grade_text. A line ends at LF, CR LF,
+    a lone CR or the end of its file.
+    """
+    paths = _write_exam_tables(read_text_lines(spark, folder), out_dir)
+    return spark.read.parquet(paths["exam_sittings"]).select("student", "subject", "term", "grade", "grade_text")
+
+
+def _write_exam_tables(lines: DataFrame, out_dir: str) -> dict[str, str]:
     out = out_dir.rstrip("/")
-    parsed = er.parse_exam_lines(exam_lines(spark, tables_dir)).persist()
+    parsed = er.parse_exam_lines(lines).persist()
     try:
         records = er.good_exam_records(parsed)
         paths = {

@@ -56,6 +56,11 @@ def dedup_publication_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return er.dedup_lines(publication_lines(spark, tables_dir))
 
 
+def repaired_publication_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per person, with the same author list of a paper in every record."""
+    return pr.repaired_publication_records(records(spark, tables_dir))
+
+
 def coauthor_stats(spark: SparkSession, tables_dir: str, min_papers: int = 8) -> DataFrame:
     """Fewest, most and mean co-authors per paper for researchers with enough papers."""
     return co.coauthor_stats(records(spark, tables_dir), min_papers)

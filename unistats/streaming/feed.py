@@ -42,6 +42,11 @@ STATS_SCHEMA = (
     "avg_grade DOUBLE, batch_id BIGINT"
 )
 QUARANTINE_SCHEMA = "result_id BIGINT, action STRING, reason STRING, recorded_at TIMESTAMP, batch_id BIGINT"
+HISTORY_COLUMNS = ["result_id", *feed.SITTING_KEY, "action", "grade", "recorded_at"]
+HISTORY_SCHEMA = (
+    "result_id BIGINT, student STRING, subject STRING, term STRING, held_at TIMESTAMP, action STRING, grade INT, "
+    "recorded_at TIMESTAMP, valid_to TIMESTAMP, part INT, batch_id BIGINT"
+)
 #: Microseconds of a day.
 _DAY = 86_400_000_000
 #: Deduplicated messages are stored by periods of so many days, to keep files large.
@@ -197,6 +202,44 @@ def start_current_grades(
     return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
 
 
+def start_grade_history(
+    spark: SparkSession,
+    source: str,
+    history: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    parts: int = 64,
+) -> StreamingQuery:
+    """Keep all good messages with the time when the next one of their sitting ended them.
+
+    Students are dealt to ``parts`` parts, which must stay the same for one table.
+    A batch writes the parts it touches anew, so messages may arrive in any order
+    and more than once.
+    """
+    part = F.pmod(F.xxhash64("student"), F.lit(parts)).cast("int")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        good = feed.good_results(batch).select(*HISTORY_COLUMNS, part.alias("part")).persist()
+        try:
+            touched = [row.part for row in good.select("part").distinct().collect()]
+            earlier = _read_written(batch.sparkSession, history, HISTORY_SCHEMA).where(
+                (F.col("batch_id") < batch_id) & F.col("part").isin(touched)
+            )
+            known = _newest_parts(earlier).select(*HISTORY_COLUMNS, "part").unionByName(good).distinct()
+            _write_batch_partition(feed.with_end(known).repartition("part"), history, batch_id, ("part",))
+        finally:
+            good.unpersist()
+
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+
+
+def read_grade_history(spark: SparkSession, history: str) -> DataFrame:
+    """Every grade of every sitting with its time of validity, from the table kept by :func:`start_grade_history`."""
+    return feed.grade_versions(_newest_parts(_read_written(spark, history, HISTORY_SCHEMA)))
+
+
 def _touched_stats(latest: DataFrame, good: DataFrame) -> DataFrame:
     """Statistics of every (subject, term) in ``good``; those without sittings left have count 0."""
     groups = good.select("subject", "term").distinct()
