@@ -230,24 +230,29 @@ def _week_of(moment: str) -> F.Column:
 
 
 def office_backlog(results: DataFrame) -> DataFrame:
-    """Per office and UTC week: results held, results recorded, and those held but not yet recorded at its end.
+    """Results held but not yet recorded at the end of each UTC week, per office: office, week_start, n_pending.
 
-    Weeks in which an office neither held nor recorded anything have no row.
+    A result is pending from the week in which it was held up to the one before
+    it was recorded. Counts of what begins and ends to be pending are summed up
+    in week order, and each sum holds for all weeks until the next change.
     """
     adds = results.where((F.col("action") == "add") & F.col("held_at").isNotNull())
     once = one_copy_per_result(adds, "office", "held_at", "recorded_at")
-    held, recorded = _week_of("held_at"), _week_of("recorded_at")
+    spans = once.select("office", _week_of("held_at").alias("held"), _week_of("recorded_at").alias("recorded"))
     moves = F.array(
-        F.struct(held.alias("week"), F.lit(1).alias("held"), F.lit(0).alias("recorded")),
-        F.struct(recorded.alias("week"), F.lit(0).alias("held"), F.lit(1).alias("recorded")),
+        F.struct(F.col("held").alias("week"), F.lit(1).alias("change")),
+        F.struct(F.col("recorded").alias("week"), F.lit(-1).alias("change")),
     )
-    weeks = once.select("office", F.inline(moves)).where("week IS NOT NULL").groupBy("office", "week").agg(
-        F.sum("held").alias("n_held"), F.sum("recorded").alias("n_recorded")
+    changes = spans.where("held < recorded").select("office", F.inline(moves)).groupBy("office", "week").agg(
+        F.sum("change").alias("change")
     )
-    upto = Window.partitionBy("office").orderBy("week")
-    return weeks.select(
-        "office", F.date_from_unix_date("week").alias("week"), "n_held", "n_recorded",
-        F.sum(F.col("n_held") - F.col("n_recorded")).over(upto).alias("backlog"),
+    order = Window.partitionBy("office").orderBy("week")
+    levels = changes.select(
+        "office", "week", F.sum("change").over(order).alias("n_pending"), F.lead("week").over(order).alias("next")
+    )
+    weeks = F.explode(F.sequence("week", F.col("next") - 7, F.lit(7)))
+    return levels.where("n_pending > 0").select("office", weeks.alias("week"), "n_pending").select(
+        "office", F.date_from_unix_date("week").alias("week_start"), "n_pending"
     )
 
 
@@ -512,20 +517,13 @@ FROM both_sides
 
 OFFICE_BACKLOG_SQL = r"""
 WITH adds AS (
-  SELECT DISTINCT result_id, office,
-         CAST(floor(epoch_us(held_at) / 86400000000.0) AS INT) AS held,
-         CAST(floor(epoch_us(recorded_at) / 86400000000.0) AS INT) AS recorded
-  FROM exam_results WHERE action = 'add' AND held_at IS NOT NULL
+  SELECT DISTINCT result_id, office, held_at, recorded_at FROM exam_results WHERE action = 'add' AND held_at IS NOT NULL
 ),
 weeks AS (
-  SELECT office, held - (held + 3) % 7 AS week FROM adds
-  UNION
-  SELECT office, recorded - (recorded + 3) % 7 FROM adds WHERE recorded IS NOT NULL
+  SELECT unnest(generate_series(date_trunc('week', min(held_at)), date_trunc('week', max(recorded_at)), INTERVAL 7 DAY)) AS week
+  FROM adds
 )
-SELECT w.office, DATE '1970-01-01' + w.week AS week,
-       count_if(a.held >= w.week AND a.held < w.week + 7) AS n_held,
-       count_if(a.recorded >= w.week AND a.recorded < w.week + 7) AS n_recorded,
-       count_if(a.held < w.week + 7) - count_if(a.recorded < w.week + 7) AS backlog
-FROM weeks w JOIN adds a ON a.office IS NOT DISTINCT FROM w.office
-GROUP BY w.office, w.week
+SELECT office, CAST(week AS DATE) AS week_start, count(*) AS n_pending
+FROM weeks JOIN adds ON held_at < week + INTERVAL 7 DAY AND recorded_at >= week + INTERVAL 7 DAY
+GROUP BY office, week
 """

@@ -56,7 +56,7 @@ def result_arrival_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def office_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Results that each office has held but not yet recorded, week by week."""
+    """Results held but not yet recorded at the end of each week, per office."""
     return feed.office_backlog(exam_results(spark, tables_dir))
 
 
