@@ -97,6 +97,11 @@ def test_page_text_follows_the_host(spark):
     assert found == {1: "Head Fish & chips" + " and more" * 30 + " End", 2: "Head Fish & chips End", 3: "", 4: "", 5: "cut"}
 
 
+def test_custom_elements_are_not_skipped():
+    page = "<div>One <svg-icon name='a'></svg-icon>two <select-menu>three</select-menu> <title:x>four <select><option>no</select>five</div>"
+    assert html_text.main_text(page, None) == "One two three four five"
+
+
 def test_toxicity_on_texts_not_learnt_from(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(WORDS, k=30) + (["grumbold"] if i % 5 == 0 else [])) for i in range(400)]
