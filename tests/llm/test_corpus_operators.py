@@ -102,6 +102,21 @@ def test_custom_elements_are_not_skipped():
     assert html_text.main_text(page, None) == "One two three four five"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class='has-menu'><body class='post no-sidebar'><article>{0}</article></body></html>",
+        "<body><div id='wrapper' class='has-banner'><div class='with-header'><p>{0}</div></div><div class='cookies'>{1}</div></body>",
+        "<body><form id='page'><div class='comments-open'><h1>{0}</h1><div class='comments'>{1}</div></div></form><nav>{1}</nav></body>",
+        "<body><div class='story'><h1>{0}</h1></div><div class='comments'><div class='comment'>{1}</div></div></body>",
+        "<body><article>{0}</article><div class='sidebar'>{1}</div></body>",
+    ],
+)
+def test_marked_page_wrappers_keep_their_text(page):
+    text = "The mill by the river grinds again"
+    assert html_text.main_text(page.format(text, "Something else " * 20), None) == text
+
+
 def test_toxicity_on_texts_not_learnt_from(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(WORDS, k=30) + (["grumbold"] if i % 5 == 0 else [])) for i in range(400)]

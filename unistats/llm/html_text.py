@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,18 +42,27 @@ UNWANTED_WORDS = frozenset(
     masthead comment comments disqus reply replies respond share sharing social related recommended newsletter subscribe
     signup login popup modal overlay toolbar pagination pager copyright complementary contentinfo search""".split()
 )
+#: Those of them whose containers can hold more text than the page's own.
+LENGTHY_WORDS = frozenset("comment comments disqus reply replies respond cookie cookies consent gdpr".split())
 _WORD = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Container:
-    """An element that can hold text: its path, whether it counts, and its text outside of links."""
+    """An element that can hold text: its path, what speaks against it, and whether its text counts."""
 
     path: str
     tag: str
     parent: Container | None
-    wanted: bool
-    score: float = 0.0
+    #: By its tag or that of a container around it; this is final.
+    barred: bool = False
+    #: By its words, or as a form; not final, for it may wrap the whole page.
+    marked: bool = False
+    lengthy: bool = False
+    wanted: bool = True
+    #: Characters outside of links, and main headings and main elements.
+    chars: int = 0
+    heads: int = 0
 
     def within(self, path: str) -> bool:
         """Whether this container or one around it has ``path``."""
@@ -63,37 +72,98 @@ class Container:
 def _opened(tag: str, rest: str, parent: Container) -> Container:
     names = " ".join("".join(groups[1:]) for groups in _NAMES.findall(rest)).lower()
     words = set(_WORD.findall(names))
-    in_text = "/article" in parent.path or "/main" in parent.path
-    heads = not in_text and (tag == "header" or "header" in words)
-    wanted = parent.wanted and tag not in UNWANTED_TAGS and not heads and not words & UNWANTED_WORDS
-    label = ".".join([tag, *sorted(words)])
-    return Container(f"{parent.path}/{label}", tag, parent, wanted)
+    path = f"{parent.path}/{'.'.join([tag, *sorted(words)])}"
+    if tag in ("html", "body"):
+        return Container(path, tag, parent, parent.barred)
+    in_text = _in_text(parent)
+    barred = parent.barred or tag in UNWANTED_TAGS - {"form"} or (tag == "header" and not in_text)
+    marked = tag == "form" or bool(words & UNWANTED_WORDS) or ("header" in words and not in_text)
+    return Container(path, tag, parent, barred, marked, bool(words & LENGTHY_WORDS), heads=int(tag == "main"))
 
 
-def page_pieces(page: str) -> Iterator[tuple[Container, str, bool]]:
+def _in_text(container: Container) -> bool:
+    return "/article" in container.path or "/main" in container.path
+
+
+def _held(containers: list[Container], out: list[bool]) -> list[int]:
+    """Characters in each container and those in it, without those that are ``out``."""
+    at = {id(container): i for i, container in enumerate(containers)}
+    held = [0 if gone else container.chars for container, gone in zip(containers, out, strict=True)]
+    for i in range(len(containers) - 1, 0, -1):
+        held[at[id(containers[i].parent)]] += held[i]
+    return held
+
+
+def _judge(containers: list[Container]) -> None:
+    """Decide which containers are wanted; each comes after the one around it.
+
+    A marked container that holds most of the page's text outside of links wraps
+    the page, and is wanted. Comments and requests for consent can be longer than
+    the page's own text. They are no part of it, unless they hold all its main
+    headings or nothing else has text. Where an article or main element has text,
+    marks outside of it stay.
+    """
+    top = containers[0]
+    for container in reversed(containers[1:]):
+        if not container.barred:
+            container.parent.heads += container.heads
+
+    def spread(own: Callable[[Container], bool]) -> list[bool]:
+        """Whether ``own`` holds for each container or one around it."""
+        found: dict[int, bool] = {}
+        for container in containers:
+            found[id(container)] = own(container) or bool(container.parent and found[id(container.parent)])
+        return list(found.values())
+
+    out = spread(lambda c: c.barred or (c.lengthy and not 0 < c.heads == top.heads))
+    held = _held(containers, out)
+    if not held[0]:
+        out = spread(lambda c: c.barred)
+        held = _held(containers, out)
+    unmarked = spread(lambda c: c.barred or c.marked)
+    has_article = any(c.chars and not no and _in_text(c) for c, no in zip(containers, unmarked, strict=True))
+    for container, gone, chars in zip(containers, out, held, strict=True):
+        wraps = 2 * chars > held[0] and (_in_text(container) or not has_article)
+        around = container.parent is None or container.parent.wanted
+        container.wanted = around and not gone and (wraps or not container.marked)
+
+
+def page_pieces(page: str) -> list[tuple[Container, str, bool]]:
     """(container, text, in a link) of a page in order; a space stands where a block begins or ends."""
-    here = Container("", "", None, True)
+    here = Container("", "", None)
+    containers, pieces = [here], []
     at, in_link = 0, False
+
+    def add(text: str) -> None:
+        pieces.append((here, text, in_link))
+        if not in_link:
+            here.chars += len(text.strip())
+
     for match in _MARKUP.finditer(page):
         if match.start() > at:
-            yield here, html.unescape(page[at : match.start()]), in_link
+            add(html.unescape(page[at : match.start()]))
         at = match.end()
         if not (tag := (match["tag"] or "").lower()):
             continue
         if tag == "a":
             in_link = not match["close"]
         elif tag not in INLINE:
-            yield here, " ", in_link
+            add(" ")
+        if tag == "h1" and not match["close"]:
+            here.heads += 1
         if tag in CONTAINERS:
             if not match["close"]:
                 here = _opened(tag, match["rest"], here)
+                containers.append(here)
             else:
                 found = here
                 while found.parent and found.tag != tag:
                     found = found.parent
                 here = found.parent or here
     if at < len(page):
-        yield here, html.unescape(page[at:]), in_link
+        add(html.unescape(page[at:]))
+    _judge(containers)
+    return pieces
 
 
 def _own_best(pieces: Iterable[tuple[Container, str, bool]]) -> tuple[str, float]:
