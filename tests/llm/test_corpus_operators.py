@@ -117,6 +117,22 @@ def test_marked_page_wrappers_keep_their_text(page):
     assert html_text.main_text(page.format(text, "Something else " * 20), None) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='post'><h1>Head</h1><div class='lead'>Lead</div><div><div class='entry'>{0}</div></div></div>",
+        "<h1>Head</h1><p>Lead<ul><li>{0}</ul>",
+    ],
+)
+def test_heading_and_lead_stay_with_the_longest_part(spark, page):
+    text = "The mill by the river grinds again " * 9
+    links = "<div class='more'><a href='/1'>Another story</a> <a href='/2'>And one more</a></div>"
+    whole = f"<body><div>{page.format(text)}</div>{links}</body>"
+    pages = spark.createDataFrame([(i, f"http://h/{i}", whole) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in html_text.extract_pages(pages).collect()} == {f"Head Lead {text}".strip()}
+    assert html_text.main_text(page.format(text), None) == f"Head Lead {text}".strip()
+
+
 def test_toxicity_on_texts_not_learnt_from(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(WORDS, k=30) + (["grumbold"] if i % 5 == 0 else [])) for i in range(400)]

@@ -2,8 +2,8 @@
 
 Each page is cut into containers (``article``, ``div``, ...), known by their path of
 tags and classes without digits. A container scores by the text that stands in
-it outside of links. The pages of a host vote for the paths of their best
-containers, and the text of each page is then taken from the path that won on
+it outside of links. The best one is widened to those around it that add text of
+the page, such as its heading. The pages of a host vote for the paths found so, and the text of each page is then taken from the path that won on
 its host, or from its own best container if it has none there.
 """
 
@@ -166,8 +166,32 @@ def page_pieces(page: str) -> list[tuple[Container, str, bool]]:
     return pieces
 
 
-def _own_best(pieces: Iterable[tuple[Container, str, bool]]) -> tuple[str, float]:
-    """Path and score of a page's best container; an article or main element around it takes its place."""
+def _widened(best: str, pieces: list[tuple[Container, str, bool]]) -> str:
+    """The outermost path around ``best`` up to which each step adds no wanted text, or mostly text outside of links."""
+    plain: dict[str, int] = defaultdict(int)
+    linked: dict[str, int] = defaultdict(int)
+    for where, text, in_link in pieces:
+        if where.wanted and (n := len(text.strip())) and not where.within(best):
+            shared = where.path
+            while not (best + "/").startswith(shared + "/"):
+                shared = shared.rpartition("/")[0]
+            (linked if in_link else plain)[shared] += n
+    widest = best
+    while best:
+        best = best.rpartition("/")[0]
+        if linked[best] and linked[best] >= plain[best]:
+            break
+        if plain[best]:
+            widest = best
+    return widest
+
+
+def _own_best(pieces: list[tuple[Container, str, bool]]) -> tuple[str, float]:
+    """Path and score of a page's best container.
+
+    An article or main element around it takes its place, or else the containers
+    around it that add a heading, a lead or other text of the page.
+    """
     scores: dict[str, float] = defaultdict(float)
     for where, text, in_link in pieces:
         n = len(text.strip())
@@ -180,11 +204,11 @@ def _own_best(pieces: Iterable[tuple[Container, str, bool]]) -> tuple[str, float
     best = min(scores, key=lambda path: (-scores[path], path))
     parts = best.split("/")
     tops = [i for i, part in enumerate(parts) if part.split(".")[0] in ("article", "main")]
-    return "/".join(parts[: tops[0] + 1]) if tops else best, scores[best]
+    return "/".join(parts[: tops[0] + 1]) if tops else _widened(best, pieces), scores[best]
 
 
 def best_container(page: str) -> tuple[str, float]:
-    """(path, score) of the container that holds most of a page's text; an empty path without text."""
+    """(path, score) of the container that holds a page's main text; an empty path is the whole page, and 0 no text."""
     return _own_best(page_pieces(page))
 
 
@@ -211,7 +235,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     def votes(rows: Iterator[tuple]) -> Iterable[tuple]:
         for host, page in rows:
             path, score = best_container(page or "")
-            if path:
+            if score:
                 yield host, path, score
 
     cast = map_columns(pages.select(host_of(F.col("url")).alias("host"), "html"), votes, "host string, path string, score double")
