@@ -136,6 +136,23 @@ def test_communities_cover_linked_authors(spark, graph):
     assert all(c in adj for c, _ in got.values())
 
 
+def test_communities_settle_on_pairs_and_chains(spark):
+    from unistats.operators import graph as g
+
+    links = [(f"a{i}", f"b{i}") for i in range(9)] + [(f"c{i:02}", f"c{i + 1:02}") for i in range(60)]
+    rows = [(i, a, [(f"p{i}", [a, b])]) for i, (a, b) in enumerate(links)]
+    records = spark.createDataFrame(rows, "line_id long, researcher string, papers array<struct<paper_id:string,authors:array<string>>>")
+    found = {r.researcher: r.community for r in g.collaboration_communities(records).collect()}
+    near = defaultdict(list)
+    for a, b in links:
+        near[a].append(found[b])
+        near[b].append(found[a])
+    assert set(found) == set(near)
+    assert all(labels.count(found[v]) == max(map(labels.count, labels)) for v, labels in near.items())
+    with pytest.raises(RuntimeError, match="settle"):
+        g.collaboration_communities(records, max_rounds=1)
+
+
 @pytest.fixture(scope="module")
 def all_sharing_pairs(spark, data_root):
     from unistats.operators import graph as g

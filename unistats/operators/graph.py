@@ -425,13 +425,15 @@ def k_core_numbers(records: DataFrame) -> DataFrame:
     return values.select(F.col("vertex").alias("researcher"), "core")
 
 
-def collaboration_communities(records: DataFrame, iterations: int = 10) -> DataFrame:
+def collaboration_communities(records: DataFrame, max_rounds: int = 300) -> DataFrame:
     """Communities by label propagation on the weighted co-author graph.
 
     Every linked author starts in its own community and repeatedly adopts the
     label carried by the largest total link weight (shared papers) among its
     neighbours, ties to the smaller label, keeping its label when that is among
-    the best. Stops when nothing changes or after ``iterations`` rounds.
+    the best. A hash picks anew in each round the half of the authors that may
+    move, so that neighbours don't swap their labels forever. Ends when no author
+    would move, and raises ``RuntimeError`` if that takes over ``max_rounds`` rounds.
     """
     ensure_checkpoint_dir(records.sparkSession)
     weights = coauthor_pair_counts(records)
@@ -443,30 +445,27 @@ def collaboration_communities(records: DataFrame, iterations: int = 10) -> DataF
     ).checkpoint()
     labels = adj.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
     labels = labels.checkpoint()
-    for _ in range(iterations):
-        votes = adj.join(labels.withColumnRenamed("vertex", "src"), on="src").groupBy(
-            F.col("dst").alias("vertex"), "label"
-        ).agg(F.sum("w").alias("_w"))
-        best = votes.groupBy("vertex").agg(F.max("_w").alias("_top"))
-        winners = votes.join(best, on="vertex").where(F.col("_w") == F.col("_top"))
-        with_own = winners.join(labels.withColumnRenamed("label", "_own"), on="vertex")
+    for turn in range(max_rounds):
+        offered = adj.join(labels.withColumnRenamed("vertex", "src"), on="src").select(
+            F.col("dst").alias("vertex"), "label", "w", F.lit(0).alias("_own")
+        )
+        # An author's own label rides along with weight 0, for the tie rule and the change test.
+        own = labels.select("vertex", "label", F.lit(0).cast("bigint").alias("w"), F.lit(1).alias("_own"))
+        votes = offered.unionByName(own).groupBy("vertex", "label").agg(F.sum("w").alias("_w"), F.max("_own").alias("_own"))
         step = (
-            with_own.groupBy("vertex")
+            votes.groupBy("vertex")
             .agg(
-                F.min("label").alias("_smallest"),
-                F.max(F.when(F.col("label") == F.col("_own"), F.lit(1))).alias("_keeps"),
-                F.max("_own").alias("_old"),
-            )
-            .select(
-                "vertex",
-                F.when(F.col("_keeps") == 1, F.col("_old")).otherwise(F.col("_smallest")).alias("label"),
-                "_old",
+                F.min(F.struct(-F.col("_w"), -F.col("_own"), "label"))["label"].alias("_best"),
+                F.max(F.when(F.col("_own") == 1, F.col("label"))).alias("_old"),
             )
             .checkpoint()
         )
-        labels = step.select("vertex", "label")
-        if step.where(F.col("label") != F.col("_old")).isEmpty():
+        if step.where(F.col("_best") != F.col("_old")).isEmpty():
             break
+        may_move = F.xxhash64("vertex", F.lit(turn)) % 2 == 0
+        labels = step.select("vertex", F.when(may_move, F.col("_best")).otherwise(F.col("_old")).alias("label"))
+    else:
+        raise RuntimeError(f"Communities did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, on="label").select(
         F.col("vertex").alias("researcher"), F.col("label").alias("community"), "community_size"
