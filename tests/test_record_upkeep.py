@@ -61,6 +61,7 @@ def test_repaired_records_agree_with_each_other(spark, odd_dir):
     people = owners.union(*authors.values())
     want = {p: [(i, sorted(a)) for i, a in sorted(authors.items()) if p in a] for p in people}
     found = publications.repaired_publication_records(spark, odd_dir)
+    assert found.inputFiles() and all("/repaired_publication_records/" in file for file in found.inputFiles())
     assert {r.researcher: [(p.paper_id, p.authors) for p in r.papers] for r in found.collect()} == want
     again = repaired_publication_records(found)
     assert again.exceptAll(found).count() == found.exceptAll(again).count() == 0

@@ -13,6 +13,7 @@ from unistats.operators import collaboration as co
 from unistats.operators import exam_records as er
 from unistats.operators import graph as gr
 from unistats.operators import publication_records as pr
+from unistats.session import work_dir
 from unistats.sources.tables import read_record_lines
 
 
@@ -57,8 +58,15 @@ def dedup_publication_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repaired_publication_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per person, with the same author list of a paper in every record."""
-    return pr.repaired_publication_records(records(spark, tables_dir))
+    """One record per person, with the same author list of a paper in every record, read from the table written."""
+    table = work_dir(spark, "repaired_publication_records")
+    write_repaired_publication_records(spark, tables_dir, table)
+    return spark.read.parquet(table)
+
+
+def write_repaired_publication_records(spark: SparkSession, tables_dir: str, table: str) -> None:
+    """Write the repaired records as a new Parquet table."""
+    pr.repaired_publication_records(records(spark, tables_dir)).write.parquet(table)
 
 
 def coauthor_stats(spark: SparkSession, tables_dir: str, min_papers: int = 8) -> DataFrame:
