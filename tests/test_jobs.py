@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import lines
 from unistats.operators.exam_records import exam_sittings
+from unistats.plans import incremental
 from unistats.plans.incremental import load_new_exam_files, read_sittings
 from unistats.sources.reports import write_report
 
@@ -46,6 +47,21 @@ def test_incremental_runs_equal_one_full_load(spark, scratch):
     assert sorted(map(tuple, quarantined)) == [(3, "only_tabs"), (5, "short_entry")]
 
 
+def test_large_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "LINES_PER_TASK", 10)
+    everything = _delivery(spark, [("large.txt", [f"s{i}\tx,1,8" for i in range(100)]), ("small.txt", ["s\tx,1,7"])])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        load_new_exam_files(spark, everything, f"{scratch}/s", f"{scratch}/q", f"{scratch}/l", "1")
+    finally:
+        spark.conf.set(coalesce, before)
+    written = spark.read.parquet(f"{scratch}/s").select("source_file", F.input_file_name()).collect()
+    large, small = ([part for name, part in written if name == file] for file in ("large.txt", "small.txt"))
+    assert len(large) == 100 and len(set(large)) > 1 and len(small) == 1
+
+
 def test_report_has_header_then_sorted_rows(spark, scratch):
     df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "name string, n int")
     write_report(df.repartition(3), f"{scratch}/r", "%s=%d", ["name", "n"], order_by=["name"], header="top")

@@ -23,6 +23,8 @@ from unistats.operators.exam_records import (
 from unistats.session import ensure_checkpoint_dir
 
 SITTING_COLUMNS = ["line_id", "position", "student", "subject", "term", "grade", "grade_text"]
+#: A file with more lines is written by several tasks, each with about so many of its lines.
+LINES_PER_TASK = 100_000
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,15 +56,21 @@ def load_new_exam_files(
     if n_files == 0:
         return 0
     new_sittings = unnest_exams(parsed.where(F.col("reason").isNull()), "source_file")
-    _overwrite_by_file(new_sittings, sittings)
-    _overwrite_by_file(quarantined_exam_lines(parsed), quarantine)
+    _overwrite_by_file(new_sittings, files, sittings)
+    _overwrite_by_file(quarantined_exam_lines(parsed), files, quarantine)
     files.withColumn("loaded_by_run", F.lit(run_id)).write.mode("append").parquet(ledger)
     return n_files
 
 
-def _overwrite_by_file(df: DataFrame, path: str) -> None:
+def _overwrite_by_file(df: DataFrame, files: DataFrame, path: str) -> None:
+    """Replace the partitions of the files in ``df``; ``files`` has the number of lines of each."""
+    shares = files.select("source_file", F.ceil(F.col("n_lines") / LINES_PER_TASK).alias("_shares"))
+    share = F.pmod(F.xxhash64("line_id"), F.coalesce("_shares", F.lit(1)))
     (
-        df.repartition("source_file")
+        df.join(F.broadcast(shares), "source_file", "left")
+        .withColumn("_share", share)
+        .repartition("source_file", "_share")
+        .select(*df.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
