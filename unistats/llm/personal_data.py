@@ -30,13 +30,16 @@ CUES = ("account", "acct", "iban", "passport", "ssn", "konto", "compte", "cuenta
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: A match can't start within a run of digits that failed from its start, so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Everything that an ip, card or phone can consist of.
 _NUMERIC = re.compile(r"[0-9+][0-9 ().+-]*")
 _LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?(?=@)")
-_IDENTIFIER = re.compile(r"(?:[ ]?(?:no|nr|number))?[.:#]{0,2}[ ]?((?=[A-Z0-9 -]*[0-9])[A-Z0-9]{2,}(?:[ -]?[A-Z0-9]{2,})*)(?![A-Za-z0-9])")
+#: What may stand between a cue and its identifier, and an identifier's groups of capitals and digits.
+_AFTER_CUE = re.compile(r"(?:[ ]?(?:no|nr|number))?[.:#]{0,2}[ ]?")
+_GROUPS = re.compile(r"[A-Z0-9]{2,}+(?:[ -][A-Z0-9]{2,}+)*+")
 _SPACE = re.compile(r"[ -]")
 
 
@@ -63,7 +66,7 @@ def passes_luhn(digits: str) -> bool:
 def _numbers(zone: str, at: int) -> Iterator[tuple[str, int, int]]:
     """Ips, cards and phones of a numeric zone that starts at ``at`` in its text."""
     for match in _IP.finditer(zone):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in match[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in match[0].split("."))):
             yield "ip", at + match.start(), at + match.end()
     for match in _CARD.finditer(zone):
         digits = _SPACE.sub("", match[0])
@@ -74,6 +77,20 @@ def _numbers(zone: str, at: int) -> Iterator[tuple[str, int, int]]:
             yield "phone", at + match.start(), at + match.end()
 
 
+def _identifier(text: str, at: int) -> tuple[int, int, int] | None:
+    """(start, end, end of what was read) of the groups after a cue that ends before ``at``.
+
+    A last group that runs on in small letters is a word, and no part of the identifier.
+    """
+    if not (groups := _GROUPS.match(text, _AFTER_CUE.match(text, at).end())):
+        return None
+    start, read = groups.span()
+    end = read
+    if text[read : read + 1].isascii() and text[read : read + 1].isalnum():
+        end = max(text.rfind(" ", start, read), text.rfind("-", start, read), start)
+    return start, end, read
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """All spans of personal data in ``text``, by start and then kind."""
     spans, mail_end, number_end, account_end = [], 0, 0, 0
@@ -94,10 +111,11 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
         elif kind == "scheme":
             if login := _LOGIN.match(text, at + 1):
                 spans.append(("login", *login.span()))
-        elif at >= account_end and (found := _IDENTIFIER.match(text, at + 1)):
-            if sum(c.isdigit() for c in found[1]) >= 5:
-                account_end = found.end(1)
-                spans.append(("account", *found.span(1)))
+        elif at >= account_end and (found := _identifier(text, at + 1)):
+            # A later cue within these groups would find fewer digits, so none of them is read twice.
+            start, end, account_end = found
+            if sum(c.isdigit() for c in text[start:end]) >= 5:
+                spans.append(("account", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
