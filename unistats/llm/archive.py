@@ -8,15 +8,24 @@ one folder: ``headers`` and ``payloads``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_END = "\r\n"
+#: What a revisit record means: the same payload as the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archive(pages: DataFrame, folder: str, revisit_from_bytes: int = 100) -> None:
+def write_archive(
+    pages: DataFrame, folder: str, revisit_from_bytes: int = 100, captured_at: datetime | None = None
+) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) below ``folder``.
 
+    All records carry the time ``captured_at``, or that of this call.
+
     A null html is an empty payload. Of records with equal payloads of at least
     ``revisit_from_bytes`` bytes, the one with the smallest page_id (nulls last)
     is the response and the others revisit it; of repeated rows, one is the
@@ -52,26 +61,34 @@ def write_archive(pages: DataFrame, folder: str, revisit_from_bytes: int = 100)
         F.when(revisits, F.col("first.page_id")).alias("refers_to"),
         F.when(revisits, F.col("first.record_no")).alias("refers_to_record"),
     )
-    typed.select("*", _header().alias("header")).write.parquet(f"{folder}/headers")
+    header = _header((captured_at or datetime.now(UTC)).astimezone(UTC), uuid.uuid4().hex)
+    typed.select("*", header.alias("header")).write.parquet(f"{folder}/headers")
+
+
+def _record_id(record_no: str, archive_id: str) -> Column:
+    """A record's own address, made from the archive's id and the record's number in it."""
+    digits = F.md5(F.concat_ws(":", F.lit(archive_id), record_no))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
-def _header():
-    """The WARC header block of a typed record, up to and with its last line end."""
-    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")
+def _digest_line() -> Column:
+    return F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest")
+
+
+def _header(captured_at: datetime, archive_id: str) -> Column:
+    """The WARC header block of a typed record, up to and with its last line end; a null url has no line."""
+    revisit = F.col("record_type") == "revisit"
     fields = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), "record_type"),
-        F.concat(F.lit("WARC-Record-ID: <urn:record:"), "record_no", F.lit(">")),
-        F.concat(F.lit("WARC-Target-URI: "), url),
-        F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
-        F.when(
-            F.col("refers_to_record").isNotNull(),
-            F.concat(F.lit("WARC-Refers-To: <urn:record:"), "refers_to_record", F.lit(">")),
-        ),
-        F.concat(
-            F.lit("Content-Length: "),
-            F.when(F.col("record_type") == "revisit", F.lit(0)).otherwise(F.col("n_bytes")).cast("string"),
-        ),
+        F.concat(F.lit("WARC-Record-ID: "), _record_id("record_no", archive_id)),
+        F.lit(f"WARC-Date: {captured_at:%Y-%m-%dT%H:%M:%SZ}"),
+        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", " ")),
+        _digest_line(),
+        F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
+        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id("refers_to_record", archive_id))),
+        F.lit("Content-Type: text/html"),
+        F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.col("n_bytes")).cast("string")),
     ]
     return F.concat(F.concat_ws(LINE_END, *fields), F.lit(LINE_END))
 
@@ -86,12 +103,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.col("digest").alias("stored_under"), "payload", F.sha2("payload", 256).alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
     )
-    headers = spark.read.parquet(f"{folder}/headers").withColumn(
-        "named", F.regexp_extract("header", r"WARC-Payload-Digest: sha256:([0-9a-f]+)", 1)
-    )
-    return headers.join(stored, F.col("named") == F.col("stored_under"), "left").select(
+    headers = spark.read.parquet(f"{folder}/headers")
+    named = F.contains("header", F.concat(F.lit(LINE_END), _digest_line(), F.lit(LINE_END)))
+    intact = F.col("payload_digest").eqNullSafe(F.col("digest")) & (F.col("payload_bytes") == F.col("n_bytes"))
+    return headers.join(stored, F.col("digest") == F.col("stored_under"), "left").select(
         "page_id", "url", "record_type", "refers_to", "header", "payload", "payload_digest", "payload_bytes",
-        (F.col("payload_digest").eqNullSafe(F.col("named")) & (F.col("payload_bytes") == F.col("n_bytes"))).alias("verified"),
+        (intact & named).alias("verified"),
     )
 
 
