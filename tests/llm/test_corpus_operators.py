@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -58,6 +60,21 @@ def test_archive_round_trip(spark, scratch):
     assert all(bytes(t.record).startswith(b"WARC/1.1\r\n") and bytes(t.record).endswith(b"\r\n\r\n") for t in texts)
 
 
+def test_headers_within_an_address_do_not_mislead_the_archive(spark, scratch):
+    # Addresses made up to look like header lines.
+    urls = ["http://a/?WARC-Payload-Digest: sha256:00ff", "http://b/\r\nWARC-Payload-Digest: sha256:" + "0" * 64, "\u2028WARC-Payload-Digest: sha256:0"]
+    pages = [(i, url, "page " * 40) for i, url in enumerate(urls)]
+    archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a")
+    records = archive.read_archive(spark, f"{scratch}/a")
+    rows = {r.page_id: r for r in records.collect()}
+    assert all(r.verified and r.payload_bytes == 200 for r in rows.values())
+    fields = {i: dict(line.split(": ", 1) for line in r.header.split("\r\n")[1:-1]) for i, r in rows.items()}
+    wanted = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "Content-Type", "WARC-Payload-Digest", "WARC-Target-URI"}
+    assert set(fields[0]) == wanted
+    assert all(set(fields[i]) == wanted | {"WARC-Profile", "WARC-Refers-To"} for i in (1, 2))
+    assert fields[1]["WARC-Refers-To"] == fields[0]["WARC-Record-ID"] != fields[1]["WARC-Record-ID"]
+
+
 def test_prefix_encoding_equals_the_library(spark):
     path, library = tokenizer("word_bpe_49k.json")
     for row in bpe.encode_decode(documents(spark, ODD), path).collect():
@@ -102,6 +119,37 @@ def test_custom_elements_are_not_skipped():
     assert html_text.main_text(page, None) == "One two three four five"
 
 
+def test_only_block_elements_part_words():
+    page = "<div><p>re<ins>for</ins>med H<big>2</big>O <label>o</label>ne<img src='x'>two<x-y>3</x-y><p>a<br>b<table><tr><td>c<td>d</table></div>"
+    assert html_text.main_text(page, None) == "reformed H2O onetwo3 a b c d"
+
+
+def test_marked_paragraphs_and_items_are_left_out():
+    text = "The mill by the river grinds again"
+    page = (
+        f"<article><p>{text}<p class='advert'>Buy now<p>and again</p><ul><li class='share'>Send<ul><li>by mail</ul> on<li>one</li>"
+        "<li>two<div>three</li><li class='share'><p>Post</p> it</li></ul><h2 class='related'>More</h2>last</article>"
+    )
+    assert html_text.main_text(page, None) == f"{text} and again one two three last"
+
+
+def test_random_pages_give_back_their_article():
+    """Pages put together from blocks of an article and from parts that do not belong to it."""
+    rng = random.Random(11)
+    wrappers = ["<article>{}</article>", "<main><section>{}</section></main>", "<div class='c'><div class='story x1'>{}</div></div>"]
+    blocks = ["<p>{}</p>", "<p>{}", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<div>{}</div>", "<blockquote><p>{}</p></blockquote>"]
+    others = [
+        "<nav><ul><li><a href='/'>{}</a></li></ul></nav>", "<aside>{}</aside>", "<footer><p>{}</p></footer>", "<script>var x = '{}';</script>",
+        "<div class='cookie-banner'><p>{}</p></div>", "<form><label>{}</label></form>", "<!-- {} -->", "<div id='comments'><p>{}</p></div>",
+    ]
+    for _ in range(300):
+        texts = [prose(rng.random(), rng.randrange(8, 30)) for _ in range(rng.randrange(2, 8))]
+        inside = "".join(rng.choice(blocks).format(text.replace(" ", rng.choice([" ", "\n  ", "&#32;"]))) for text in texts)
+        around = [rng.choice(others).format(prose(rng.random(), 5)) for _ in range(4)]
+        page = "<html><body>" + "".join(around[:2]) + rng.choice(wrappers).format(inside) + "".join(around[2:]) + "</body></html>"
+        assert html_text.main_text(page, None) == " ".join(texts), page
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -157,6 +205,42 @@ def test_personal_data_spans_and_masks(spark):
     assert personal_data.masked("to a@b.cd now") == "to <email> now"
 
 
+def plain_spans(text):
+    """Emails, ips, cards and phones by one plain pattern each."""
+    found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if max(map(int, m[0].split("."))) < 256]
+    for kind, pattern, least, most in (("card", r"[0-9]([\x20-]?[0-9])+", 12, 19), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if least <= len(digits) <= most and (kind == "phone" or personal_data.passes_luhn(digits)):
+                found.append((kind, m))
+    return sorted(((kind, *m.span()) for kind, m in found), key=lambda s: (s[1], personal_data.KINDS.index(s[0])))
+
+
+def test_base_spans_equal_plain_patterns_on_random_texts():
+    rng = random.Random(12)
+    parts = ["@", ".", "-", " ", "+", "(", ")", "a", "Z", "é", "_", "1.2.3.4", "10.", "255", "4111 1111 1111 1111", "0", "7", "49", "b@c.de", "IBAN ", "://", "\n"]
+    for _ in range(30_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 25)))
+        assert [s for s in personal_data.personal_spans(text) if s[0] in personal_data.BASE_KINDS] == plain_spans(text), text
+
+
+@pytest.mark.parametrize("cue", ["IBAN ", "@", "://", "+1 ", "1", "4111 ", "1.2.", "account no. ", "a@b.", "://u:", ""])
+@pytest.mark.parametrize("filling", ["", "A1", "A1 ", "IBAN ", "IBAN", "9", "9 ", "1.", "a", "a@", ":", "( ", "+1", "-", "é"])
+def test_long_hostile_texts_take_linear_time(cue, filling):
+    started = time.process_time()
+    personal_data.masked(cue + filling * (300_000 // max(1, len(filling))) + "x")
+    personal_data.masked((cue + filling) * (300_000 // max(1, len(cue + filling))) + "x")
+    assert time.process_time() - started < 10
+
+
+def test_account_numbers_end_with_their_last_group():
+    cases = {"IBAN DE12 3456x": None, "IBAN DE12345 6789x": "DE12345", "acct no. 12-34-56": "12-34-56", "IBAN IBAN 12345 6": "IBAN 12345", "ssn 1 IBAN 123456": "123456"}
+    for text, want in cases.items():
+        found = [text[a:b] for kind, a, b in personal_data.personal_spans(text) if kind == "account"]
+        assert found == ([want] if want else []), text
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     values = rng.integers(-40, 40, (300, 5)) / 64

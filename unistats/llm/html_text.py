@@ -3,17 +3,18 @@
 Each page is cut into containers (``article``, ``div``, ...), known by their path of
 tags and classes without digits. A container scores by the text that stands in
 it outside of links. The best one is widened to those around it that add text of
-the page, such as its heading. The pages of a host vote for the paths found so, and the text of each page is then taken from the path that won on
-its host, or from its own best container if it has none there.
+the page, such as its heading. The pages of a host vote for the paths found so,
+and the text of each page is then taken from the path that won on its host, or
+from its own best container if it has none there.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,10 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 CONTAINERS = frozenset(
     "html body main article section div header footer nav aside form ul ol dl table tbody tr td th blockquote figure details dialog".split()
 )
-INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Small blocks of text. They hold others only if marked, and end where the next one of their kind begins.
+SMALL_BLOCKS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 pre figcaption caption summary address center".split())
+#: Elements that stand apart from the text around them; all others, unknown ones too, run on within a word.
+BLOCKS = CONTAINERS | SMALL_BLOCKS | frozenset("br hr button fieldset legend menu search hgroup thead tfoot optgroup option dir frameset video audio canvas object".split())
 UNWANTED_TAGS = frozenset("nav footer aside form dialog button menu".split())
 #: Words of a class, id or role that mark what is not the page's own text.
 UNWANTED_WORDS = frozenset(
@@ -63,6 +67,8 @@ class Container:
     #: Characters outside of links, and main headings and main elements.
     chars: int = 0
     heads: int = 0
+    #: Small blocks open in it that are no containers, by tag.
+    small: Counter[str] = field(default_factory=Counter)
 
     def within(self, path: str) -> bool:
         """Whether this container or one around it has ``path``."""
@@ -81,6 +87,20 @@ def _opened(tag: str, rest: str, parent: Container) -> Container:
     return Container(path, tag, parent, barred, marked, bool(words & LENGTHY_WORDS), heads=int(tag == "main"))
 
 
+def _closed(tag: str, here: Container) -> Container:
+    """Where a page goes on after the end tag ``tag`` in ``here``; a stray end tag changes nothing."""
+    found = here
+    while found.parent:
+        if found.tag == tag:
+            return found.parent
+        if found.small[tag]:
+            found.small[tag] -= 1
+            return found
+        found = found.parent
+    found.small[tag] -= found.small[tag] > 0
+    return here
+
+
 def _in_text(container: Container) -> bool:
     return "/article" in container.path or "/main" in container.path
 
@@ -147,19 +167,24 @@ def page_pieces(page: str) -> list[tuple[Container, str, bool]]:
             continue
         if tag == "a":
             in_link = not match["close"]
-        elif tag not in INLINE:
+        elif tag in BLOCKS:
             add(" ")
         if tag == "h1" and not match["close"]:
             here.heads += 1
-        if tag in CONTAINERS:
-            if not match["close"]:
-                here = _opened(tag, match["rest"], here)
-                containers.append(here)
-            else:
-                found = here
-                while found.parent and found.tag != tag:
-                    found = found.parent
-                here = found.parent or here
+        if tag not in CONTAINERS and tag not in SMALL_BLOCKS:
+            continue
+        if match["close"]:
+            here = _closed(tag, here)
+            continue
+        if here.tag == "p" or (here.tag == tag and tag in SMALL_BLOCKS):
+            here = here.parent
+        here.small["p"] = 0
+        opened = _opened(tag, match["rest"], here)
+        if tag in CONTAINERS or opened.marked:
+            here = opened
+            containers.append(here)
+        else:
+            here.small[tag] += 1
     if at < len(page):
         add(html.unescape(page[at:]))
     _judge(containers)
