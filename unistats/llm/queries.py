@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from unistats.llm import (
     archive,
     bpe,
+    collocations,
+    divergence,
     html_text,
     mixing,
     order_minhash,
@@ -118,3 +120,13 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
         toxicity.score_column(toxicity_scorer(spark, tables), F.col("text")).alias("score"),
     )
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which terms set each apart."""
+    return divergence.source_divergence(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(spark.read.parquet(f"{tables}/documents.parquet"))
