@@ -13,6 +13,7 @@ from unistats.llm import (
     collocations,
     divergence,
     html_text,
+    language_model,
     mixing,
     order_minhash,
     personal_data,
@@ -130,3 +131,8 @@ def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from four fifths of them."""
+    return language_model.text_scores(spark.read.parquet(f"{tables}/documents.parquet"))
