@@ -40,9 +40,13 @@ def text_terms(text: bytes) -> list[bytes]:
 
 
 def _share(count: Column, size: Column, terms: Column) -> Column:
-    """A term's share of a source with ``size`` uses of ``terms`` kept terms; one use more is given to each term."""
-    part = (count + 1).cast("decimal(20,0)") * F.lit(SHARE_UNITS)
-    return whole_quotient(part, (size + terms).cast("decimal(20,0)")) + 1
+    """A term's share of a source with ``size`` uses of ``terms`` kept terms; one use more is given to each term.
+
+    The units are multiplied in as two factors, so that counts up to 10^14 stay within 64 bits.
+    """
+    first, second = SHARE_UNITS // 32_000, 32_000
+    part, whole = (count + 1) * F.lit(first), size + terms
+    return whole_quotient(part, whole) * second + whole_quotient(part % whole * second, whole) + 1
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -163,12 +167,14 @@ def source_divergence(docs: DataFrame, top_terms: int = 200, min_docs: int = 3)
     )
     known = rows.join(by_lang, "lang")
 
+    def found(use: Column) -> Column:
+        return F.struct(F.col("known")[use["source"]].alias("own"), use["n"].alias("n"))
+
     def placed(use: Column) -> Column:
-        own = F.col("known")[use["source"]]
-        share = _share(use["n"], own["size"], F.col("terms"))
-        return F.struct(own["place"].cast("long").alias("place"), share.alias("share"), own["zero"].cast("long").alias("zero"))
+        own = use["own"]
+        return F.struct(own["place"].cast("long").alias("place"), _share(use["n"], own["size"], F.col("terms")).alias("share"), own["zero"].cast("long").alias("zero"))
 
-    path = F.sort_array(F.transform("uses", placed))
+    path = F.sort_array(F.transform(F.transform("uses", found), placed))
     paths = saved(known.select("lang", path.alias("path")).groupBy("lang", "path").agg(F.count(F.lit(1)).alias("terms")), "paths")
     both = _tree_corrections(paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path"))
 
@@ -203,7 +209,7 @@ def source_divergence(docs: DataFrame, top_terms: int = 200, min_docs: int = 3)
     usual = _share(F.col("total"), F.col("lang_size"), F.col("terms"))
     telling = (
         known.select("lang", "term", usual.alias("usual"), "terms", "known", F.explode("uses").alias("use"))
-        .select("lang", F.col("use.source").alias("source"), F.col("term").alias("item"), "usual", placed(F.col("use"))["share"].alias("own"))
+        .select("lang", F.col("use.source").alias("source"), F.col("term").alias("item"), "usual", placed(found(F.col("use")))["share"].alias("own"))
         .where("own > usual")
         .select("lang", "source", F.lit("term").alias("part"), "item", _distance(F.col("own"), F.col("usual")).alias("value"))
         .withColumn("rank", F.row_number().over(order))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A task passes its counts on when it holds so many different words.
-MOST_HELD = 600_000
+MOST_HELD = 300_000
 
 
 def word_counts(texts: DataFrame, words: Callable[[bytes], list[bytes]]) -> DataFrame:
@@ -33,7 +33,7 @@ def word_counts(texts: DataFrame, words: Callable[[bytes], list[bytes]]) -> Data
             uses.clear()
 
         held = 0
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             columns = [column.to_pylist() for column in batch.columns]
             for *key, text in zip(*columns, strict=True):
                 found = words(text or b"")
