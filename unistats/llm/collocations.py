@@ -78,11 +78,12 @@ def block_phrases(ids: np.ndarray, words: int, most_words: int) -> Iterator[tupl
 
 
 def phrase_counts(texts: DataFrame, most_words: int = 3) -> DataFrame:
-    """(lang, phrase, words, n): uses of all phrases of up to ``most_words`` words in ``texts`` (lang, text).
+    """(lang, phrase, n): uses of all phrases of up to ``most_words`` words in ``texts`` (lang, text).
 
-    The row with a null phrase counts all words of its language.
+    The row with an empty phrase counts all words of its language. Language and
+    phrase travel as one value with a tab between them, which keeps the shuffle small.
     """
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("n", pa.int64())])
+    names = ["key", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = _Numbers({b".": 0}), {}, 0
@@ -91,15 +92,14 @@ def phrase_counts(texts: DataFrame, most_words: int = 3) -> DataFrame:
             words = pa.array(list(numbers), pa.binary())
             for lang, ids in held.items():
                 ids = np.concatenate(ids)
-                yield pa.RecordBatch.from_pylist([{"lang": lang, "n": int(np.count_nonzero(ids))}], schema)
+                start = pa.scalar(lang.encode() + b"\t", pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([start.as_py()], pa.binary()), pa.array([np.count_nonzero(ids)], pa.int64())], names)
                 for parts, counts in block_phrases(ids, len(numbers), most_words):
                     for a in range(0, len(counts), _ROWS):
                         own = slice(a, a + _ROWS)
                         phrase = pc.binary_join_element_wise(*(words.take(pa.array(p[own])) for p in parts), pa.scalar(b" ", pa.binary()))
-                        n = len(phrase)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(pa.scalar(lang, pa.string()), n), phrase, pa.array(np.full(n, len(parts), np.int32)), pa.array(counts[own])], schema=schema
-                        )
+                        key = pc.binary_join_element_wise(start, phrase, pa.scalar(b"", pa.binary()))
+                        yield pa.RecordBatch.from_arrays([key, pa.array(counts[own])], names)
 
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -112,9 +112,11 @@ def phrase_counts(texts: DataFrame, most_words: int = 3) -> DataFrame:
                     numbers, held, size = _Numbers({b".": 0}), {}, 0
         yield from counted()
 
-    found = texts.select("lang", F.col("text").cast("binary")).mapInArrow(run, "lang string, phrase binary, words int, n long")
+    found = texts.select("lang", F.col("text").cast("binary")).mapInArrow(run, "key binary, n long")
     # Blocks hold each phrase once, so counts are only added up after the shuffle.
-    return found.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"))
+    total = found.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).withColumn("key", F.col("key").cast("string"))
+    phrase = F.substring_index("key", "\t", -1)
+    return total.select(F.expr("left(key, char_length(key) - char_length(substring_index(key, '\t', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "n")
 
 
 def _score(both: Column, left: Column, right: Column) -> Column:
@@ -134,12 +136,12 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 10, most_wor
     """
     folder = work_dir(docs.sparkSession, "phrase_counts")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = phrase_counts(texts, most_words).where((F.col("n") >= min_count) | F.col("phrase").isNull())
-    counts.withColumn("phrase", F.col("phrase").cast("string")).write.parquet(folder)
+    counts = phrase_counts(texts, most_words).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    counts.write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
 
-    single = counts.where(F.col("phrase").isNotNull()).select("lang", F.col("phrase").alias("part"), F.col("n").alias("uses"))
-    phrases = counts.where("words > 1").select("lang", "phrase", F.split("phrase", " ").alias("parts"), F.col("n").alias("a"))
+    single = counts.where("phrase <> ''").select("lang", F.col("phrase").alias("part"), F.col("n").alias("uses"))
+    phrases = counts.where(F.contains("phrase", F.lit(" "))).select("lang", "phrase", F.split("phrase", " ").alias("parts"), F.col("n").alias("a"))
 
     def joined(start, length) -> Column:
         return F.array_join(F.slice("parts", start, length), " ")
@@ -162,5 +164,5 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 10, most_wor
     best = top_k_per_group(
         alone.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"), ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], top
     )
-    totals = counts.where(F.col("phrase").isNull()).select("lang", "n")
+    totals = counts.where("phrase = ''").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
