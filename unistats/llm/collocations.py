@@ -27,7 +27,7 @@ from unistats.operators.relational import top_k_per_group
 from unistats.session import work_dir
 
 #: A task counts the phrases of so many words at a time.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 6_000_000
 _ROWS = 200_000
 #: All marks that end a piece of text become full stops.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
@@ -49,12 +49,12 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def block_phrases(ids: np.ndarray, words: int, most_words: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """(the words' numbers by position, counts) of all phrases of each length in ``ids``.
+    """(the words' numbers by position, counts) of all phrases in ``ids``, by length and in parts of ``_ROWS``.
 
     Numbers are below ``words``, and 0 stands between pieces of text.
     """
     at = np.flatnonzero(ids)
-    keys, known = ids[at], []
+    keys, known = ids[at].astype(np.int64), []
     for length in range(1, most_words + 1):
         if length > 1:
             inside = at + length - 1 < len(ids)
@@ -67,14 +67,15 @@ def block_phrases(ids: np.ndarray, words: int, most_words: int) -> Iterator[tupl
                 known.append((length - 1, begun))
             keys = keys * words + ids[at + length - 1]
         found, counts = _runs(keys)
-        parts, left = [], found
-        for place in range(length - 1, 0, -1):
-            left, last = np.divmod(left, words)
-            parts.append(last)
-            for size, begun in known:
-                if size == place:
-                    left = begun[left]
-        yield [left, *reversed(parts)], counts
+        for start in range(0, len(found), _ROWS):
+            parts, left = [], found[start : start + _ROWS]
+            for place in range(length - 1, 0, -1):
+                left, last = np.divmod(left, words)
+                parts.append(last)
+                for size, begun in known:
+                    if size == place:
+                        left = begun[left]
+            yield [left, *reversed(parts)], counts[start : start + _ROWS]
 
 
 def phrase_counts(texts: DataFrame, most_words: int = 3) -> DataFrame:
@@ -95,17 +96,15 @@ def phrase_counts(texts: DataFrame, most_words: int = 3) -> DataFrame:
                 start = pa.scalar(lang.encode() + b"\t", pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([start.as_py()], pa.binary()), pa.array([np.count_nonzero(ids)], pa.int64())], names)
                 for parts, counts in block_phrases(ids, len(numbers), most_words):
-                    for a in range(0, len(counts), _ROWS):
-                        own = slice(a, a + _ROWS)
-                        phrase = pc.binary_join_element_wise(*(words.take(pa.array(p[own])) for p in parts), pa.scalar(b" ", pa.binary()))
-                        key = pc.binary_join_element_wise(start, phrase, pa.scalar(b"", pa.binary()))
-                        yield pa.RecordBatch.from_arrays([key, pa.array(counts[own])], names)
+                    phrase = pc.binary_join_element_wise(*(words.take(pa.array(p)) for p in parts), pa.scalar(b" ", pa.binary()))
+                    key = pc.binary_join_element_wise(start, phrase, pa.scalar(b"", pa.binary()))
+                    yield pa.RecordBatch.from_arrays([key, pa.array(counts)], names)
 
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 found = (text or b"").lower().translate(_ENDS).replace(b".", b" . ").split()
                 found.append(b".")
-                held.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
+                held.setdefault(lang, []).append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
                 size += len(found)
                 if size >= BLOCK_WORDS:
                     yield from counted()

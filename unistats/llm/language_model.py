@@ -32,9 +32,9 @@ UNIT_WORDS = 1024
 GROUPS = 64
 #: Frequent words, of up to ``LONGEST`` bytes, whose counts every task holds.
 TABLE_WORDS, LONGEST = 1 << 18, 64
-ROUNDS = 3
+ROUNDS = 2
 #: A task reads texts of so many words at a time.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 #: The word that ends every text; no other is empty.
 END = b""
 
@@ -78,8 +78,16 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """The vocabulary of a table of (word, n)."""
     is_end, short = F.col("word") == F.lit(END), F.octet_length("word") <= LONGEST
     tokens, kinds, ends = counts.agg(F.sum("n"), F.count("n"), F.sum(F.when(is_end, F.col("n")))).first()
-    top = counts.where(short & ~is_end).orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect()
-    words, n = [END, *(bytes(r.word) for r in top)], np.array([ends or 0, *(r.n for r in top)], np.int64)
+    # The table takes all words from some count on; counts are told apart by sixteenths of their powers of two.
+    size, named = F.floor(F.log2("n") * 16), counts.where(short & ~is_end)
+    least, held = math.inf, 0
+    for row in sorted(named.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > TABLE_WORDS:
+            break
+        least = row["size"]
+    top = sorted((-r.n, bytes(r.word)) for r in named.where(size >= least).collect())
+    words, n = [END, *(word for _, word in top)], np.array([ends or 0, *(-uses for uses, _ in top)], np.int64)
     groups = np.full(GROUPS, 0.5)
     for group, uses in counts.where(~is_end).groupBy(_group_column(F.col("word"))).agg(F.sum(F.col("n") + 0.5)).collect():
         groups[group] += uses

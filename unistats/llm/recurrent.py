@@ -29,7 +29,7 @@ def _side_by_side(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, list
     Lanes come in order of falling length. Fewer are used where one text is most of the whole.
     """
     total, longest = sum(map(len, texts)), max(map(len, texts))
-    lanes = max(1, min(lanes, len(texts), 2 * total // longest))
+    lanes = max(1, min(lanes, len(texts), 4 * total // longest))
     loads, places = [(0, lane) for lane in range(lanes)], [(0, 0)] * len(texts)
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
         load, lane = loads[0]
