@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tests.fixtures import results
 from unistats.operators import feed
 from unistats.streaming import feed as streams
+from unistats.streaming import windows
+from unistats.streaming.tables import PartedTable
 
 
 def T(day, hour=0):
@@ -95,8 +98,9 @@ def test_daily_windows_count_on_time_adds(spark, scratch):
     source = f"{scratch}/feed"
     _write_files(spark, source, FILES)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    streams.start_daily_windows(spark, f"{source}/*/*.parquet", out, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, streams.read_daily_windows(spark, out).collect()))
+    windows.start_daily_windows(spark, f"{source}/*/*.parquet", out, ck, max_files_per_trigger=1).awaitTermination()
+    windows.emit_open_windows(spark, out)
+    got = sorted(map(tuple, windows.read_daily_windows(spark, out).collect()))
     assert got == [
         (dt.date(2023, 6, 1), "a", 3, 26 / 3),
         (dt.date(2023, 6, 1), "c", 1, 9.0),
@@ -122,7 +126,70 @@ def test_messages_far_out_of_order_are_kept_once(spark, scratch):
     source, once = f"{scratch}/feed/*/*.parquet", {"max_files_per_trigger": 1}
     streams.start_result_dedup(spark, source, f"{scratch}/a", f"{scratch}/ca", **once).awaitTermination()
     assert sorted(r.result_id for r in streams.read_deduplicated_results(spark, f"{scratch}/a").collect()) == [1, 2, 3, 4]
-    streams.start_daily_windows(spark, source, f"{scratch}/b", f"{scratch}/cb", **once).awaitTermination()
-    windows = {(str(r.day), r.n_results) for r in streams.read_daily_windows(spark, f"{scratch}/b").collect()}
-    assert windows == {("2024-05-01", 1), ("2024-01-01", 2)}
+    windows.start_daily_windows(spark, source, f"{scratch}/b", f"{scratch}/cb", **once).awaitTermination()
+    windows.emit_open_windows(spark, f"{scratch}/b")
+    assert {(str(r.day), r.n_results) for r in windows.read_daily_windows(spark, f"{scratch}/b").collect()} == {("2024-05-01", 1), ("2024-01-01", 2)}
     assert streams.read_deduplicated_results(spark, f"{scratch}/none").count() == 0
+
+
+def test_windows_are_emitted_when_closed_corrected_and_at_the_end(spark, scratch):
+    """Made-up messages: one window closes, is corrected by a row that still counts, and another stays open."""
+
+    def message(number, held, recorded):
+        return (number, "s", "a", "1", str(5 + number), "add", held, recorded, "SO-01")
+
+    def day(month, n):
+        return dt.datetime(2024, month, n, 12, tzinfo=dt.timezone.utc)
+
+    files = [
+        [message(1, day(1, 1), day(1, 3))],
+        [message(2, day(3, 1), day(3, 2))],
+        [message(3, day(1, 1), day(1, 20)), message(1, day(1, 1), day(1, 3))],
+        [message(4, day(3, 1), day(3, 3))],
+    ]
+
+    def run(n):
+        for i, rows in enumerate(files[:n]):
+            results(spark, rows).coalesce(1).write.mode("ignore").parquet(f"{scratch}/feed/{i}")
+        windows.start_daily_windows(spark, f"{scratch}/feed/*/*.parquet", f"{scratch}/o", f"{scratch}/c", max_files_per_trigger=1).awaitTermination()
+        return sorted((r.batch_id, r.at_end, str(r.day), r.n_results, r.avg_grade) for r in windows.emitted_windows(spark, f"{scratch}/o").collect())
+
+    assert run(1) == []
+    closed = (1, False, "2024-01-01", 1, 6.0)
+    assert run(2) == [closed]
+    corrected = (2, False, "2024-01-01", 2, 7.0)
+    assert run(3) == [closed, corrected]
+    windows.emit_open_windows(spark, f"{scratch}/o")
+    open_one = (2, True, "2024-03-01", 1, 7.0)
+    assert run(4) == [closed, corrected, open_one]
+    windows.emit_open_windows(spark, f"{scratch}/o")
+    last = {(str(r.day), r.n_results, r.avg_grade) for r in windows.read_daily_windows(spark, f"{scratch}/o").collect()}
+    assert last == {("2024-01-01", 2, 7.0), ("2024-03-01", 2, 8.0)}
+
+
+def test_tables_of_very_many_parts_keep_two_versions(spark, scratch):
+    parts = list(range(2000))
+    table = PartedTable(spark, f"{scratch}/t", "value BIGINT")
+    for batch in range(4):
+        touched = parts if batch == 0 else parts[:3]
+        rows = spark.range(len(touched)).selectExpr(f"id + {batch} AS value", "CAST(id AS INT) AS part")
+        table.replace(rows, touched, batch)
+    assert table.read().count() == 2000
+    assert sorted(r.value for r in table.read([0, 1, 2]).collect()) == [3, 4, 5]
+    assert sorted(r.value for r in table.read([0, 1, 1900], before=3).collect()) == [2, 3, 1900]
+    table.replace(spark.createDataFrame([(9, 0)], "value BIGINT, part INT"), [0], 3)
+    # The batch that ran again replaced its own attempt: parts 1 and 2 are as the batch before left them.
+    assert sorted(r.value for r in table.read([0, 1, 2]).collect()) == [3, 4, 9]
+    assert len(os.listdir(f"{scratch}/t/rows/part=0")) == 2
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, scratch):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100000")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id AS value", "CAST(id % 50 = 0 AS INT) AS part")
+        PartedTable(spark, f"{scratch}/t", "value BIGINT").replace(rows, [0, 1], 0)
+    finally:
+        spark.conf.set(name, before)
+    assert len([f for f in os.listdir(f"{scratch}/t/rows/part=0/slot=0") if f.endswith(".parquet")]) > 3

@@ -18,6 +18,7 @@ from unistats.plans.publications import records
 from unistats.session import work_dir
 from unistats.sources.tables import read_exam_results, table_path
 from unistats.streaming import feed as streams
+from unistats.streaming import windows
 
 
 def exam_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +156,8 @@ def stream_best_average_subjects(spark: SparkSession, tables_dir: str, min_exams
 
 
 def daily_sittings_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Results and mean grade per subject and exam day, in closing event-time windows."""
+    """Results and mean grade per subject and exam day, in event-time windows that close after a grace period."""
     root = work_dir(spark, "daily_sittings_by_subject")
-    query = streams.start_daily_windows(spark, feed_source(tables_dir), f"{root}/out", f"{root}/checkpoint")
-    query.awaitTermination()
-    return streams.read_daily_windows(spark, f"{root}/out")
+    windows.start_daily_windows(spark, feed_source(tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    windows.emit_open_windows(spark, f"{root}/out")
+    return windows.read_daily_windows(spark, f"{root}/out")

@@ -12,43 +12,36 @@ resumes where it left off; outputs are written so that replaying a micro-batch
 
 Current grades are a table of each sitting's last message, cut into parts by
 subject and term. A batch reads the parts it touches, applies its messages and
-writes these parts anew; readers take the newest version of every part.
-Annulled sittings stay in the table, so that older news cannot revive them, and
-are left out on reading. Statistics are then refreshed for the (subject, term)
-groups that the batch touched.
+writes these parts anew. Annulled sittings stay in the table, so that older news
+cannot revive them, and are left out on reading. Statistics are kept in a table
+with the same parts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from unistats.operators import feed
 from unistats.operators.relational import top_with_ties
 from unistats.sources.tables import EXAM_RESULTS_SCHEMA
+from unistats.streaming.tables import PartedTable, read_written, utc_day, write_batch
 
 GRADE_COLUMNS = [*feed.SITTING_KEY, "recorded_at", "result_id", "action", "grade"]
 GRADES_SCHEMA = (
     "student STRING, subject STRING, term STRING, held_at TIMESTAMP, recorded_at TIMESTAMP, "
-    "result_id BIGINT, action STRING, grade INT, part INT, batch_id BIGINT"
+    "result_id BIGINT, action STRING, grade INT"
 )
 STATS_SCHEMA = (
-    "subject STRING, term STRING, n_sittings BIGINT, sum_grade BIGINT, max_grade INT, min_grade INT, "
-    "avg_grade DOUBLE, batch_id BIGINT"
+    "subject STRING, term STRING, n_sittings BIGINT, sum_grade BIGINT, max_grade INT, min_grade INT, avg_grade DOUBLE"
 )
 QUARANTINE_SCHEMA = "result_id BIGINT, action STRING, reason STRING, recorded_at TIMESTAMP, batch_id BIGINT"
 HISTORY_COLUMNS = ["result_id", *feed.SITTING_KEY, "action", "grade", "recorded_at"]
 HISTORY_SCHEMA = (
     "result_id BIGINT, student STRING, subject STRING, term STRING, held_at TIMESTAMP, action STRING, grade INT, "
-    "recorded_at TIMESTAMP, valid_to TIMESTAMP, part INT, batch_id BIGINT"
+    "recorded_at TIMESTAMP, valid_to TIMESTAMP"
 )
-#: Microseconds of a day.
-_DAY = 86_400_000_000
 #: Deduplicated messages are stored by periods of so many days, to keep files large.
 _PERIOD_DAYS = 30
 
@@ -61,56 +54,33 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _start(writer, checkpoint: str, available_now: bool, output: str | None = None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool, output: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(output) if output else writer.start()
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch under ``batch_id=<n>``, replacing an earlier attempt of it."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*extra_partitions, "batch_id")
-        .parquet(path)
-    )
-
-
-def _utc_day(moment: str) -> F.Column:
-    """Days since 1970 in UTC, whatever the session's time zone; -1 for null."""
-    return F.coalesce(F.floor(F.unix_micros(moment) / _DAY), F.lit(-1)).cast("int")
-
-
-def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table that a stream writes; empty if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def stored_results(spark: SparkSession, path: str) -> DataFrame:
+    """Messages written by :func:`append_new_results`, with their ``period`` and ``batch_id``."""
+    return read_written(spark, path, f"{EXAM_RESULTS_SCHEMA}, period int, batch_id long")
 
 
-def _stored_results(spark: SparkSession, path: str) -> DataFrame:
-    """Messages written by :func:`_append_new_results`."""
-    return _read_written(spark, path, f"{EXAM_RESULTS_SCHEMA}, recorded_period int, batch_id long")
+def period_of(day: Column) -> Column:
+    """The period under which messages of a day are stored."""
+    return F.floor(day / _PERIOD_DAYS).cast("int")
 
 
-def _append_new_results(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Add the messages of a batch that ``path`` does not hold yet.
+def append_new_results(batch: DataFrame, path: str, batch_id: int, by: str = "recorded_at") -> None:
+    """Add the messages of a batch that ``path`` does not hold yet, stored by periods of the time ``by``.
 
-    Copies of a message carry the same ``recorded_at``, so only the
-    periods that the batch touches are searched. A batch that runs again replaces its own rows.
+    Copies of a message carry the same times, so only the periods that the batch
+    touches are searched. A batch that runs again replaces its own rows.
     """
-    new = batch.dropDuplicates(["result_id"]).withColumn("recorded_period", F.floor(_utc_day("recorded_at") / _PERIOD_DAYS).cast("int"))
-    periods = [row.recorded_period for row in new.select("recorded_period").distinct().collect()]
-    held = _stored_results(batch.sparkSession, path).where(
-        F.col("recorded_period").isin(periods) & (F.col("batch_id") < batch_id)
-    )
-    fresh = new.join(held.select("recorded_period", "result_id"), ["recorded_period", "result_id"], "left_anti")
-    _write_batch_partition(fresh, path, batch_id, ("recorded_period",))
+    new = batch.dropDuplicates(["result_id"]).withColumn("period", period_of(utc_day(by)))
+    periods = [row.period for row in new.select("period").distinct().collect()]
+    held = stored_results(batch.sparkSession, path).where(F.col("period").isin(periods) & (F.col("batch_id") < batch_id))
+    fresh = new.join(held.select("period", "result_id"), ["period", "result_id"], "left_anti")
+    write_batch(fresh, path, batch_id, "period")
 
 
 def start_result_dedup(
@@ -123,35 +93,26 @@ def start_result_dedup(
 ) -> StreamingQuery:
     """Append each distinct result_id of the feed exactly once to ``output``, however late it arrives."""
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: _append_new_results(batch, output, number))
-    return _start(writer, checkpoint, available_now)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: append_new_results(batch, output, number))
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_deduplicated_results(spark: SparkSession, output: str) -> DataFrame:
     """The committed output of :func:`start_result_dedup`."""
-    return _stored_results(spark, output).drop("recorded_period", "batch_id")
-
-
-def _newest_parts(table: DataFrame) -> DataFrame:
-    """The newest version of every part; only their files are read."""
-    versions = table.groupBy("part").agg(F.max("batch_id").alias("batch_id")).collect()
-    newest = ((F.col("part") == v.part) & (F.col("batch_id") == v.batch_id) for v in versions)
-    return table.where(reduce(or_, newest, F.lit(False)))
+    return stored_results(spark, output).drop("period", "batch_id")
 
 
 def read_current_grades(spark: SparkSession, grades: str) -> DataFrame:
     """The current grade of every sitting, from the table kept by :func:`start_current_grades`."""
-    return feed.present_sittings(_newest_parts(_read_written(spark, grades, GRADES_SCHEMA)))
+    return feed.present_sittings(PartedTable(spark, grades, GRADES_SCHEMA).read())
 
 
-def stats_from_current(current: DataFrame) -> DataFrame:
-    """Per (subject, term): sittings, grade sum, highest, lowest and mean current grade."""
-    return current.groupBy("subject", "term").agg(
-        F.count(F.lit(1)).alias("n_sittings"),
-        F.sum("grade").cast("bigint").alias("sum_grade"),
-        F.max("grade").alias("max_grade"),
-        F.min("grade").alias("min_grade"),
-        (F.sum("grade") / F.count(F.lit(1))).cast("double").alias("avg_grade"),
+def _stats_of_parts(latest: DataFrame) -> DataFrame:
+    """Per (subject, term): sittings, grade sum, highest, lowest and mean current grade; those without sittings too."""
+    n, grade = F.count(F.when(F.col("action") != "void", 1)), F.when(F.col("action") != "void", F.col("grade"))
+    return latest.groupBy("part", "subject", "term").agg(
+        n.alias("n_sittings"), F.sum(grade).cast("bigint").alias("sum_grade"),
+        F.max(grade).alias("max_grade"), F.min(grade).alias("min_grade"), F.avg(grade).alias("avg_grade"),
     )
 
 
@@ -181,25 +142,24 @@ def start_current_grades(
         judged = feed.one_copy_per_result(batch).withColumn("reason", feed.feed_problem()).persist()
         try:
             bad = judged.where(F.col("reason").isNotNull()).select("result_id", "action", "reason", "recorded_at")
-            _write_batch_partition(bad, quarantine, batch_id)
+            write_batch(bad, quarantine, batch_id)
             good = judged.where(F.col("reason").isNull()).withColumn("grade", F.col("grade_text").try_cast("int"))
             update_grades(good.select(*GRADE_COLUMNS), batch_id)
         finally:
             judged.unpersist()
 
     def update_grades(good: DataFrame, batch_id: int) -> None:
-        session = good.sparkSession
         touched = [row.part for row in good.select(part.alias("part")).distinct().collect()]
-        earlier = _read_written(session, grades, GRADES_SCHEMA).where(
-            (F.col("batch_id") < batch_id) & F.col("part").isin(touched)
-        )
-        latest = feed.latest_events(_newest_parts(earlier).select(*GRADE_COLUMNS).unionByName(good))
-        _write_batch_partition(latest.withColumn("part", part).repartition("part"), grades, batch_id, ("part",))
+        if not touched:
+            return
+        table = PartedTable(good.sparkSession, grades, GRADES_SCHEMA)
+        latest = feed.latest_events(table.read(touched, before=batch_id).select(*GRADE_COLUMNS).unionByName(good))
+        table.replace(latest.withColumn("part", part), touched, batch_id)
         if refresh_stats:
-            written = _read_written(session, grades, GRADES_SCHEMA).where(F.col("batch_id") == batch_id)
-            _write_batch_partition(_touched_stats(written, good), stats, batch_id)
+            fresh = _stats_of_parts(table.read(touched))
+            PartedTable(good.sparkSession, stats, STATS_SCHEMA).replace(fresh, touched, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
 
 
 def start_grade_history(
@@ -223,41 +183,30 @@ def start_grade_history(
         good = feed.good_results(batch).select(*HISTORY_COLUMNS, part.alias("part")).persist()
         try:
             touched = [row.part for row in good.select("part").distinct().collect()]
-            earlier = _read_written(batch.sparkSession, history, HISTORY_SCHEMA).where(
-                (F.col("batch_id") < batch_id) & F.col("part").isin(touched)
-            )
-            known = _newest_parts(earlier).select(*HISTORY_COLUMNS, "part").unionByName(good).distinct()
-            _write_batch_partition(feed.with_end(known).repartition("part"), history, batch_id, ("part",))
+            if touched:
+                table = PartedTable(batch.sparkSession, history, HISTORY_SCHEMA)
+                known = table.read(touched, before=batch_id).select(*HISTORY_COLUMNS, "part").unionByName(good).distinct()
+                table.replace(feed.with_end(known), touched, batch_id)
         finally:
             good.unpersist()
 
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
 
 
 def read_grade_history(spark: SparkSession, history: str) -> DataFrame:
     """Every grade of every sitting with its time of validity, from the table kept by :func:`start_grade_history`."""
-    return feed.grade_versions(_newest_parts(_read_written(spark, history, HISTORY_SCHEMA)))
-
-
-def _touched_stats(latest: DataFrame, good: DataFrame) -> DataFrame:
-    """Statistics of every (subject, term) in ``good``; those without sittings left have count 0."""
-    groups = good.select("subject", "term").distinct()
-    fresh = stats_from_current(feed.present_sittings(latest))
-    return groups.join(fresh, ["subject", "term"], "left").fillna(0, ["n_sittings", "sum_grade"])
+    return feed.grade_versions(PartedTable(spark, history, HISTORY_SCHEMA).read())
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Quarantined messages written by :func:`start_current_grades`, one row per result_id."""
-    return _read_written(spark, quarantine, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["result_id"])
+    return read_written(spark, quarantine, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["result_id"])
 
 
 def latest_grade_stats(spark: SparkSession, stats: str) -> DataFrame:
-    """The statistics table: the latest row per (subject, term), empty groups removed."""
-    rows = _read_written(spark, stats, STATS_SCHEMA)
-    last = rows.groupBy("subject", "term").agg(F.max("batch_id").alias("batch_id"))
-    current = rows.join(last, on=["subject", "term", "batch_id"], how="left_semi")
-    return current.where(F.col("n_sittings") > 0).select(
+    """The statistics table without (subject, term) groups whose sittings were all annulled."""
+    return PartedTable(spark, stats, STATS_SCHEMA).read().where("n_sittings > 0").select(
         "subject", "term", "n_sittings", "max_grade", "min_grade", "avg_grade", "sum_grade"
     )
 
@@ -268,34 +217,3 @@ def best_average_from_stats(stats: DataFrame, min_exams: int = 3000) -> DataFram
         F.sum("n_sittings").alias("_n"), (F.sum("sum_grade") / F.sum("n_sittings")).cast("double").alias("avg_grade")
     )
     return top_with_ties(per_subject.where(F.col("_n") >= min_exams), "avg_grade").select("subject", "avg_grade")
-
-
-def start_daily_windows(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    grace_days: int = 30,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Collect the messages that count for one-day windows over the exam time.
-
-    Only good ``add`` messages count. A message is late, and not counted, when it
-    was recorded more than ``grace_days`` after the end of its UTC day, whatever
-    else has arrived before it. :func:`read_daily_windows` sums up the windows.
-    """
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
-    good = stream.where(feed.feed_problem().isNull() & (F.col("action") == "add"))
-    on_time = good.where(F.unix_micros("recorded_at") <= (_utc_day("held_at") + 1 + grace_days) * F.lit(_DAY))
-    writer = on_time.writeStream.foreachBatch(lambda batch, number: _append_new_results(batch, output, number))
-    return _start(writer, checkpoint, available_now)
-
-
-def read_daily_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Results and mean grade of every (UTC day, subject) collected by :func:`start_daily_windows`."""
-    return (
-        _stored_results(spark, output)
-        .groupBy(F.date_from_unix_date(_utc_day("held_at")).alias("day"), "subject")
-        .agg(F.count(F.lit(1)).alias("n_results"), F.avg(F.col("grade_text").try_cast("int")).alias("avg_grade"))
-    )
