@@ -284,6 +284,15 @@ def test_fingerprints_follow_edits(spark):
     assert max(rows[i].near_next for i in range(1, 12)) < 0.05
 
 
+def test_fingerprints_of_short_texts_keep_the_order(spark):
+    words = [prose(20 + i, 30).split() for i in range(20)]
+    pairs = spark.createDataFrame([(" ".join(w), " ".join(w[15:] + w[:15])) for w in words], "text string, swapped string")
+    prints = order_minhash.with_fingerprint(order_minhash.with_fingerprint(pairs, "text", "one"), "swapped", "other")
+    alike = [r[0] for r in prints.select(order_minhash.likeness(F.col("one"), F.col("other"))).collect()]
+    # All word pairs but one are in both texts; what differs is their order.
+    assert sum(alike) / len(alike) < 0.45
+
+
 def test_near_pairs_equal_brute_force_on_fingerprints(spark):
     rng = random.Random(6)
     values = {rng.getrandbits(64) for _ in range(40)} | {0, (1 << 64) - 1}

@@ -76,7 +76,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, scratch):
     assert corpus_pipeline.drop_near_duplicates(spark, docs, tables).count() == 3
 
 
-def test_cells_stay_small_where_numbers_lie_in_clumps(spark):
+@pytest.mark.parametrize("most", [1024, 2])
+def test_cells_stay_small_where_numbers_lie_in_clumps(spark, monkeypatch, most):
+    monkeypatch.setattr(order_minhash, "MOST_QUANTILES", most)
     ids = spark.range(20_000).select(F.when(F.col("id") < 10, F.col("id") - (1 << 50)).when(F.col("id") > 19_990, F.col("id") + (1 << 50)).otherwise(F.col("id")).alias("doc_id"))
     docs = ids.withColumn("text", F.col("doc_id").cast("string"))
     rows, order = order_minhash.in_cells(docs)

@@ -2,9 +2,10 @@
 
 Every pair of neighbouring words is a k-mer; its repeats are numbered, so that
 they count as different. A hash deals the numbered k-mers to ``SKETCHES`` bins.
-From each bin the two smallest are kept in the order in which they stand in the
-text, and hashed together. Two texts agree in a bin if they share the smallest
-k-mers there and have them in the same order. Everything is DataFrame code.
+From each bin the two smallest are put in the order in which they stand in the
+text, and hashed together. A bin with only one, as most are in a short text, takes
+the smallest of the next bin in use for its second. Two texts agree in a bin if they share these
+k-mers and have them in the same order. Everything is DataFrame code.
 
 K-mers travel as 64-bit numbers: the upper bits hold the hash, the lower
 ``PLACE_BITS`` the place in the text.
@@ -21,7 +22,7 @@ SKETCH_BITS = 6
 PLACE_BITS = 26
 #: Rows whose successors are looked up in one task, on average.
 CELL_ROWS = 4096
-#: No cell holds more than about one part in so many of all rows, however their doc_ids lie.
+#: Rows are cut into so many equal parts at most, and each of these into as many again.
 MOST_QUANTILES = 1024
 
 
@@ -61,15 +62,10 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         return _with_place(F.xxhash64(_upper(kmer), _earlier_equals(kmers, kmer, at)), place)
 
     def tuple_hash(kmer: Column, at: Column) -> Column:
-        other = F.get(kmers, at + 1)
-        paired = F.coalesce(bin_of(other) == bin_of(kmer), F.lit(False))
+        other = F.coalesce(F.get(kmers, at + 1), F.get(kmers, F.lit(0)))
         place = F.lit((1 << PLACE_BITS) - 1)
         in_order = kmer.bitwiseAND(place) <= other.bitwiseAND(place)
-        hashed = (
-            F.when(~paired, F.xxhash64(_upper(kmer)))
-            .when(in_order, F.xxhash64(_upper(kmer), _upper(other)))
-            .otherwise(F.xxhash64(_upper(other), _upper(kmer)))
-        )
+        hashed = F.when(in_order, F.xxhash64(_upper(kmer), _upper(other))).otherwise(F.xxhash64(_upper(other), _upper(kmer)))
         first = ~F.coalesce(bin_of(F.get(kmers, at - 1)) == bin_of(kmer), F.lit(False))
         return F.when(first, F.shiftleft(bin_of(kmer), 26).bitwiseOR(F.shiftrightunsigned(hashed, 38)))
 
@@ -95,43 +91,53 @@ def printed(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
-def _cell_of(docs: DataFrame, named: int) -> Column:
-    """A number that never falls as doc_id grows and that few of the ``named`` rows share; null without a doc_id."""
+def _part_of(value: Column, edges: Column) -> Column:
+    """The last of the sorted ``edges`` that is not above ``value``, by number, found by halving steps."""
+    steps = F.array(*(F.lit(1 << bit) for bit in range(MOST_QUANTILES.bit_length() - 1, -1, -1)))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(edges, at + step) <= value, at + step).otherwise(at))
+
+
+def _with_cell(docs: DataFrame, named: int, unnamed: Column) -> DataFrame:
+    """Add a ``cell`` that never falls as doc_id grows and that few of the ``named`` rows share.
+
+    Quantiles over all rows give parts, and quantiles within each part give cells, so
+    these are even however doc_ids lie. Their list has ``MOST_QUANTILES`` rows at most.
+    """
     if not named:
-        return F.lit(None).cast("long")
+        return docs.withColumn("cell", unnamed.cast("long"))
     parts = min(MOST_QUANTILES, -(-named // CELL_ROWS))
-    per_part = -(-named // (parts * CELL_ROWS))
-    shares = [i / parts for i in range(parts + 1)]
-    edges = docs.agg(F.percentile_approx("doc_id", shares, 10 * MOST_QUANTILES)).first()[0]
-    doc_id, starts = F.col("doc_id"), F.array(*map(F.lit, edges[:-1]))
-    widths = F.array(*(F.lit(max(1, -(-(b - a) // per_part))) for a, b in zip(edges, edges[1:], strict=False)))
-    # Binary search for the last part that starts at or before doc_id.
-    steps = F.array(*(F.lit(1 << bit) for bit in range(parts.bit_length() - 1, -1, -1)))
-    part = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step) <= doc_id, at + step).otherwise(at)
-    )
-    within = F.floor((doc_id - F.get(starts, part)) / F.get(widths, part))
-    return F.when(doc_id.isNotNull(), part * per_part + F.greatest(F.lit(0), F.least(within, F.lit(per_part - 1))))
+    cells = min(MOST_QUANTILES, -(-named // (parts * CELL_ROWS)))
+
+    def quantiles(n: int) -> Column:
+        return F.percentile_approx("doc_id", [i / n for i in range(n)], 10 * MOST_QUANTILES)
+
+    edges = F.array(*map(F.lit, docs.agg(quantiles(parts)).first()[0]))
+    part = F.when(F.col("doc_id").isNotNull(), _part_of(F.col("doc_id"), edges))
+    if cells == 1:
+        return docs.withColumn("cell", F.coalesce(part, unnamed).cast("long"))
+    folder = work_dir(docs.sparkSession, "document_parts")
+    docs.select("doc_id", part.alias("part")).where("part IS NOT NULL").groupBy("part").agg(quantiles(cells).alias("edges")).write.parquet(folder)
+    within = docs.sparkSession.read.parquet(folder)
+    cell = F.col("part") * cells + _part_of(F.col("doc_id"), F.col("edges"))
+    return docs.withColumn("part", part).join(within, "part", "left").withColumn("cell", F.coalesce(cell, unnamed).cast("long")).drop("part", "edges")
 
 
 def in_cells(docs: DataFrame) -> tuple[DataFrame, Window]:
     """(cell, guest, doc_id, text) and the order in which each row's next document follows it.
 
-    Quantiles of doc_id, ``MOST_QUANTILES`` at most, cut its range into parts of
-    as many rows each, and these are cut evenly into cells of ``CELL_ROWS`` rows
-    on average. Rows without a doc_id come last and are dealt by their text. The
+    Quantiles of doc_id cut its range into cells of about ``CELL_ROWS`` rows. Rows without a doc_id come last and are dealt by their text. The
     first document of the next cell stands at the end of each cell as a guest,
     and the first of all documents at the end of the last cell.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n, named, low = docs.agg(F.count(F.lit(1)), F.count("doc_id"), F.min("doc_id")).first()
     unnamed = -1 - F.pmod(F.xxhash64("text"), F.lit(-(-(n - named) // CELL_ROWS) or 1))
-    cell = F.coalesce(_cell_of(docs, named), unnamed).cast("long")
+    docs = _with_cell(docs, named, unnamed)
     rank = F.struct(F.coalesce("doc_id", F.lit(low or 0)).alias("id"), F.xxhash64("text").alias("tie"))
 
     folder = work_dir(docs.sparkSession, "document_cells")
     order = Window.orderBy(F.desc("cell"))
-    docs.groupBy(cell.alias("cell")).agg(F.max(rank).alias("first")).select(
+    docs.groupBy("cell").agg(F.max(rank).alias("first")).select(
         "cell", "first", F.coalesce(F.lag("cell").over(order), F.min("cell").over(Window.partitionBy())).alias("before")
     ).write.parquet(folder)
     cells = docs.sparkSession.read.parquet(folder)
@@ -140,8 +146,7 @@ def in_cells(docs: DataFrame) -> tuple[DataFrame, Window]:
     places = F.array(F.struct(F.col("cell"), F.lit(False).alias("guest")))
     visit = F.array(F.struct(F.col("before").alias("cell"), F.lit(True).alias("guest")))
     rows = (
-        docs.withColumn("cell", cell)
-        .join(cells, "cell")
+        docs.join(cells, "cell")
         .select("doc_id", "text", F.explode(F.when(is_first, F.concat(places, visit)).otherwise(places)).alias("at"))
         .select("at.*", "doc_id", "text")
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from unistats.llm.rows import map_columns
+from unistats.session import work_dir
 
 LANES, BLOCK_STEPS = 256, 256
 SEGMENT_IDS = 4_000_000
@@ -224,18 +225,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     names = files.columns
 
     def documents(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for row in rows:
+        for *row, at in rows:
             coded = dict(zip(names, row, strict=True))
-            ids, at = decode_ids(coded), 0
+            ids, first = decode_ids(coded), 0
             for doc_id, n in zip(coded["doc_ids"], coded["doc_sizes"], strict=True):
-                yield coded["file_no"], coded["segment_no"], doc_id, at, ids[at : at + n].tobytes()
-                at += n
+                yield doc_id, at + first, ids[first : first + n].tobytes()
+                first += n
 
+    # One row per segment, saved so that Spark knows its size when it chooses how to join it.
     order = Window.orderBy("file_no", "segment_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select(
-        "file_no", "segment_no", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("segment_start")
-    )
-    found = map_columns(files, documents, "file_no int, segment_no int, doc_id long, at long, ids binary")
-    return found.join(F.broadcast(starts), ["file_no", "segment_no"]).select(
-        "doc_id", (F.col("segment_start") + F.col("at")).alias("start"), "ids"
-    )
+    starts = work_dir(spark, "segment_starts")
+    files.select("file_no", "segment_no", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("segment_start")).write.parquet(starts)
+    placed = files.join(spark.read.parquet(starts), ["file_no", "segment_no"]).select(*names, "segment_start")
+    return map_columns(placed, documents, "doc_id long, start long, ids binary")

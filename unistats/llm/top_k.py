@@ -22,6 +22,8 @@ from unistats.session import ensure_checkpoint_dir
 
 BLOCK_ROWS = 1 << 16
 QUERY_BLOCK = 512
+#: A block of vectors is copied once for about so many blocks of queries.
+QUERY_BLOCKS_PER_COPY = 4
 #: Bits of a component that the index and the rounded query keep.
 INDEX_BITS, QUERY_BITS = 7, 6
 BLOCKS = "block long, width int, vec_ids binary, parts binary"
@@ -168,15 +170,19 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     score), ties to the smaller vec_id. A query meets vectors of its own length
     and another vec_id; one without any has no row. A repeated query has its k
     rows each time, and a repeated vector counts each time. Products must fit 64 bits.
-    Every block of queries meets every block of vectors in a task of its own
-    choosing; each pair returns k rows per query at most.
+    Every block of queries meets every block of vectors, a few at a time under a key
+    of their own, so pairs spread over all tasks; each returns k rows per query at most.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     indexed = _blocks(vectors, BLOCK_ROWS).checkpoint()
     asked = _blocks(queries, QUERY_BLOCK).checkpoint()
     asked = asked.select(*(F.col(c).alias(f"q_{c}") for c in asked.columns))
-    places = indexed.select("block", F.col("width").alias("q_width"))
-    met = asked.join(places, "q_width").join(indexed.drop("width"), "block")
+    copies = max(1, -(-asked.count() // QUERY_BLOCKS_PER_COPY))
+    # Blocks of equal width are paired by their numbers alone; they are moved only to where their pair belongs.
+    grid = asked.select("q_block", F.col("q_width").alias("width")).join(indexed.select("block", "width"), "width").drop("width")
+    placed = grid.join(asked, "q_block").withColumn("copy", F.pmod(F.xxhash64("q_block"), F.lit(copies)).cast("int"))
+    copied = indexed.drop("width").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    met = placed.join(copied, ["block", "copy"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, slices = None, None
