@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from unistats.operators import grades as gr
 from unistats.plans import analytics as A
 from unistats.plans import exams as E
 from unistats.plans import publications as P
@@ -88,6 +91,22 @@ def test_frequent_subject_sets_are_downward_closed(spark, sf001):
                 assert found[subset] >= n
 
 
+def test_frequent_subject_sets_equal_a_count_of_all_sets(spark):
+    rng = random.Random(3)
+    baskets = [{s for s in "abcdef" if rng.random() < 0.5} for _ in range(80)]
+    rows = [(f"s{i}", subject) for i, basket in enumerate(baskets) for subject in sorted(basket) * 2]
+    n = sum(map(bool, baskets))
+    want = {}
+    for size in range(1, 7):
+        for subjects in combinations("abcdef", size):
+            shared = sum(basket >= set(subjects) for basket in baskets)
+            if shared / n >= 0.1:
+                want[subjects] = shared
+    found = gr.frequent_subject_sets(spark.createDataFrame(rows, "student string, subject string"), 0.1).collect()
+    assert {tuple(r.subjects): r.n_students for r in found} == want
+    assert len(found) == len(want) and max(map(len, want)) >= 3
+
+
 def test_grade_prediction_beats_subject_means(spark, sf001):
     report = A.grade_prediction_report(spark, sf001).first()
     assert report.n_heldout > 0

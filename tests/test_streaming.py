@@ -7,6 +7,7 @@ import os
 
 from tests.fixtures import results
 from unistats.operators import feed
+from unistats.plans import feed as jobs
 from unistats.streaming import feed as streams
 from unistats.streaming import windows
 from unistats.streaming.tables import PartedTable
@@ -72,6 +73,12 @@ def test_grades_stream_survives_stop_and_matches_batch(spark, scratch):
     assert sorted(map(tuple, best.collect())) == [("a", 9.0), ("c", 9.0)]
 
 
+def test_best_average_job_runs_over_a_whole_feed(spark, scratch):
+    results(spark, [r for rows in FILES for r in rows]).coalesce(1).write.parquet(f"{scratch}/exam_results.parquet")
+    best = jobs.stream_best_average_subjects(spark, scratch, min_exams=2).collect()
+    assert sorted(map(tuple, best)) == [("a", 9.0), ("c", 9.0)]
+
+
 def test_feeds_without_good_messages_give_empty_tables(spark, scratch):
     # Made-up feeds: one without messages, one with a bad message only.
     for name, rows in {"empty": [], "bad": [FILES[0][2]]}.items():

@@ -31,7 +31,7 @@ def split_dropping_trailing_empty(text: Column, sep: str) -> Column:
     empty array, never ``['']``.
     """
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, quoted + "+" + _END, "")
+    stripped = F.rtrim(text, F.lit(sep))
     return F.when(stripped.isNull(), F.lit(None).cast("array<string>")).when(
         stripped == "", F.array().cast("array<string>")
     ).otherwise(F.split(stripped, quoted, -1))

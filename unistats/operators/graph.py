@@ -30,6 +30,10 @@ from unistats.operators.relational import paired_members, top_k_per_group, top_o
 from unistats.session import ensure_checkpoint_dir
 
 
+#: Authors of one entry that are linked in one step.
+_LINK_BLOCK = 500
+
+
 def entry_author_sets(records: DataFrame) -> DataFrame:
     """Distinct sorted author sets of entries with at least one author."""
     entries = unnest_papers(records).where(F.size("authors") > 0)
@@ -39,9 +43,18 @@ def entry_author_sets(records: DataFrame) -> DataFrame:
 def coauthor_links(records: DataFrame) -> DataFrame:
     """Undirected links as distinct (src, dst) with src < dst in code-point order."""
     sets = entry_author_sets(records).where(F.size("authors") >= 2)
-    firsts = sets.select("authors", F.posexplode("authors").alias("_i", "src"))
-    pairs = firsts.select("src", F.explode(F.slice("authors", F.col("_i") + 2, 1 << 30)).alias("dst"))
-    return pairs.distinct()
+    # Blocks of a long author list meet pair by pair, so its links are made by many tasks.
+    last = F.ceil(F.size("authors") / _LINK_BLOCK).cast("int") - 1
+    met = sets.select("authors", last.alias("_last"), F.explode(F.sequence(F.lit(0), last)).alias("_a")).select(
+        "authors", "_a", F.explode(F.sequence("_a", "_last")).alias("_b")
+    )
+    blocks = met.select(
+        (F.col("_a") == F.col("_b")).alias("_same"),
+        *(F.slice("authors", F.col(at) * _LINK_BLOCK + 1, _LINK_BLOCK).alias(name) for at, name in (("_a", "_left"), ("_b", "_right"))),
+    ).repartition("_left", "_right")
+    firsts = blocks.select("_same", "_right", F.posexplode("_left").alias("_i", "src"))
+    others = F.when(F.col("_same"), F.slice("_right", F.col("_i") + 2, _LINK_BLOCK)).otherwise(F.col("_right"))
+    return firsts.select("src", F.explode(others).alias("dst")).distinct()
 
 
 def adjacency(links: DataFrame) -> DataFrame:
@@ -190,14 +203,13 @@ def prefix_candidates(adj: DataFrame, deg: DataFrame, threshold: float) -> DataF
         F.col("src").alias("_v"), F.col("dst").alias("_z")
     )
     with_size = prefix.join(deg.select(F.col("vertex").alias("_v"), F.col("degree").alias("_dv")), on="_v")
-    a = with_size.select(F.col("_v").alias("researcher_a"), "_z", F.col("_dv").alias("_da"))
-    b = with_size.select(F.col("_v").alias("researcher_b"), "_z", F.col("_dv").alias("_db"))
-    pairs = a.join(b, on="_z").where(
-        (F.col("researcher_a") < F.col("researcher_b"))
-        & (F.col("_db") >= F.col("_da") * threshold)
-        & (F.col("_da") >= F.col("_db") * threshold)
+    # Very many authors may share one neighbour and no other; their pairs are made in blocks.
+    pairs = paired_members(with_size.select("_z", F.struct("_v", "_dv").alias("_m")), "_z", "_m").where(
+        (F.col("a._v") < F.col("b._v"))
+        & (F.col("b._dv") >= F.col("a._dv") * threshold)
+        & (F.col("a._dv") >= F.col("b._dv") * threshold)
     )
-    return pairs.select("researcher_a", "researcher_b").distinct()
+    return pairs.select(F.col("a._v").alias("researcher_a"), F.col("b._v").alias("researcher_b")).distinct()
 
 
 def jaccard_similar_researchers(records: DataFrame, threshold: float = 0.5) -> DataFrame:
