@@ -90,9 +90,14 @@ def phrase_counts(texts: DataFrame, most_words: int = 3) -> DataFrame:
         numbers, held, size = _Numbers({b".": 0}), {}, 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            words = pa.array(list(numbers), pa.binary())
+            # Numbers in byte order give phrases in prefix order; neighbours then begin alike and compress well.
+            _, *found = numbers
+            order = np.array([0, *sorted(range(1, len(numbers)), key=lambda i: found[i - 1])])
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            words = pa.array(list(numbers), pa.binary()).take(pa.array(order))
             for lang, ids in held.items():
-                ids = np.concatenate(ids)
+                ids = rank[np.concatenate(ids)]
                 start = pa.scalar(lang.encode() + b"\t", pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([start.as_py()], pa.binary()), pa.array([np.count_nonzero(ids)], pa.int64())], names)
                 for parts, counts in block_phrases(ids, len(numbers), most_words):
