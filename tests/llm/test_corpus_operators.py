@@ -306,6 +306,11 @@ def test_near_pairs_equal_brute_force_on_fingerprints(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4}
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint")).distinct()
+    assert "Broadcast" not in simhash.near_pairs(prints, 4)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(8, 600)
     docs = documents(spark, [None, "", text, text.upper(), text + " end", prose(9, 50)])

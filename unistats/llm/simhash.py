@@ -101,7 +101,8 @@ def near_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
             within = within & (total <= length * max_distance // n)
         chains = chains | within
     near = (F.col("src") < F.col("dst")) & (F.bit_count(apart) <= max_distance) & chains
-    return left.join(right, "key").where(near).select("src", "dst").distinct()
+    # Spark takes a side's size from before the explode, and would send all of its keys to every executor.
+    return left.join(right.hint("merge"), "key").where(near).select("src", "dst").distinct()
 
 
 def fingerprint_groups(prints: DataFrame, first: Column, max_distance: int = 4) -> DataFrame:
