@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from unistats.operators import graph as g
 
 
@@ -18,3 +20,11 @@ def test_communities_of_two_groups(spark):
     found = {r.researcher: r.community for r in g.collaboration_communities(records).collect()}
     assert len({found[v] for v in "abcd"}) == len({found[v] for v in "wxyz"}) == 1 and found["a"] != found["w"]
     assert sorted(found) == list("abcdwxyz")
+
+
+def test_pagerank_settles_in_few_rounds(spark):
+    records = papers(spark, [["hub", f"v{i}"] for i in range(20)])
+    found = {r.researcher: r["rank"] for r in g.researcher_pagerank(records, max_iterations=40).collect()}
+    hub = (0.15 / 21 + 0.85 * 20 * 0.15 / 21) / (1 - 0.85**2)
+    assert found["hub"] == pytest.approx(hub, rel=1e-4)
+    assert found["v7"] == pytest.approx((1 - hub) / 20, rel=1e-4)

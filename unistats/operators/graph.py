@@ -306,53 +306,39 @@ def _numbered_graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def researcher_pagerank(
-    records: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-5,
-    max_iterations: int = 300,
-    iterations_per_checkpoint: int = 5,
+    records: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, max_iterations: int = 300
 ) -> DataFrame:
     """PageRank of every linked author on the undirected co-author graph.
 
     rank(v) = (1 - d) / N + d * sum over neighbours u of rank(u) / degree(u).
     Every vertex has a link, so there are no dangling vertices and ranks keep
-    summing to 1. Power iterations run in lazy batches; after each batch the
-    ranks are checkpointed and the loop ends once the largest change of a rank
-    in the batch's last step, relative to (1 - d) / N, is below ``tolerance``
-    (the remaining error is then far below 0.1% of any rank).
+    summing to 1. Links have no direction, so Chebyshev's method applies: each
+    step goes further than a power iteration by what the step before it changed,
+    and needs under a third of the rounds. The rounds end once the largest
+    change of a rank, relative to (1 - d) / N, is below ``tolerance`` (the
+    remaining error is then far below 0.1% of any rank).
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    adj = adjacency(coauthor_links(records)).checkpoint()
-    deg = degrees(adj).checkpoint()
-    n = deg.count()
+    links, vertices = _numbered_graph(coauthor_links(records))
+    n = vertices.count()
     if n == 0:
-        return deg.select(F.col("vertex").alias("researcher"), F.lit(0.0).alias("rank"))
+        return vertices.select(F.col("vertex").alias("researcher"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
 
-    def step(ranks: DataFrame) -> DataFrame:
-        shares = ranks.select(F.col("vertex").alias("src"), (F.col("rank") / F.col("degree")).alias("_s"))
-        incoming = adj.join(shares, on="src").groupBy(F.col("dst").alias("vertex")).agg(
-            F.sum("_s").alias("_in")
-        )
-        return deg.join(incoming, on="vertex", how="left").select(
-            "vertex", "degree", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
-        )
-
-    ranks = deg.select("vertex", "degree", F.lit(1.0 / n).alias("rank"))
-    done = 0
-    while done < max_iterations:
-        for _ in range(iterations_per_checkpoint - 1):
-            ranks = step(ranks)
-        previous = ranks.select("vertex", F.col("rank").alias("_old"))
-        new_ranks = step(ranks).join(previous, on="vertex").checkpoint()
-        done += iterations_per_checkpoint
-        delta = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new_ranks.drop("_old")
-        if delta is None or delta <= tolerance * base:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not settle in {max_iterations} iterations")
-    return ranks.select(F.col("vertex").alias("researcher"), "rank")
+    def step(turn: int, state: np.ndarray, links: Links) -> tuple[np.ndarray, bool]:
+        share, before = state
+        reach = 1.0
+        for at in range(turn):
+            reach = 1 / (1 - damping**2 * reach / (4 if at else 2))
+        new = (base + damping * np.add.reduceat(links.near, links.starts)) / links.degree
+        new = before + reach * (new - before)
+        return np.stack((new, share)), bool((np.abs(new - share) * links.degree).max() > tolerance * base)
+
+    # Authors hold the share of their rank that each neighbour gets.
+    share = F.lit(1.0 / n) / F.col("degree")
+    found = propagate(links, vertices.select("number", share.alias("share"), share.alias("before")), step, max_iterations)
+    return found.join(vertices, "number").select(
+        F.col("vertex").alias("researcher"), (F.col("share") * F.col("degree")).alias("rank")
+    )
 
 
 def k_core_numbers(records: DataFrame) -> DataFrame:
