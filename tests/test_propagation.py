@@ -28,3 +28,9 @@ def test_pagerank_settles_in_few_rounds(spark):
     hub = (0.15 / 21 + 0.85 * 20 * 0.15 / 21) / (1 - 0.85**2)
     assert found["hub"] == pytest.approx(hub, rel=1e-4)
     assert found["v7"] == pytest.approx((1 - hub) / 20, rel=1e-4)
+
+
+def test_core_numbers(spark):
+    records = papers(spark, [["a", "b", "c", "d", "e"], *([f"t{i}", f"t{i + 1}"] for i in range(12)), ["t12", "a"]])
+    found = {r.researcher: r.core for r in g.k_core_numbers(records).collect()}
+    assert found == dict.fromkeys("abcde", 4) | {f"t{i}": 1 for i in range(13)}

@@ -20,7 +20,7 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unistats.operators.components import component_labels
@@ -346,37 +346,23 @@ def k_core_numbers(records: DataFrame) -> DataFrame:
 
     Iterates the neighbourhood h-index starting from the degrees: a vertex's
     new value is the largest h such that at least h neighbours have a value of
-    at least h. The values only fall and converge to the core numbers. Each
-    h-index is taken over per-(vertex, value) counts, so a hub's neighbours are
-    combined before its window runs.
+    at least h. The values only fall and converge to the core numbers.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    adj = adjacency(coauthor_links(records)).checkpoint()
-    values = degrees(adj).select("vertex", F.col("degree").cast("int").alias("core")).checkpoint()
-    at_least = Window.partitionBy("vertex").orderBy(F.col("core").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    while True:
-        offered = adj.join(values.withColumnRenamed("vertex", "src"), on="src").select(
-            F.col("dst").alias("vertex"), "core", F.lit(1).alias("_n"), F.lit(None).cast("int").alias("_own")
-        )
-        # The vertex's own value rides along with weight 0: it cannot raise the
-        # h-index (min(own, count of neighbours >= own) <= h) and carries the
-        # previous value for the change test.
-        own = values.select("vertex", "core", F.lit(0).alias("_n"), F.col("core").alias("_own"))
-        counted = offered.unionByName(own).groupBy("vertex", "core").agg(
-            F.sum("_n").alias("_n"), F.max("_own").alias("_own")
-        )
-        step = (
-            counted.select("vertex", "_own", F.least("core", F.sum("_n").over(at_least)).alias("_h"))
-            .groupBy("vertex")
-            .agg(F.max("_h").cast("int").alias("core"), F.max("_own").alias("_old"))
-            .checkpoint()
-        )
-        values = step.select("vertex", "core")
-        if step.where(F.col("core") != F.col("_old")).isEmpty():
-            break
-    return values.select(F.col("vertex").alias("researcher"), "core")
+    links, vertices = _numbered_graph(coauthor_links(records))
+    found = propagate(links, vertices.select("number", F.col("degree").alias("core")), _h_index)
+    return found.join(vertices, "number").select(F.col("vertex").alias("researcher"), F.col("core").cast("int").alias("core"))
+
+
+def _h_index(_: int, state: np.ndarray, links: Links) -> tuple[np.ndarray, bool]:
+    core = state[0].copy()
+    falls = np.add.reduceat((links.near >= links.per_link(core)).astype(np.int64), links.starts) < core
+    if falls.any():
+        size = links.degree[falls]
+        owner, near = np.repeat(np.arange(len(size)), size), links.near[links.per_link(falls)]
+        near = near[np.lexsort((-near, owner))]
+        place = np.arange(1, len(near) + 1) - np.repeat(np.cumsum(size) - size, size)
+        core[falls] = np.bincount(owner[near >= place], minlength=len(size))
+    return core[None], bool(falls.any())
 
 
 def collaboration_communities(records: DataFrame, max_rounds: int = 300) -> DataFrame:
