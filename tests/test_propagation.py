@@ -34,3 +34,10 @@ def test_core_numbers(spark):
     records = papers(spark, [["a", "b", "c", "d", "e"], *([f"t{i}", f"t{i + 1}"] for i in range(12)), ["t12", "a"]])
     found = {r.researcher: r.core for r in g.k_core_numbers(records).collect()}
     assert found == dict.fromkeys("abcde", 4) | {f"t{i}": 1 for i in range(13)}
+
+
+def test_distance(spark):
+    records = papers(spark, [*([f"t{i}", f"t{i + 1}"] for i in range(12)), ["u", "v"], ["alone"]])
+    found = {r.researcher: r.hops for r in g.collaboration_distance(records, "t2").collect()}
+    assert found == {f"t{i}": abs(i - 2) for i in range(13)}
+    assert [tuple(r) for r in g.collaboration_distance(records, "alone").collect()] == [("alone", 0)]

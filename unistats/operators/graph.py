@@ -10,15 +10,13 @@ Paper-level facts (``paper_authors``) take the union of a paper's author lists
 over all entries instead, as the pair counts and paper sizes require.
 
 Iterative algorithms (components, distance, PageRank, k-core, communities)
-loop on the driver over small scalars only (a changed-row count), keep all
+loop on the driver over small scalars only (whether anything changed), keep all
 vertex state in DataFrames and cut lineage with ``checkpoint()``, which writes
 to the session's shared checkpoint folder and so survives lost executors.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -272,29 +270,28 @@ def collaboration_components(records: DataFrame) -> DataFrame:
 
 
 def collaboration_distance(records: DataFrame, source: str = "8") -> DataFrame:
-    """Shortest number of links from ``source`` to every reachable author (BFS).
+    """Shortest number of links from ``source`` to every reachable author.
 
-    Each round expands the previous frontier by one link and keeps vertices
-    not seen before; the loop ends when the frontier is empty. No rows when the
-    source is in no author list.
+    In each round authors move to one link beyond their nearest neighbour. No
+    rows when the source is in no author list.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    adj = adjacency(coauthor_links(records)).checkpoint()
-    start = listed_authors(records).where(F.col("researcher") == F.lit(source))
-    visited = start.select("researcher", F.lit(0).alias("hops")).checkpoint()
-    frontier = visited.select("researcher")
-    for hop in count(1):
-        reached = frontier.join(adj.withColumnRenamed("src", "researcher"), on="researcher").select(
-            F.col("dst").alias("researcher")
-        ).distinct()
-        fresh = reached.join(visited, on="researcher", how="left_anti").checkpoint()
-        if fresh.isEmpty():
-            break
-        visited = visited.unionByName(fresh.select("researcher", F.lit(hop).alias("hops")))
-        if hop % 8 == 0:
-            visited = visited.checkpoint()
-        frontier = fresh
-    return visited
+    links, vertices = _numbered_graph(coauthor_links(records))
+    first = vertices.select("number", F.when(F.col("vertex") == source, 0).otherwise(_UNREACHED).cast("bigint").alias("hops"))
+    found = propagate(links, first, _nearer).where(F.col("hops") < _UNREACHED).join(vertices, "number")
+    start = listed_authors(records).where(F.col("researcher") == source).select("researcher", F.lit(0).alias("hops"))
+    return start.unionByName(
+        found.where(F.col("vertex") != source).select(F.col("vertex").alias("researcher"), F.col("hops").cast("int").alias("hops"))
+    )
+
+
+#: More links than any path has.
+_UNREACHED = 1 << 40
+
+
+def _nearer(_: int, state: np.ndarray, links: Links) -> tuple[np.ndarray, bool]:
+    hops = np.minimum(state, np.minimum.reduceat(links.near, links.starts) + 1)
+    hops[hops > _UNREACHED] = _UNREACHED
+    return hops, bool((hops != state).any())
 
 
 def _numbered_graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
