@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from unistats.operators import grades as gr
+from unistats.operators import subject_sets
 from unistats.plans import analytics as A
 from unistats.plans import exams as E
 from unistats.plans import publications as P
@@ -107,6 +108,23 @@ def test_frequent_subject_sets_equal_a_count_of_all_sets(spark):
     assert len(found) == len(want) and max(map(len, want)) >= 3
 
 
+def test_frequent_sets_are_summed_over_blocks_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(subject_sets, "BLOCK_BASKETS", 64)
+    monkeypatch.setattr(subject_sets, "_CHUNK_SETS", 3)
+    rng = random.Random(5)
+    baskets = [[s for s in "abcdefg" if rng.random() < 0.6] for _ in range(500)]
+    want = {}
+    for size in range(1, 8):
+        for items in combinations("abcdefg", size):
+            shared = sum(set(basket) >= set(items) for basket in baskets)
+            if shared >= 40:
+                want[items] = shared
+    table = spark.createDataFrame([(basket,) for basket in baskets], "items array<string>").repartition(3)
+    found = subject_sets.frequent_sets(table, "items", 40).collect()
+    assert {tuple(row["items"]): row.freq for row in found} == want and len(found) == len(want)
+    assert max(map(len, want)) >= 4
+
+
 def test_grade_prediction_beats_subject_means(spark, sf001):
     report = A.grade_prediction_report(spark, sf001).first()
     assert report.n_heldout > 0
