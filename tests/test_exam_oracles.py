@@ -38,3 +38,11 @@ CASES = [
 def test_matches_duckdb(spark, data_root, job, sql, which):
     tables = f"{data_root}/{which}"
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+def test_retakes_are_dealt_before_they_are_grouped(spark):
+    sat = [("s1", "x", "1", 6), ("s1", "x", "2", 9), ("s1", "x", "2", 9), ("s1", "y", "1", 8), ("s1", "y", "1", 7), ("s2", "x", "1", 10)]
+    found = gr.retake_sittings(spark.createDataFrame(sat, "student string, subject string, term string, grade int"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert [tuple(row) for row in found.collect()] == [("s1", "x", 2, 3, 9, 6)]
