@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from unistats.llm import language_model
@@ -71,6 +72,15 @@ def test_gradients_equal_differences():
         assert (sides[1] - sides[0]) / 2e-3 == pytest.approx(float((found * way).sum()), rel=0.02, abs=1e-3)
 
 
+def test_words_of_many_texts_are_cut_and_counted_together(spark):
+    texts = [None, b"", b" \n\x0b", b" The  cat\tTHE\x0c", b"x\x00y\x1cz \xc3\x84\xff a", b"one"]
+    want = [[*(text or b"").lower().split(), b""] for text in texts]
+    assert language_model.text_words(pa.array(texts, pa.binary())).cast(pa.list_(pa.binary())).to_pylist() == want
+    found = language_model.word_uses(spark.createDataFrame([(text,) for text in texts], "text binary").coalesce(1)).collect()
+    assert {bytes(r.word): r.n for r in found} == Counter(word for words in want for word in words)
+    assert len(found) == len({bytes(r.word) for r in found})
+
+
 def test_scores_of_all_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TABLE_WORDS", 40)
     rng = random.Random(3)

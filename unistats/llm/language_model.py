@@ -16,15 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unistats.llm.recurrent import Network
-from unistats.llm.word_counts import word_counts
 from unistats.session import work_dir
 
 #: Words that the network knows one by one, the end of a text included.
@@ -35,18 +34,46 @@ TABLE_WORDS, LONGEST = 1 << 18, 64
 ROUNDS = 2
 #: A task reads texts of so many words at a time.
 BLOCK_WORDS = 2_000_000
+#: Texts that are cut into words together.
+BATCH_TEXTS = 2000
 #: The word that ends every text; no other is empty.
 END = b""
 
 
-def text_words(text: bytes) -> list[bytes]:
-    """Words parted by ASCII white space, with A-Z in lower case, and the end."""
-    return [*text.lower().split(), END]
+def text_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, parted by ASCII white space, with A-Z in lower case, and the end."""
+    # Seen as strings without a check, so that bytes that are no UTF-8 stay as they are.
+    lower = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()).fill_null(""))
+    trimmed = pc.ascii_trim_whitespace(lower)
+    # What follows a last space is an empty word: the end. An empty text is just that.
+    ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+    return pc.ascii_split_whitespace(ended)
 
 
-def _group(word: bytes) -> int:
-    """Which words share a group: those with the same last letter or, for signs and digits, a like one."""
-    return word[-1] % 32 + 32 * (word[-1] < 64)
+def word_uses(texts: DataFrame) -> DataFrame:
+    """(word, n) of ``texts`` (text binary). A task may return several rows for one word; add them up."""
+
+    def counted(parts: list[pa.Array]) -> pa.RecordBatch:
+        found = pc.value_counts(pa.chunked_array(parts))
+        return pa.RecordBatch.from_arrays([found.field("values").cast(pa.binary()), found.field("counts")], names=["word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Array] = []
+        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
+            held.append(text_words(batch.column("text")).flatten())
+            if sum(map(len, held)) >= BLOCK_WORDS:
+                yield counted(held)
+                held.clear()
+        if held:
+            yield counted(held)
+
+    return texts.mapInArrow(run, "word binary, n long")
+
+
+def _groups(words: pa.Array) -> np.ndarray:
+    """The group of each word: words share one with the same last letter or, for signs and digits, a like one."""
+    last = np.frombuffer(b"".join(pc.binary_slice(words.cast(pa.binary()), -1).to_pylist()), np.uint8).astype(np.int64)
+    return last % 32 + 32 * (last < 64)
 
 
 def _group_column(word: Column) -> Column:
@@ -91,8 +118,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     groups = np.full(GROUPS, 0.5)
     for group, uses in counts.where(~is_end).groupBy(_group_column(F.col("word"))).agg(F.sum(F.col("n") + 0.5)).collect():
         groups[group] += uses
-    for word, uses in zip(words[1:UNIT_WORDS], n[1:UNIT_WORDS].tolist(), strict=True):
-        groups[_group(word)] -= uses + 0.5
+    np.subtract.at(groups, _groups(pa.array(words[1:UNIT_WORDS], pa.binary())), n[1:UNIT_WORDS] + 0.5)
     return Vocabulary(tokens or 0, kinds, words, n, groups)
 
 
@@ -106,31 +132,32 @@ def _encoded(texts: DataFrame, known: Vocabulary) -> DataFrame:
     names, counts, groups = b"\n".join(known.words), known.counts, np.log10(known.groups)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = names.split(b"\n")
-        place = dict(zip(words, range(len(words)), strict=True))
+        words = pa.array(names.split(b"\n"), pa.binary())
         unit = np.arange(len(words))
-        unit[UNIT_WORDS:] = [UNIT_WORDS + _group(word) for word in words[UNIT_WORDS:]]
+        unit[UNIT_WORDS:] = UNIT_WORDS + _groups(words[UNIT_WORDS:])
         by_count = np.log10(counts + 0.5)
         in_group = np.zeros(len(words))
         in_group[UNIT_WORDS:] = by_count[UNIT_WORDS:] - groups[unit[UNIT_WORDS:] - UNIT_WORDS]
-        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = text_words(text or b"")
-                at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
-                held, missing = at[at >= 0], np.flatnonzero(at < 0)
-                rare = [found[i] for i in missing.tolist()]
-                units = unit[at]
-                own = np.fromiter(map(_group, rare), np.int64, len(rare))
-                units[missing] = UNIT_WORDS + own
-                rows.append((
-                    len(found), int((counts[held] > 0).sum()), float(by_count[held].sum()),
-                    float(in_group[held].sum() - groups[own].sum()), units.astype(np.uint16).tobytes(), rare,
-                ))
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary()))
+        # One more place, the last, for words that the table lacks.
+        known_use, by_count, in_group = (np.append(column, 0) for column in ((counts > 0).astype(np.int64), by_count, in_group))
+        unit = np.append(unit, 0)
+        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
+            found = text_words(batch.column("text"))
+            ends, found = found.offsets.to_numpy(), found.flatten().cast(pa.binary())
+            at = pc.index_in(found, value_set=words).fill_null(len(words)).to_numpy()
+            missing = np.flatnonzero(at == len(words))
+            rare = found.take(pa.array(missing))
+            own, units, shares = _groups(rare), unit[at], in_group[at]
+            units[missing], shares[missing] = UNIT_WORDS + own, -groups[own]
+            # Every text has at least its end, so none of these sums is over nothing.
+            sums = [np.add.reduceat(column, ends[:-1]) for column in (known_use[at], by_count[at], shares)]
+            packed = [None, pa.py_buffer(2 * ends), pa.py_buffer(units.astype(np.uint16))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
+                [
+                    batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(ends), pa.int64()), *map(pa.array, sums),
+                    pa.Array.from_buffers(pa.binary(), batch.num_rows, packed),
+                    pa.ListArray.from_arrays(np.searchsorted(missing, ends).astype(np.int32), rare),
+                ],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "by_count", "in_group", "units", "rare"],
             )
 
@@ -211,7 +238,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
     texts = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
 
-    found = word_counts(texts.where("NOT held_out").select("text"), text_words)
+    found = word_uses(texts.where("NOT held_out").select("text"))
     found.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     known = vocabulary(counts)

@@ -44,10 +44,23 @@ def _side_by_side(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, list
     return units, places, np.array([load for load, _ in order])
 
 
-def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unscaled probabilities of each row and their sums; logits are kept within what a 32-bit number can hold."""
-    found = np.exp(np.clip(logits, -60, 60, out=logits))
-    return found, found @ np.ones(found.shape[1], np.float32)
+def _powers(inputs: np.ndarray, weights: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unscaled probabilities of each row, their sums and the log-probability of its target.
+
+    Inputs lie between -1 and 1. Logits are kept within what a 32-bit number can hold.
+    """
+    logits = inputs @ weights
+    if np.abs(weights).sum(axis=0).max() > 60:
+        np.clip(logits, -60, 60, out=logits)
+    own = logits[np.arange(len(target)), target]
+    found = np.exp(logits, out=logits)
+    sums = found @ np.ones(found.shape[1], np.float32)
+    return found, sums, own - np.log(sums)
+
+
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """Columns for what to keep, what to reset and the new candidate, as three matrices."""
+    return np.stack(np.split(weights, 3, axis=1))
 
 
 class Network:
@@ -61,7 +74,7 @@ class Network:
         classes = np.log(np.concatenate((inner.sum(axis=1), mass[words:])))
         h, outputs = HIDDEN, len(classes)
         self.weights = {
-            "input": rng.normal(0, 0.1, (len(mass), 3 * h)), "state": rng.normal(0, h**-0.5, (h, 3 * h)),
+            "input": rng.normal(0, 0.1, (len(mass), 3 * h)), "state": _by_gate(rng.normal(0, h**-0.5, (h, 3 * h))),
             "class": np.vstack((np.zeros((h, outputs)), classes)),
             "word": np.concatenate((np.zeros((*inner.shape, h)), np.log(inner / inner.sum(axis=1, keepdims=True))[:, :, None]), axis=2),
         }
@@ -86,73 +99,89 @@ class Network:
 
     def _forward(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(states before each step, gates, candidates, states after) for a window of units that stand ``before`` others."""
-        h, (steps, lanes) = HIDDEN, before.shape
-        given, goes_on = self.weights["input"][before], (before > 0).astype(np.float32)[:, :, None]
-        old, gates = np.empty((steps, lanes, h), np.float32), np.empty((steps, lanes, 3 * h), np.float32)
+        gates, goes_on = np.take(_by_gate(self.weights["input"]), before, axis=1), (before > 0).astype(np.float32)[:, :, None]
+        old = np.empty(gates.shape[1:], np.float32)
         fresh, new = np.empty_like(old), np.empty_like(old)
-        for t in range(steps):
-            old[t] = state * goes_on[t]
+        for t in range(len(before)):
+            np.multiply(state, goes_on[t], out=old[t])
             pulled = old[t] @ self.weights["state"]
-            gates[t, :, : 2 * h] = 1 / (1 + np.exp(-(given[t, :, : 2 * h] + pulled[:, : 2 * h])))
-            gates[t, :, 2 * h :] = pulled[:, 2 * h :]
-            fresh[t] = np.tanh(given[t, :, 2 * h :] + gates[t, :, h : 2 * h] * pulled[:, 2 * h :])
-            new[t] = state = fresh[t] + gates[t, :, :h] * (old[t] - fresh[t])
+            pulled[:2] += gates[:2, t]
+            np.exp(np.negative(pulled[:2], out=pulled[:2]), out=pulled[:2])
+            pulled[:2] += 1
+            keep, reset = np.reciprocal(pulled[:2], out=pulled[:2])
+            np.tanh(gates[2, t] + reset * pulled[2], out=fresh[t])
+            state = np.subtract(old[t], fresh[t], out=new[t])
+            state *= keep
+            state += fresh[t]
+            gates[:, t] = pulled
         return old, gates, fresh, new
 
     def _predict(self, states: np.ndarray, units: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
         """Log-probability of each unit after its state and, when learning, what the states should change."""
-        is_word = units < self.words
-        target = np.where(is_word, units // PER_CLASS, units - self.words + self.classes)
-        whole = np.concatenate((states, np.ones((len(states), 1), np.float32)), axis=1)
-        logits = whole @ self.weights["class"]
-        powers, sums = _powers(logits)
-        rows = np.arange(len(units))
-        found, change = logits[rows, target] - np.log(sums), None
+        # Words of one class stand together, groups at the end.
+        target = np.where(units < self.words, units // PER_CLASS, units - self.words + self.classes)
+        order = np.argsort(target.astype(np.uint16), kind="stable")
+        target, place = target[order], units[order] % PER_CLASS
+        whole = np.ones((len(states), HIDDEN + 1), np.float32)
+        whole[:, :-1] = np.take(states, order, axis=0)
+        powers, sums, found = _powers(whole, self.weights["class"], target)
         if learn:
-            powers /= sums[:, None]
-            powers[rows, target] -= 1
-            change = powers @ self.weights["class"][:-1].T
-            self._step("class", whole.T @ powers)
-        order = np.argsort(np.where(is_word, target, self.classes), kind="stable")
-        ends = np.searchsorted(target[order][: int(is_word.sum())], np.arange(self.classes + 1))
-        for c in range(self.classes):
-            if ends[c] == ends[c + 1]:
-                continue
-            own = order[ends[c] : ends[c + 1]]
-            near, place = whole[own], units[own] % PER_CLASS
-            logits = near @ self.weights["word"][c].T
-            powers, sums = _powers(logits)
-            rows = np.arange(len(own))
-            found[own] += logits[rows, place] - np.log(sums)
+            change, gradient = self._changes(whole, self.weights["class"], powers, sums, target)
+            self._step("class", gradient)
+            gradients = np.zeros_like(self.weights["word"])
+        ends = np.searchsorted(target, np.arange(self.classes + 1))
+        for c in np.flatnonzero(np.diff(ends)):
+            own, weights = slice(ends[c], ends[c + 1]), self.weights["word"][c].T
+            powers, sums, logs = _powers(whole[own], weights, place[own])
+            found[own] += logs
             if learn:
-                powers /= sums[:, None]
-                powers[rows, place] -= 1
-                change[own] += powers @ self.weights["word"][c][:, :-1]
-                self._step("word", powers.T @ near, c)
-        return found, change
+                more, gradient = self._changes(whole[own], weights, powers, sums, place[own])
+                change[own] += more
+                gradients[c] = gradient.T
+        logs = np.empty_like(found)
+        logs[order] = found
+        if not learn:
+            return logs, None
+        self._step("word", gradients)
+        changes = np.empty_like(change)
+        changes[order] = change
+        return logs, changes
+
+    @staticmethod
+    def _changes(
+        inputs: np.ndarray, weights: np.ndarray, powers: np.ndarray, sums: np.ndarray, target: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the states in ``inputs`` and of ``weights``; overwrites ``powers``."""
+        powers[np.arange(len(target)), target] -= sums
+        share = (1 / sums)[:, None]
+        change = powers @ weights[:-1].T
+        change *= share
+        return change, (inputs * share).T @ powers
 
     def _backward(self, before: np.ndarray, old: np.ndarray, gates: np.ndarray, fresh: np.ndarray, change: np.ndarray) -> None:
         """Adapt the recurrent weights to what the states of one window should change."""
         h, (steps, lanes) = HIDDEN, before.shape
-        keep, reset, pulled = gates[:, :, :h], gates[:, :, h : 2 * h], gates[:, :, 2 * h :]
+        keep, reset, pulled = gates
         by_candidate, by_keep = (1 - keep) * (1 - fresh * fresh), (old - fresh) * keep * (1 - keep)
         by_reset, goes_on = pulled * reset * (1 - reset), (before > 0).astype(np.float32)[:, :, None]
-        to_input, to_state = np.empty_like(gates), np.empty_like(gates)
-        later, back = np.zeros((lanes, h), np.float32), np.ascontiguousarray(self.weights["state"].T)
+        to_state, candidates = np.empty_like(gates), np.empty_like(old)
+        later, back = np.zeros((lanes, h), np.float32), np.ascontiguousarray(self.weights["state"].transpose(0, 2, 1))
         for t in range(steps - 1, -1, -1):
             total = change[t] + later
-            candidate = total * by_candidate[t]
-            to_state[t, :, :h] = total * by_keep[t]
-            to_state[t, :, h : 2 * h] = candidate * by_reset[t]
-            to_state[t, :, 2 * h :] = candidate * reset[t]
-            to_input[t, :, 2 * h :] = candidate
-            later = (total * keep[t] + to_state[t] @ back) * goes_on[t]
-        to_input[:, :, : 2 * h] = to_state[:, :, : 2 * h]
-        self._step("state", np.clip(old.reshape(-1, h).T @ to_state.reshape(-1, 3 * h), -50, 50))
-        order = np.argsort(before, axis=None, kind="stable")
+            candidate = np.multiply(total, by_candidate[t], out=candidates[t])
+            np.multiply(total, by_keep[t], out=to_state[0, t])
+            np.multiply(candidate, by_reset[t], out=to_state[1, t])
+            np.multiply(candidate, reset[t], out=to_state[2, t])
+            total *= keep[t]
+            for pull, way in zip(to_state[:, t], back, strict=True):
+                total += pull @ way
+            later = total * goes_on[t]
+        self._step("state", np.clip(old.reshape(-1, h).T @ to_state.reshape(3, -1, h), -50, 50))
+        order = np.argsort(before.astype(np.uint16), axis=None, kind="stable")
         units = before.ravel()[order]
         starts = np.flatnonzero(np.concatenate(([True], units[1:] != units[:-1])))
-        self._step("input", np.add.reduceat(to_input.reshape(-1, 3 * h)[order], starts), units[starts])
+        to_input = np.concatenate([part.reshape(-1, h) for part in (*to_state[:2], candidates)], axis=1)
+        self._step("input", np.add.reduceat(np.take(to_input, order, axis=0), starts), units[starts])
 
     def read(self, texts: list[np.ndarray], learn: bool = False) -> Iterator[float]:
         """The natural log-likelihood of each text, a row of units that ends with unit 0; weights change if ``learn``."""
