@@ -62,6 +62,21 @@ def test_large_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
     assert len(large) == 100 and len(set(large)) > 1 and len(small) == 1
 
 
+def test_small_files_share_folders_and_a_stopped_run_is_replaced(spark, scratch):
+    everything = _delivery(spark, [(f"{i}.txt", [f"s{i}\tx,1,8", "\t"]) for i in range(25)])
+    targets = dict(sittings=f"{scratch}/s", quarantine=f"{scratch}/q")
+    day = F.dayofmonth("loaded_at")
+    assert load_new_exam_files(spark, everything.where(day <= 10), ledger=f"{scratch}/l", run_id="1", **targets) == 10
+    # Stopped before the ledger; the next run gets fewer files, and the last one all.
+    load_new_exam_files(spark, everything.where(day > 10), ledger=f"{scratch}/lost-ledger", run_id="stopped", **targets)
+    assert load_new_exam_files(spark, everything.where(day <= 20), ledger=f"{scratch}/l", run_id="2", **targets) == 10
+    assert load_new_exam_files(spark, everything, ledger=f"{scratch}/l", run_id="3", **targets) == 5
+    for path, lines_of in ((targets["sittings"], 1), (targets["quarantine"], 0)):
+        rows = spark.read.parquet(path).select("line_id", F.regexp_extract(F.input_file_name(), "(.*)/", 1)).collect()
+        assert sorted(line_id for line_id, _ in rows) == [i for i in range(1, 51) if i % 2 == lines_of]
+        assert len({folder for _, folder in rows}) <= 3
+
+
 def test_report_has_header_then_sorted_rows(spark, scratch):
     df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "name string, n int")
     write_report(df.repartition(3), f"{scratch}/r", "%s=%d", ["name", "n"], order_by=["name"], header="top")
